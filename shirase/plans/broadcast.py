@@ -1,0 +1,19 @@
+"""Broadcast behind a size check.
+
+A lookup table is broadcast only when it is proven small: the check counts at
+most ``max_rows + 1`` rows.  Beyond the bound the table is returned as it is
+and Spark plans a shuffle join instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
