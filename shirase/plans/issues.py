@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shirase.operators import extract as ex
 from shirase.operators import region as rg
 from shirase.operators import segment as sg
+from shirase.operators import stats as st
 from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources import issue_files as src
 from shirase.sources.tables import read_table
@@ -209,3 +210,57 @@ def parse_issue_files(spark: SparkSession, base_dir: str, profile: Profile = DEF
     """The notices table over every current issue file."""
     issues, gazetteer = _inputs(spark, base_dir, profile)
     return notices_from_issues(issues, gazetteer, profile)
+
+
+# ---------------------------------------------------------------- statistics
+
+def _notices(spark, base_dir, profile):
+    issues, gazetteer = _inputs(spark, base_dir, profile)
+    return issues, notices_from_issues(issues, gazetteer, profile)
+
+
+def age_summary(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Notices and mean, maximum and minimum age per issue."""
+    return st.age_summary(_notices(spark, base_dir, profile)[1])
+
+
+def municipality_counts(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Notices per issue and municipality, blank included."""
+    return st.municipality_counts(_notices(spark, base_dir, profile)[1])
+
+
+def relatives_coverage(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Notices naming at least one relative, out of all, per issue."""
+    return st.relatives_coverage(_notices(spark, base_dir, profile)[1])
+
+
+def issue_status(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Entry count and outcome (ok, holiday, empty) of each current issue."""
+    issues, notices = _notices(spark, base_dir, profile)
+    return st.issue_status(issues, notices)
+
+
+def lead_notice(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Name of each issue's first ranked notice."""
+    return st.lead_notice(_notices(spark, base_dir, profile)[1])
+
+
+def daily_municipality_age_stats(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per edition, day and municipality: notices and age statistics."""
+    return st.daily_municipality_age_stats(_notices(spark, base_dir, profile)[1])
+
+
+def watch_list_hits(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Every notice naming a watch word."""
+    return st.watch_list_hits(_notices(spark, base_dir, profile)[1])
+
+
+def region_month_counts(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Notices and mean age per edition, month and region."""
+    return st.region_month_counts(_notices(spark, base_dir, profile)[1])
+
+
+def reject_summary(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Rejected candidate lines per edition, month and reason."""
+    issues, gazetteer = _inputs(spark, base_dir, profile)
+    return st.reject_summary(parsed_lines(issues, gazetteer, profile))

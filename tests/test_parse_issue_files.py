@@ -1,0 +1,47 @@
+"""The Spark notice parser against a plain-Python oracle over whole tables."""
+
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+import bruteforce_notices as bf
+from shirase.plans import issues as q
+
+COLS = ["issue_id", "issue_date", "seq", "region", "municipality", "name", "reading", "address",
+        "death_date", "age", "occupation", "chief_mourner", "relatives", "wake", "funeral", "venue",
+        "priority", "rank"]
+
+
+def oracle(base):
+    rows = pq.read_table(os.path.join(base, "issue_files.parquet")).to_pylist()
+    gaz = [(g["municipality"], g["region"], g["prefix_known"])
+           for g in pq.read_table(os.path.join(base, "gazetteer.parquet")).to_pylist()]
+    texts = bf.current_texts((r["path"], r["landed_at"], r["text"]) for r in rows)
+    notices, rejects = {}, {}
+    for path, text in texts.items():
+        ns, rs = bf.parse_issue(path, text, gaz)
+        for n in ns:
+            notices[(path, n["seq"])] = n
+        for pos, reason in rs:
+            rejects[(path, pos)] = reason
+    return notices, rejects
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_notices_match_oracle(spark, data_root, which):
+    base = os.path.join(data_root, which)
+    expected, expected_rejects = oracle(base)
+    assert len(expected) > 100
+    got = {(r["issue_id"], r["seq"]): r.asDict() for r in q.parse_issue_files(spark, base).collect()}
+    assert set(got) == set(expected)
+    mismatches = []
+    for key, exp in expected.items():
+        g = got[key]
+        for c in COLS:
+            if g[c] != exp[c]:
+                mismatches.append((key, c, g[c], exp[c]))
+    assert mismatches[:10] == []
+    rej = {(r["issue_id"], r["pos"]): r["reason"]
+           for r in q.parse_notices(spark, base).where("reason is not null").collect()}
+    assert rej == expected_rejects
