@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from shirase.functions.html import locate_content
 from shirase.functions.text import KANJI, fold_digits, rstrip_ws, strip_ws
@@ -109,7 +110,7 @@ def main_content(article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -
     return article_pages.select("capture_id", "html").mapInPandas(locate, CONTENT_SCHEMA)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc_clean(s: pd.Series) -> pd.Series:
     def clean(x):
         if x is None:
