@@ -144,3 +144,18 @@ def backfill_issue_range(
         "edition", "issue_date", "present",
         F.when(F.col("present"), F.coalesce(F.col("n"), F.lit(0))).cast("int").alias("notices"),
     )
+
+
+# Reference SQL (DuckDB) for the default range.
+FIND_MISSING_ISSUES_SQL = r"""
+WITH cur AS (SELECT path, arg_max(text, landed_at) AS text FROM issue_files GROUP BY path),
+     d AS (SELECT DISTINCT split_part(path, '/', 2) AS edition,
+                  try_strptime(nullif(regexp_extract(text, '日付: (20[0-9]{2}-[0-9]{2}-[0-9]{2})', 1), ''),
+                               '%Y-%m-%d')::DATE AS issue_date
+           FROM cur),
+     e AS (SELECT DISTINCT split_part(path, '/', 2) AS edition FROM issue_files),
+     cal AS (SELECT edition, CAST(g AS DATE) AS issue_date
+             FROM e, generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) t(g))
+SELECT cal.edition, cal.issue_date, d.edition IS NOT NULL AS present
+FROM cal LEFT JOIN d ON d.edition = cal.edition AND d.issue_date = cal.issue_date
+"""

@@ -264,3 +264,32 @@ def reject_summary(spark: SparkSession, base_dir: str, profile: Profile = DEFAUL
     """Rejected candidate lines per edition, month and reason."""
     issues, gazetteer = _inputs(spark, base_dir, profile)
     return st.reject_summary(parsed_lines(issues, gazetteer, profile))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SCAN_ISSUE_FILES_SQL = r"""
+WITH v AS (SELECT DISTINCT ON (path, landed_at) path, landed_at, text FROM issue_files),
+     m AS (SELECT path, max(landed_at) AS latest FROM issue_files GROUP BY path),
+     r AS (SELECT v.*, m.latest, strpos(text, '==========') AS rule_at FROM v JOIN m USING (path))
+SELECT path AS issue_id,
+       landed_at,
+       try_strptime(nullif(regexp_extract(text, '日付: (20[0-9]{2}-[0-9]{2}-[0-9]{2})', 1), ''), '%Y-%m-%d')::DATE
+           AS issue_date,
+       CASE WHEN regexp_matches(text, '(^|\n)タイトル: ') THEN regexp_extract(text, '(?:^|\n)タイトル: ([^\n]*)', 1) END
+           AS title,
+       try_strptime(nullif(regexp_extract(text,
+           '取得日時: ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})', 1), ''), '%Y-%m-%d %H:%M:%S')
+           AS fetched_at,
+       CASE WHEN rule_at = 0 THEN text
+            WHEN strpos(substr(text, rule_at), chr(10)) = 0 THEN ''
+            ELSE substr(substr(text, rule_at), strpos(substr(text, rule_at), chr(10)) + 1) END AS body,
+       landed_at = latest AS current
+FROM r
+"""
+
+FLAG_HOLIDAY_SQL = r"""
+SELECT path AS issue_id,
+       contains(text, '休刊日') OR contains(text, '掲載はありません') OR contains(text, '掲載なし') AS holiday
+FROM (SELECT path, arg_max(text, landed_at) AS text FROM issue_files GROUP BY path)
+"""

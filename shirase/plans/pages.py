@@ -240,3 +240,16 @@ def write_issue_archive_job(spark: SparkSession, base_dir: str, out_dir: str, pr
     raw_rows = raw.select(html_key_of(F.col("url"), F.col("fetched_at")).alias("html_key"), "html")
     sinks.write_table(raw_rows.sortWithinPartitions("html_key"), f"{out_dir}/raw_html")
     return rows
+
+
+# Reference SQL (DuckDB).
+LATEST_CAPTURE_PER_ARTICLE_SQL = r"""
+SELECT article_id,
+       count(*) AS captures,
+       count(DISTINCT html) AS versions,
+       first(capture_id ORDER BY fetched_at DESC, capture_id DESC) AS latest_capture_id,
+       min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at
+FROM article_pages
+GROUP BY article_id
+"""

@@ -142,3 +142,50 @@ def rebuild_reports_from_csv(spark: SparkSession, base_dir: str, profile: Profil
     rows = rg.rank_notices(rg.score_priority(rows, profile), keys=("file_id",))
     cells = rp.compact_report_cells(rows, profile, keys=("edition", "issue_date"))
     return cells
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RESOLVE_POST_DATE_SQL = r"""
+SELECT file_id,
+       coalesce(try_strptime(nullif(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(20[0-9]{6})', 1), ''),
+                             '%Y%m%d')::DATE, DATE '2026-12-31') AS post_date
+FROM export_files
+"""
+
+LATEST_VERSION_SQL = r"""
+WITH d AS (
+  SELECT file_id, path, kind, created_at, split_part(path, '/', 2) AS edition,
+         coalesce(try_strptime(nullif(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(20[0-9]{6})', 1), ''),
+                               '%Y%m%d')::DATE, DATE '2026-12-31') AS post_date
+  FROM export_files)
+SELECT edition, kind, post_date,
+       first(file_id ORDER BY created_at DESC, path DESC) AS file_id,
+       first(path ORDER BY created_at DESC, path DESC) AS path
+FROM d GROUP BY edition, kind, post_date
+"""
+
+AUDIT_PUBLICATION_SQL = r"""
+WITH j AS (
+  SELECT c.check_id, c.marker, c.optional_markers, f.fetch_id, f.attempt, f.fetched_at, f.status, f.body
+  FROM publish_checks c LEFT JOIN fetch_log f
+    ON f.check_id = c.check_id AND f.fetched_at >= c.started_at
+   AND f.fetched_at <= c.started_at + INTERVAL 600 SECOND),
+a AS (
+  SELECT check_id, any_value(optional_markers) AS optional_markers, count(fetch_id) AS attempts,
+         first(fetch_id ORDER BY fetched_at, attempt, fetch_id)
+           FILTER (WHERE status = 200 AND body <> '' AND contains(body, marker)) AS confirmed_fetch_id,
+         first(body ORDER BY fetched_at, attempt, fetch_id)
+           FILTER (WHERE status = 200 AND body <> '' AND contains(body, marker)) AS hit_body,
+         last(status ORDER BY fetched_at, attempt, fetch_id) FILTER (WHERE fetch_id IS NOT NULL) AS last_status
+  FROM j GROUP BY check_id)
+SELECT check_id,
+       confirmed_fetch_id IS NOT NULL AS confirmed,
+       confirmed_fetch_id,
+       CASE WHEN confirmed_fetch_id IS NULL THEN []::VARCHAR[]
+            ELSE list_filter(optional_markers, lambda m: trim(m) <> '' AND NOT contains(hit_body, m)) END
+           AS missing_optional,
+       attempts::BIGINT AS attempts,
+       last_status::INTEGER AS last_status
+FROM a
+"""

@@ -1,0 +1,46 @@
+"""Queries whose result SQL can state exactly, checked against DuckDB."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from shirase.plans import exports, issues, pages, publish
+
+CASES = {
+    "scan_issue_files": (issues.scan_issue_files, issues.SCAN_ISSUE_FILES_SQL),
+    "flag_holiday": (issues.flag_holiday, issues.FLAG_HOLIDAY_SQL),
+    "find_missing_issues": (exports.find_missing_issues, exports.FIND_MISSING_ISSUES_SQL),
+    "latest_capture_per_article": (pages.latest_capture_per_article, pages.LATEST_CAPTURE_PER_ARTICLE_SQL),
+    "resolve_post_date": (publish.resolve_post_date, publish.RESOLVE_POST_DATE_SQL),
+    "latest_version": (publish.latest_version, publish.LATEST_VERSION_SQL),
+    "audit_publication": (publish.audit_publication, publish.AUDIT_PUBLICATION_SQL),
+}
+TABLES = ["issue_files", "article_pages", "export_files", "publish_checks", "fetch_log"]
+
+
+def normalize(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, (list, tuple)):
+        return tuple(normalize(x) for x in v)
+    return v
+
+
+def duck_rows(base, sql, columns):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(base, t + '.parquet')}')")
+    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    return sorted((tuple(normalize(x) for x in r) for r in rel.fetchall()), key=repr)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, data_root, name, which):
+    base = os.path.join(data_root, which)
+    query, sql = CASES[name]
+    df = query(spark, base)
+    got = sorted((tuple(normalize(x) for x in r) for r in df.collect()), key=repr)
+    assert got == duck_rows(base, sql, df.columns)
