@@ -33,7 +33,7 @@ def audit_fetch_stream(spark: SparkSession, source: str, checks: DataFrame, stat
         rows = pb.audit(affected_checks, fetches.join(touched, "check_id", "left_semi"), profile.publication_wait_seconds)
         state.publish(rows, touched, batch_id)
 
-    stream = spark.readStream.schema(SCHEMAS["fetch_log"]).parquet(source)
+    stream = spark.readStream.schema(SCHEMAS["fetch_log"]).option("recursiveFileLookup", "true").parquet(source)
     run_available(stream, handle, f"{state_dir}/checkpoint")
     return state
 

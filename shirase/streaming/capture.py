@@ -45,10 +45,10 @@ def capture_streams(spark: SparkSession, listing_source: str, article_source: st
         state.publish(rows, touched, batch_id)
         batch.unpersist()
 
-    listing = spark.readStream.schema(listing_schema).parquet(listing_source).select(
+    listing = spark.readStream.schema(listing_schema).option("recursiveFileLookup", "true").parquet(listing_source).select(
         F.lit("listing").alias("kind"), F.col("page_id").alias("id"), F.lit(None).cast("string").alias("article_id"),
         "url", "fetched_at", "html")
-    article = spark.readStream.schema(article_schema).parquet(article_source).select(
+    article = spark.readStream.schema(article_schema).option("recursiveFileLookup", "true").parquet(article_source).select(
         F.lit("article").alias("kind"), F.col("capture_id").alias("id"), "article_id", "url", "fetched_at", "html")
     run_available(listing.unionByName(article), handle, f"{state_dir}/checkpoint")
     return state

@@ -47,7 +47,7 @@ def ingest_issue_files(spark: SparkSession, source: str, gazetteer: DataFrame, s
         status.publish(issue_status, keys, batch_id)
         posts.publish(ex.issue_outputs(parsed, issue_status, profile)[1], keys, batch_id)
 
-    stream = spark.readStream.schema(SCHEMAS["issue_files"]).parquet(source)
+    stream = spark.readStream.schema(SCHEMAS["issue_files"]).option("recursiveFileLookup", "true").parquet(source)
     run_available(stream, handle, f"{state_dir}/checkpoint")
     return {"notices": notices, "status": status, "posts": posts}
 
