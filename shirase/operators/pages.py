@@ -107,7 +107,14 @@ def main_content(article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -
                 }
             )
 
-    return article_pages.select("capture_id", "html").mapInPandas(locate, CONTENT_SCHEMA)
+    pages = article_pages.select("capture_id", "html")
+    # Parsing HTML in Python is CPU-bound: when the input arrives in fewer
+    # partitions than there are cores (one large file), spread it first.
+    # Inputs already split finer than that are left as they are.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores)
+    return pages.mapInPandas(locate, CONTENT_SCHEMA)
 
 
 @pandas_udf(StringType())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shirase.functions.text import WS
-from shirase.plans.broadcast import sized_broadcast
 from shirase.profile import DEFAULT_PROFILE, Profile
 
 
@@ -16,10 +15,11 @@ def assign_region(notices: DataFrame, gazetteer: DataFrame, profile: Profile = D
     Municipality: the mark when present; else the heading without whitespace
     (a heading naming several municipalities gives ``''``); a blank or bare
     ``甲府`` under the default city's heading becomes the default city.
-    The gazetteer is broadcast behind a size check.
     """
     g = gazetteer.select(F.col("municipality").alias("_g_muni"), F.col("region").alias("_g_region"))
-    joined = notices.join(sized_broadcast(g), F.col("section_city") == F.col("_g_muni"), "left")
+    # An equi-join: Spark broadcasts the gazetteer when its statistics show it
+    # is small (it is a fixed lookup table) and falls back to a shuffle join.
+    joined = notices.join(g, F.col("section_city") == F.col("_g_muni"), "left")
     region = F.coalesce(F.col("_g_region"), F.col("section_region"))
     heading_city = F.regexp_replace(F.col("section_region"), rf"(?U){WS}+", "")
     default_city = profile.default_municipality
@@ -32,7 +32,7 @@ def assign_region(notices: DataFrame, gazetteer: DataFrame, profile: Profile = D
     for ch in profile.default_region_chars:
         region_names_default = region_names_default & (F.instr(F.col("section_region"), ch) > 0)
     city = F.when(city.isin("", profile.default_city_bare) & region_names_default, F.lit(default_city)).otherwise(city)
-    return joined.withColumn("region", region).withColumn("municipality", city).drop("_g_muni", "_g_region")
+    return joined.withColumns({"region": region, "municipality": city}).drop("_g_muni", "_g_region")
 
 
 def backfill_blank_region(notices: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -49,13 +49,12 @@ def backfill_blank_region(notices: DataFrame, profile: Profile = DEFAULT_PROFILE
     muni = F.when(
         has_default & blank_region & (F.col("municipality") == F.lit("")), F.lit(profile.default_municipality)
     ).otherwise(F.col("municipality"))
-    df = notices.withColumn("_region", region).withColumn("_muni", muni)
+    df = notices.withColumns({"_region": region, "_muni": muni})
     both_blank = (F.col("_region") == F.lit("")) & (F.col("_muni") == F.lit(""))
-    return (
-        df.withColumn("region", F.when(both_blank, F.lit(profile.default_region)).otherwise(F.col("_region")))
-        .withColumn("municipality", F.when(both_blank, F.lit(profile.default_municipality)).otherwise(F.col("_muni")))
-        .drop("_region", "_muni")
-    )
+    return df.withColumns({
+        "region": F.when(both_blank, F.lit(profile.default_region)).otherwise(F.col("_region")),
+        "municipality": F.when(both_blank, F.lit(profile.default_municipality)).otherwise(F.col("_muni")),
+    }).drop("_region", "_muni")
 
 
 def qualified_address(address: F.Column, municipality: F.Column, profile: Profile = DEFAULT_PROFILE) -> F.Column:
@@ -75,9 +74,10 @@ def display_address(address: F.Column, municipality: F.Column) -> F.Column:
 
 
 def qualify_address(notices: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    return notices.withColumn("display_address", display_address(F.col("address"), F.col("municipality"))).withColumn(
-        "address", qualified_address(F.col("address"), F.col("municipality"), profile)
-    )
+    return notices.withColumns({
+        "display_address": display_address(F.col("address"), F.col("municipality")),
+        "address": qualified_address(F.col("address"), F.col("municipality"), profile),
+    })
 
 
 def priority_of(profile: Profile = DEFAULT_PROFILE) -> F.Column:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shirase.functions.text import KANJI, WS, collapse_ws, contains_any, lstrip_ws, remove_ws, strip_ws
 from shirase.profile import DEFAULT_PROFILE, Profile
-from shirase.plans.broadcast import sized_broadcast
 
 HEAD_OPEN = "\ue000"
 HEAD_CLOSE = "\ue001"
@@ -146,21 +145,27 @@ def split_inline_municipality(
 
     The longest known municipality prefix wins when a notice marker follows;
     else a 市/町/村/区 one or two characters before the first marker splits
-    the line; else the whole rest is the municipality.  The gazetteer side of
-    the prefix join is broadcast only after its size is checked.
+    the line; else the whole rest is the municipality.
     """
     marker = profile.notice_marker
-    known = gazetteer.where(F.col("prefix_known")).select(F.col("municipality").alias("known"))
+    known = gazetteer.where(F.col("prefix_known")).select(F.col("municipality").alias("prefix"))
     rest = strip_ws(F.substring(F.col("line"), 2, 1 << 30))
     with_rest = lines.withColumn("rest", F.when(F.col("line").startswith("◇"), rest))
-    matched = with_rest.join(
-        sized_broadcast(known),
-        F.col("rest").isNotNull() & F.col("rest").startswith(F.col("known")),
-        "left",
-    )
+    # Longest known municipality at the start of ``rest``: each mark line that
+    # holds a notice is expanded to its prefix lengths (other lines keep one
+    # row), the prefixes are equi-joined to the gazetteer, and the longest hit
+    # is the maximum length.  One linear pipeline: no branch re-reads the
+    # lines, Spark broadcasts the gazetteer when its statistics show it is
+    # small and shuffles otherwise, and the integer maximum keeps the
+    # aggregate hash-based on the existing ``issue_id`` partitioning.
+    has_notice = F.col("rest").isNotNull() & (F.instr(F.col("rest"), marker) > 0)
+    cand = with_rest.select(
+        "*", F.explode_outer(F.when(has_notice, F.sequence(F.lit(1), F.length("rest")))).alias("n")
+    ).withColumn("prefix", F.when(F.col("n").isNotNull(), F.substring("rest", 1, F.col("n"))))
+    matched = cand.join(known.withColumn("hit", F.lit(True)), "prefix", "left")
     best = matched.groupBy("issue_id", "issue_date", "pos", "line", "heading", "rest").agg(
-        F.max_by("known", F.length("known")).alias("known")
-    )
+        F.max(F.when(F.col("hit"), F.col("n"))).alias("known_len")
+    ).withColumn("known", F.when(F.col("known_len").isNotNull(), F.substring("rest", 1, F.col("known_len"))))
     r = F.col("rest")
     k = F.col("known")
     after_known = F.substring(r, F.length(k) + 1, 1 << 30)

@@ -58,10 +58,7 @@ def accepted_notices(issues: DataFrame, gazetteer: DataFrame, profile: Profile =
     """Accepted notices with the tail fields extracted and normalised, region
     assigned, before scoring."""
     n = parsed_lines(issues, gazetteer, profile).where(F.col("reason").isNull())
-    n = ex.extract_service_times(n)
-    n = ex.extract_venue(n, profile)
-    n = ex.extract_chief_mourner(n)
-    n = ex.extract_relatives(n, profile)
+    n = ex.extract_tail_fields(n, profile)
     n = rg.assign_region(n, gazetteer, profile)
     return ex.normalize_fields(n)
 
