@@ -159,3 +159,44 @@ WITH cur AS (SELECT path, arg_max(text, landed_at) AS text FROM issue_files GROU
 SELECT cal.edition, cal.issue_date, d.edition IS NOT NULL AS present
 FROM cal LEFT JOIN d ON d.edition = cal.edition AND d.issue_date = cal.issue_date
 """
+
+
+def write_notice_csv_job(spark: SparkSession, base_dir: str, out_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """One CSV file per dated issue under ``out_dir/issue_date=…/edition=…/file=…``."""
+    csv = write_notice_csv(spark, base_dir, profile)
+    files = csv.select(
+        "csv", "issue_date", edition_of(F.col("issue_id")).alias("edition"),
+        F.regexp_extract("issue_id", r"([^/]+)$", 1).alias("file"),
+    )
+    sinks.write_text_per_key(files, "csv", ["issue_date", "edition", "file"], out_dir)
+    return csv.select("issue_id", "issue_date", "rows")
+
+
+def write_by_municipality_job(spark: SparkSession, base_dir: str, out_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """One file per issue and sheet, each holding the sheet's notices in position order."""
+    _, notices, _ = parsed(spark, base_dir, profile)
+    slices = rp.municipality_slices(notices)
+    rows = slices.join(notices, ["issue_id", "seq"]).withColumn(
+        "issue_file", F.regexp_replace("issue_id", "/", "_")
+    )
+    (rows.repartition("issue_file", "slice").sortWithinPartitions("issue_file", "slice", "position")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("issue_file", "slice").parquet(out_dir))
+    return slices
+
+
+def backfill_issue_range_job(spark: SparkSession, base_dir: str, out_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                             profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Re-parse the present dates of the range and replace their notice partitions.
+
+    The notices table under ``out_dir/notices`` is partitioned by issue_date;
+    dynamic overwrite replaces only the dates written, other dates keep their
+    files.
+    """
+    issue_files = read_table(spark, base_dir, "issue_files")
+    gazetteer = read_table(spark, base_dir, "gazetteer")
+    issues = iq.current_issues(issue_files, profile)
+    in_range = issues.where(F.col("issue_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    notices = iq.notices_from_issues(in_range, gazetteer, profile)
+    sinks.write_table(notices, f"{out_dir}/notices", partition_by=["issue_date"])
+    return backfill_issue_range(spark, base_dir, start, end, profile)

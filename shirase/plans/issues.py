@@ -21,6 +21,7 @@ from shirase.operators import segment as sg
 from shirase.operators import stats as st
 from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources import issue_files as src
+from shirase.sources import sinks
 from shirase.sources.tables import read_table
 
 NOTICE_COLUMNS = (
@@ -290,3 +291,34 @@ SELECT path AS issue_id,
        contains(text, '休刊日') OR contains(text, '掲載はありません') OR contains(text, '掲載なし') AS holiday
 FROM (SELECT path, arg_max(text, landed_at) AS text FROM issue_files GROUP BY path)
 """
+
+
+# ---------------------------------------------------------------- jobs that write
+
+def parse_issue_files_job(spark: SparkSession, base_dir: str, out_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Parse every current issue and write the results under ``out_dir``.
+
+    ``notices`` is partitioned by issue_date (a rerun replaces only the dates
+    it writes), ``rejects`` keeps every rejected line with its reason, and
+    ``status`` the per-issue outcome.  The candidate lines are written once
+    and both notices and rejects are read back from that table, so the text
+    is segmented and parsed a single time and lineage stops at the write.
+    """
+    issues, gazetteer = _inputs(spark, base_dir, profile)
+    lines = parsed_lines(issues, gazetteer, profile)
+    lines_dir = f"{out_dir}/_lines"
+    lines.write.mode("overwrite").parquet(lines_dir)
+    stored = spark.read.parquet(lines_dir)
+    stored.where(F.col("reason").isNotNull()).select(
+        "issue_id", "issue_date", "pos", "text", "reason"
+    ).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    n = ex.extract_tail_fields(stored.where(F.col("reason").isNull()), profile)
+    n = ex.normalize_fields(rg.assign_region(n, gazetteer, profile))
+    n = rg.rank_notices(rg.score_priority(n, profile))
+    n = rg.backfill_blank_region(n, profile)
+    n = n.withColumn("address", rg.qualified_address(F.col("address"), F.col("municipality"), profile))
+    sinks.write_table(n.select(*NOTICE_COLUMNS), f"{out_dir}/notices", partition_by=["issue_date"])
+    notices = spark.read.parquet(f"{out_dir}/notices")
+    status = st.issue_status(issues, notices)
+    status.write.mode("overwrite").parquet(f"{out_dir}/status")
+    return spark.read.parquet(f"{out_dir}/status")

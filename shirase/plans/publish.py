@@ -87,6 +87,19 @@ def publish_site_posts_job(spark: SparkSession, base_dir: str, posts_dir: str, p
     return out
 
 
+def upsert_posts_job(spark: SparkSession, base_dir: str, posts_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Write changed posts into the posts table, one partition per path.
+
+    Dynamic partition overwrite replaces exactly the changed paths; all other
+    paths keep their files.
+    """
+    commits = read_table(spark, base_dir, "site_commits")
+    posts = restamped(read_table(spark, base_dir, "export_files"), profile)
+    changed = pb.changed(posts, commits)
+    sinks.write_table(changed.select("path", "content", "change"), posts_dir, partition_by=["path"])
+    return pb.upsert(changed, commits)
+
+
 def audit_publication(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Whether each publication check saw its post within the wait limit."""
     return pb.audit(
@@ -116,6 +129,12 @@ def build_outbox(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_
     )
 
 
+def build_outbox_job(spark: SparkSession, base_dir: str, out_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Write the outbox table under ``out_dir``."""
+    sinks.write_table(build_outbox(spark, base_dir, profile), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def notify_daily_stats(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Digest, confirm and queue messages for every publication check."""
     return build_outbox(spark, base_dir, profile)
