@@ -151,20 +151,18 @@ def split_inline_municipality(
     known = gazetteer.where(F.col("prefix_known")).select(F.col("municipality").alias("prefix"))
     rest = strip_ws(F.substring(F.col("line"), 2, 1 << 30))
     with_rest = lines.withColumn("rest", F.when(F.col("line").startswith("◇"), rest))
-    # Longest known municipality at the start of ``rest``: each mark line that
-    # holds a notice is expanded to its prefix lengths (other lines keep one
-    # row), the prefixes are equi-joined to the gazetteer, and the longest hit
-    # is the maximum length.  One linear pipeline: no branch re-reads the
-    # lines, Spark broadcasts the gazetteer when its statistics show it is
-    # small and shuffles otherwise, and the integer maximum keeps the
-    # aggregate hash-based on the existing ``issue_id`` partitioning.
-    has_notice = F.col("rest").isNotNull() & (F.instr(F.col("rest"), marker) > 0)
-    cand = with_rest.select(
-        "*", F.explode_outer(F.when(has_notice, F.sequence(F.lit(1), F.length("rest")))).alias("n")
-    ).withColumn("prefix", F.when(F.col("n").isNotNull(), F.substring("rest", 1, F.col("n"))))
-    matched = cand.join(known.withColumn("hit", F.lit(True)), "prefix", "left")
+    # Longest known municipality at the start of ``rest``: an equi-join on the
+    # first character, refined by ``startswith``, finds every known name that
+    # prefixes the line (lines of other kinds have a NULL key and match
+    # nothing).  Spark broadcasts the gazetteer when its statistics show it is
+    # small and shuffles otherwise; the longest hit is an integer maximum, so
+    # the aggregate stays hash-based on the existing ``issue_id`` partitioning
+    # and the name is the prefix of that length.
+    names = known.select(F.substring("prefix", 1, 1).alias("_k"), F.length("prefix").alias("_len"), "prefix")
+    keyed = with_rest.withColumn("_k", F.when(F.instr(F.col("rest"), marker) > 0, F.substring("rest", 1, 1)))
+    matched = keyed.join(names, (keyed["_k"] == names["_k"]) & keyed["rest"].startswith(names["prefix"]), "left")
     best = matched.groupBy("issue_id", "issue_date", "pos", "line", "heading", "rest").agg(
-        F.max(F.when(F.col("hit"), F.col("n"))).alias("known_len")
+        F.max("_len").alias("known_len")
     ).withColumn("known", F.when(F.col("known_len").isNotNull(), F.substring("rest", 1, F.col("known_len"))))
     r = F.col("rest")
     k = F.col("known")
