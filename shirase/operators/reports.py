@@ -103,13 +103,15 @@ def markdown_cell(c: F.Column) -> F.Column:
     return shorten(v, 30, 27)
 
 
-def full_tables(issues: DataFrame, notices: DataFrame) -> DataFrame:
-    """All 13 columns of each current issue's notices as a Markdown table."""
+def full_tables(status: DataFrame, notices: DataFrame) -> DataFrame:
+    """All 13 columns of each current issue's notices as a Markdown table.
+
+    ``status`` lists every current issue (with or without notices)."""
     headers = [h for h, _ in NOTICE_CSV_COLUMNS]
     row = F.concat(F.lit("| "), F.concat_ws(" | ", *[markdown_cell(v) for v in notice_values()]), F.lit(" |\n"))
     per_issue = notices.groupBy("issue_id").agg(ordered_join(F.col("rank"), row, "").alias("rows"))
     head = TABLE_OPEN + "\n\n| " + " | ".join(headers) + " |\n|" + "|".join(["---"] * len(headers)) + "|\n"
-    joined = issues.select("issue_id").join(per_issue, "issue_id", "left")
+    joined = status.select("issue_id").join(per_issue, "issue_id", "left")
     content = F.when(F.col("rows").isNull(), F.lit(NO_DATA_SENTENCE + "\n")).otherwise(
         F.concat(F.lit(head), F.col("rows"), F.lit("\n</div>\n\n"))
     )

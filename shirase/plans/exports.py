@@ -50,8 +50,8 @@ def render_compact_report(spark: SparkSession, base_dir: str, profile: Profile =
 
 def render_full_table(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """All notice columns of each current issue as a Markdown table."""
-    issues, notices, _ = parsed(spark, base_dir, profile)
-    return rp.full_tables(issues, notices)
+    _, notices, status = parsed(spark, base_dir, profile)
+    return rp.full_tables(status, notices)
 
 
 def placeholder_posts(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -83,10 +83,15 @@ def current_issues(issue_files: DataFrame) -> DataFrame:
     other.  The result is hash-partitioned by ``issue_id``; the per-line
     windows downstream reuse that partitioning without another exchange.
     """
-    cur = issue_files.groupBy(F.col("path").alias("issue_id")).agg(
-        F.max("landed_at").alias("landed_at"),
-        F.max_by("text", "landed_at").alias("text"),
-    )
+    # One struct holds the chosen version: every consumer of the current
+    # issues then needs the same aggregate, so when notices and per-issue
+    # status are combined in one plan Spark reuses a single exchange instead
+    # of shuffling the text twice.
+    # Paths are never NULL; stating it keeps the scan identical whether or
+    # not a later join infers the same filter, so the exchange can be shared.
+    cur = issue_files.where(F.col("path").isNotNull()).groupBy(F.col("path").alias("issue_id")).agg(
+        F.max_by(F.struct("landed_at", "text"), "landed_at").alias("cur"),
+    ).select("issue_id", F.col("cur.landed_at").alias("landed_at"), F.col("cur.text").alias("text"))
     h = header_fields(F.col("text"))
     return cur.select(
         "issue_id",
