@@ -87,34 +87,38 @@ def listing_edition(url: F.Column) -> F.Column:
 
 # ----------------------------------------------------------------- article pages
 
-CONTENT_SCHEMA = "capture_id bigint, selector string, inner_html string, content string"
+CONTENT_FIELDS = "selector string, inner_html string, content string"
 
 
-def main_content(article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """capture_id, selector, inner_html and content of each capture."""
+def main_content(article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: tuple[str, ...] = ("capture_id",)) -> DataFrame:
+    """``keep`` columns plus selector, inner_html and content of each capture.
+
+    The columns in ``keep`` pass through the Python step untouched, so callers
+    need no join to bring them back.
+    """
     element_id = profile.content_element_id
     selectors = tuple(profile.content_selectors)
+    keep = tuple(keep)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in article_pages.select(*keep).schema.fields)
+    schema = f"{schema}, {CONTENT_FIELDS}"
 
     def locate(batches):
         for pdf in batches:
             found = [locate_content(h, element_id, selectors) for h in pdf["html"]]
-            yield pd.DataFrame(
-                {
-                    "capture_id": pdf["capture_id"],
-                    "selector": [f[0] for f in found],
-                    "inner_html": [f[1] for f in found],
-                    "content": [f[2] for f in found],
-                }
-            )
-
-    pages = article_pages.select("capture_id", "html")
+            out = pdf[list(keep)].copy()
+            out["selector"] = [f[0] for f in found]
+            out["inner_html"] = [f[1] for f in found]
+            out["content"] = [f[2] for f in found]
+            yield out
+
+    pages = article_pages.select(*keep, "html")
     # Parsing HTML in Python is CPU-bound: when the input arrives in fewer
     # partitions than there are cores (one large file), spread it first.
     # Inputs already split finer than that are left as they are.
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores)
-    return pages.mapInPandas(locate, CONTENT_SCHEMA)
+    return pages.mapInPandas(locate, schema)
 
 
 @pandas_udf(StringType())

@@ -177,20 +177,17 @@ def issue_archive(listing_pages: DataFrame, article_pages: DataFrame, profile: P
     latest = article_pages.groupBy("article_id").agg(
         F.max_by(F.struct("capture_id", "url", "fetched_at", "html"), F.struct("fetched_at", "capture_id")).alias("c")
     )
-    chosen = latest.join(best_link.select("article_id"), "article_id", "left_semi").select(
+    # Both sides are aggregates keyed by article_id, so the join needs no
+    # further exchange; the article's fields pass through the HTML step.
+    chosen = latest.join(best_link, "article_id").select(
         "article_id", F.col("c.capture_id").alias("capture_id"), F.col("c.url").alias("capture_url"),
         F.col("c.fetched_at").alias("fetched_at"), F.col("c.html").alias("html"),
+        F.col("link.issue_date").alias("issue_date"), F.col("link.title").alias("title"),
     )
-    content = pg.main_content(chosen.select("capture_id", "html"), profile)
-    texts = pg.issue_text(content, profile).select("capture_id", "text")
-    return (
-        chosen.drop("html")
-        .join(texts, "capture_id")
-        .join(best_link, "article_id")
-        .select(
-            "article_id", F.col("link.issue_date").alias("issue_date"), F.col("link.title").alias("title"),
-            "fetched_at", "text", "capture_url", "capture_id",
-        )
+    keep = ("article_id", "capture_id", "capture_url", "fetched_at", "issue_date", "title")
+    content = pg.main_content(chosen, profile, keep)
+    return pg.issue_text(content, profile).select(
+        "article_id", "issue_date", "title", "fetched_at", "text", "capture_url", "capture_id"
     )
 
 
