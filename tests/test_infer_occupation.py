@@ -1,0 +1,33 @@
+"""Occupation inference against a plain-Python application of the same rules."""
+
+import os
+import re
+
+from shirase.operators.extract import MOURNER_CLAUSE_PATTERNS, OCCUPATION_EXCLUDE, OCCUPATION_PATTERNS
+from shirase.plans import issues as iq
+
+
+def infer(tail: str) -> str:
+    text = tail
+    for p in MOURNER_CLAUSE_PATTERNS:
+        text = re.sub(p, "", text)
+    for p in OCCUPATION_PATTERNS:
+        m = re.search(p, text)
+        if m:
+            cap = m.group(1).strip()
+            if len(cap) > 1 and not any(k in cap for k in OCCUPATION_EXCLUDE):
+                return cap
+    return ""
+
+
+def test_inference_matches_python_rules(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    issues, gaz = iq._inputs(spark, base, iq.DEFAULT_PROFILE)
+    lines = iq.parsed_lines(issues, gaz).where("reason is null")
+    from shirase.operators.extract import infer_occupation
+    rows = infer_occupation(lines).select("tail", "inferred_occupation").collect()
+    assert len(rows) > 1000
+    mismatched = [(r["tail"], r["inferred_occupation"], infer(r["tail"])) for r in rows
+                  if r["inferred_occupation"] != infer(r["tail"])]
+    assert mismatched[:5] == []
+    assert sum(1 for r in rows if r["inferred_occupation"]) > 0
