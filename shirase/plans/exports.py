@@ -146,7 +146,7 @@ def backfill_issue_range(
     )
 
 
-# Reference SQL (DuckDB) for the default range.
+# The result stated in SQL (DuckDB), for the default range; the tests compare with it.
 FIND_MISSING_ISSUES_SQL = r"""
 WITH cur AS (SELECT path, arg_max(text, landed_at) AS text FROM issue_files GROUP BY path),
      d AS (SELECT DISTINCT split_part(path, '/', 2) AS edition,

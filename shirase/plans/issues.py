@@ -264,7 +264,7 @@ def reject_summary(spark: SparkSession, base_dir: str, profile: Profile = DEFAUL
     return st.reject_summary(parsed_lines(issues, gazetteer, profile))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 SCAN_ISSUE_FILES_SQL = r"""
 WITH v AS (SELECT DISTINCT ON (path, landed_at) path, landed_at, text FROM issue_files),

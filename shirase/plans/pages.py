@@ -239,7 +239,7 @@ def write_issue_archive_job(spark: SparkSession, base_dir: str, out_dir: str, pr
     return rows
 
 
-# Reference SQL (DuckDB).
+# The result stated in SQL (DuckDB); the tests compare with it.
 LATEST_CAPTURE_PER_ARTICLE_SQL = r"""
 SELECT article_id,
        count(*) AS captures,

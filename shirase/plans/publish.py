@@ -163,7 +163,7 @@ def rebuild_reports_from_csv(spark: SparkSession, base_dir: str, profile: Profil
     return cells
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 RESOLVE_POST_DATE_SQL = r"""
 SELECT file_id,

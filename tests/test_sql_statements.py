@@ -38,7 +38,7 @@ def duck_rows(base, sql, columns):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_root, name, which):
+def test_query_matches_its_sql_statement(spark, data_root, name, which):
     base = os.path.join(data_root, which)
     query, sql = CASES[name]
     df = query(spark, base)
