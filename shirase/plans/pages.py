@@ -168,10 +168,11 @@ def issue_archive(listing_pages: DataFrame, article_pages: DataFrame, profile: P
     links = dated_links(listing_pages, profile)
     urls = article_pages.select("url", "article_id").distinct()
     reached = links.join(urls, "url")
+    # Latest-fetched listing first, then the smaller page id and position.
     best_link = reached.groupBy("article_id").agg(
-        F.min_by(
+        F.max_by(
             F.struct("issue_date", "title"),
-            F.struct((-F.unix_micros(F.col("page_fetched_at").cast("timestamp"))).alias("t"), "page_id", "pos"),
+            F.struct("page_fetched_at", (-F.col("page_id")).alias("p"), (-F.col("pos")).alias("q")),
         ).alias("link")
     )
     latest = article_pages.groupBy("article_id").agg(

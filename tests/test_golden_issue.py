@@ -133,3 +133,30 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
     a = iq.parse_issue_table(files, gaz)
     b = iq.parse_issue_table(files.repartition(13), gaz)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+# The same invented issue as captured HTML: one line, <br> breaks, map links.
+GOLDEN_HTML = (
+    '<html><body><div id="p_textarea"><p>■　甲　府　■<br>'
+    "試験太郎さん（しけん・たろう）　見本町１。３日。９０歳。<br><br>"
+    "■　峡　中　■<br>　◇中央市　<br>"
+    "仮名花子さん（かめい・はなこ）　元ＡＢＣ商事勤務。例示２の３。７月３１日。８５歳。"
+    '通夜５日午後６時、告別式６日正午、例示の見本ホール(<a href="https://example.com/1">斎場の地図はこちら</a>)。'
+    "農業仮名三郎さんの母。喪主は長男一郎（いちろう）さん、長女春子（はるこ）さん。<br><br>"
+    "■　郡　内　■<br>　◇都留市　<br>"
+    "架空次郎さん（かくう・じろう）　模擬４。２日。７１歳。"
+    '告別式７日午前１１時、模擬の見本聖苑(<a href="https://example.com/2">斎場の地図はこちら</a>)。'
+    "喪主は長男でＮＥＣ勤務四郎（しろう）さん。</p><!-- end --></div></body></html>"
+)
+
+
+def test_html_and_text_routes_give_the_same_notices(spark, gazetteer):
+    from shirase.operators import pages as pg
+
+    pages = spark.createDataFrame([(1, GOLDEN_HTML)], "capture_id bigint, html string")
+    text = pg.issue_text(pg.main_content(pages)).collect()[0]["text"]
+    from_html = parse(spark, gazetteer, text)
+    from_text = parse(spark, gazetteer, GOLDEN)
+    cols = ["name", "region", "municipality", "address", "age", "occupation", "chief_mourner", "relatives",
+            "wake", "funeral", "venue", "priority", "rank"]
+    assert [[r[c] for c in cols] for r in from_html] == [[r[c] for c in cols] for r in from_text]
