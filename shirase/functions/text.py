@@ -77,11 +77,14 @@ def normalize_person_text(c: Column | str) -> Column:
 
 
 def contains_any(c: Column | str, words) -> Column:
-    """True when the text contains any of ``words`` (exact, case-sensitive)."""
-    cond = F.lit(False)
-    for w in words:
-        cond = cond | F.coalesce(F.instr(col_(c), w) > 0, F.lit(False))
-    return cond
+    """True when the text contains any of ``words`` (exact, case-sensitive).
+
+    One regex alternation of literally quoted words: a single pass over the
+    text and a small expression."""
+    if not words:
+        return F.lit(False)
+    pattern = "|".join("\\Q" + w + "\\E" for w in words)
+    return F.coalesce(col_(c).rlike(pattern), F.lit(False))
 
 
 def html_escape(c: Column | str) -> Column:

@@ -62,47 +62,56 @@ def repair_headings(lines: F.Column, marker: str = "さん（") -> F.Column:
     notice followed by a ``■``-prefixed notice is a heading, and the notice
     loses its mark.  ``heading`` is NULL for lines that are not headings.
     """
+    return repair_flagged(split_flags(lines, marker), marker)
 
-    def at(i):
-        return F.get(lines, i)
 
-    def c1(i):
-        x = at(i)
+def split_flags(lines: F.Column, marker: str = "さん（") -> F.Column:
+    """Per line: the line and whether it opens a heading closed by a lone ``■``
+    on the next line (``joins``)."""
+    def joins(x, nxt):
         return F.coalesce(
-            x.startswith("■") & ~_is_heading_line(x) & ~x.endswith("■") & (at(i + 1) == F.lit("■")),
-            F.lit(False),
+            x.startswith("■") & ~_is_heading_line(x) & ~x.endswith("■") & (nxt == F.lit("■")), F.lit(False)
         )
 
-    def c2(i):
-        x, nxt = at(i), at(i + 1)
+    return F.transform(lines, lambda x, i: F.struct(x.alias("line"), joins(x, F.get(lines, i + 1)).alias("joins")))
+
+
+def repair_flagged(flagged: F.Column, marker: str = "さん（") -> F.Column:
+    """Apply the two heading repairs to lines flagged by :func:`split_flags`."""
+    def at(i):
+        return F.get(flagged, i)
+
+    def marks_notice(i):
+        """Line i is a bare heading and line i+1 a ``■``-prefixed notice."""
+        x, nxt = at(i)["line"], at(i + 1)["line"]
         return F.coalesce(
-            ~c1(i - 1)
+            ~F.coalesce(at(i - 1)["joins"], F.lit(False))
+            & ~at(i)["joins"]
             & x.startswith("■")
             & ~_is_heading_line(x)
-            & ~c1(i)
             & (F.instr(x, marker) == 0)
             & nxt.startswith("■")
             & (F.instr(nxt, marker) > 0),
             F.lit(False),
         )
 
-    def build(x, i):
-        stripped = c2(i - 1)
+    def build(s, i):
+        x = s["line"]
         line = (
-            F.when(c1(i), F.concat(x, F.lit(" ■")))
-            .when(stripped, strip_ws(F.regexp_replace(x, "^■", "")))
+            F.when(s["joins"], F.concat(x, F.lit(" ■")))
+            .when(marks_notice(i - 1), strip_ws(F.regexp_replace(x, "^■", "")))
             .otherwise(x)
         )
         split_text = collapse_ws(F.regexp_replace(x, "^■+", ""))
         heading = (
-            F.when(c2(i) & (split_text != F.lit("")), split_text)
+            F.when(marks_notice(i) & (split_text != F.lit("")), split_text)
             .when(_is_heading_line(line), _heading_text(line))
             .otherwise(F.lit(None).cast("string"))
         )
-        return F.struct(line.alias("line"), heading.alias("heading"), c1(i - 1).alias("consumed"))
+        consumed = F.coalesce(at(i - 1)["joins"], F.lit(False))
+        return F.struct(line.alias("line"), heading.alias("heading"), consumed.alias("consumed"))
 
-    built = F.transform(lines, build)
-    kept = F.filter(built, lambda s: ~s["consumed"])
+    kept = F.filter(F.transform(flagged, build), lambda s: ~s["consumed"])
     return F.transform(kept, lambda s: F.struct(s["line"].alias("line"), s["heading"].alias("heading")))
 
 
@@ -132,7 +141,8 @@ def repaired_lines(issues: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
     )
     # The line array is a column of its own: the repair looks at neighbours
     # by index and must not re-run the segmentation for every access.
-    seg = seg.select("issue_id", "issue_date", repair_headings(F.col("lines"), profile.notice_marker).alias("items"))
+    seg = seg.select("issue_id", "issue_date", split_flags(F.col("lines"), profile.notice_marker).alias("flagged"))
+    seg = seg.select("issue_id", "issue_date", repair_flagged(F.col("flagged"), profile.notice_marker).alias("items"))
     return explode_lines(seg, "items", ["issue_id", "issue_date"]).select(
         "issue_id", "issue_date", "pos", F.col("item.line").alias("line"), F.col("item.heading").alias("heading")
     )
