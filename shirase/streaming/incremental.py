@@ -65,6 +65,10 @@ class KeyedState:
         rows.write.mode("overwrite").parquet(f"{self.path('rows')}/batch={batch_id}")
         touched.select(*self.keys).distinct().write.mode("overwrite").parquet(f"{self.path('owners')}/batch={batch_id}")
 
+    def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows one batch wrote, read back from storage (lineage stops here)."""
+        return spark.read.parquet(f"{self.path('rows')}/batch={batch_id}")
+
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
         """Rows of each key's latest owning batch."""
         owners = spark.read.parquet(self.path("owners"))

@@ -40,12 +40,12 @@ def ingest_issue_files(spark: SparkSession, source: str, gazetteer: DataFrame, s
         landed = notices.landed(spark, SCHEMAS["issue_files"] + ", batch int").drop("batch")
         affected = landed.join(touched, "path", "left_semi")
         issues = iq.current_issues(affected, profile)
-        parsed = iq.notices_from_issues(issues, gazetteer, profile)
         keys = touched.withColumnRenamed("path", "issue_id")
-        notices.publish(parsed, keys, batch_id)
-        issue_status = st.issue_status(issues, parsed)
-        status.publish(issue_status, keys, batch_id)
-        posts.publish(ex.issue_outputs(parsed, issue_status, profile)[1], keys, batch_id)
+        # Parse once: status and posts are derived from the written notices.
+        notices.publish(iq.notices_from_issues(issues, gazetteer, profile), keys, batch_id)
+        parsed = notices.batch_rows(spark, batch_id)
+        status.publish(st.issue_status(issues, parsed), keys, batch_id)
+        posts.publish(ex.issue_outputs(parsed, status.batch_rows(spark, batch_id), profile)[1], keys, batch_id)
 
     stream = spark.readStream.schema(SCHEMAS["issue_files"]).option("recursiveFileLookup", "true").parquet(source)
     run_available(stream, handle, f"{state_dir}/checkpoint")
