@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from shirase.functions.text import strip_ws
 from shirase.operators.reports import front_matter, jp_date, post_path
-from shirase.plans.broadcast import sized_broadcast
+from shirase.plans.joins import sized_broadcast
 from shirase.profile import DEFAULT_PROFILE, NOTICE_CSV_COLUMNS, Profile
 
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]++)*+'
 RECORD = FIELD + r"(?:," + FIELD + r")*+"
 CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
+# Tasks a single key's rows are spread over in salted joins.
+SALTS = 32
 
 
 def second_segment(path: F.Column) -> F.Column:
@@ -151,16 +153,23 @@ def upsert(changed_posts: DataFrame, site_commits: DataFrame) -> DataFrame:
 
 def audit(checks: DataFrame, fetch_log: DataFrame, wait_seconds: int = 600) -> DataFrame:
     """Publication outcome of each check from the attempts within the wait limit."""
-    c = checks.select("check_id", "started_at", "marker", "optional_markers")
-    f = fetch_log.select(
-        "check_id", "fetch_id", "attempt", F.col("fetched_at").alias("f_at"), "status", "body"
+    # Salted join: a check polled very often has its fetches spread over
+    # SALTS tasks (each check row is replicated once per salt), and the
+    # per-check aggregation below combines partial results on the map side.
+    salts = SALTS
+    c = checks.select("check_id", "started_at", "marker", "optional_markers").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     )
+    f = fetch_log.select(
+        F.col("check_id").alias("f_check"), "fetch_id", "attempt", F.col("fetched_at").alias("f_at"), "status", "body"
+    ).withColumn("f_salt", F.pmod(F.xxhash64("fetch_id"), F.lit(salts)).cast("int"))
     window_cond = (
-        (c["check_id"] == f["check_id"])
+        (c["check_id"] == f["f_check"])
+        & (c["_salt"] == f["f_salt"])
         & (f["f_at"] >= c["started_at"])
         & (f["f_at"] <= c["started_at"] + F.expr(f"INTERVAL {int(wait_seconds)} SECONDS"))
     )
-    j = c.join(f, window_cond, "left").drop(f["check_id"])
+    j = c.join(f, window_cond, "left").drop("f_check", "f_salt", "_salt")
     order = F.struct("f_at", "attempt", "fetch_id")
     confirming = (
         (F.col("status") == F.lit(200))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shirase.operators import segment as sg
 from shirase.plans import issues as iq
+from shirase.plans.joins import salted_join
 from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources import issue_files as src
 from shirase.sources.tables import read_table
@@ -34,7 +35,7 @@ def previous_issues(issue_files: DataFrame, current: DataFrame, profile: Profile
     landed many times costs one row per map task before the shuffle.
     """
     cur = current.select(F.col("issue_id").alias("path"), F.col("landed_at").alias("_cur_at"))
-    older = issue_files.join(cur, "path").where(F.col("landed_at") < F.col("_cur_at"))
+    older = salted_join(issue_files, cur, ["path"], salt_by=["landed_at"]).where(F.col("landed_at") < F.col("_cur_at"))
     prev = older.groupBy(F.col("path").alias("issue_id")).agg(
         F.max_by(F.struct("landed_at", "text"), "landed_at").alias("v")
     ).select("issue_id", F.col("v.landed_at").alias("landed_at"), F.col("v.text").alias("text"))

@@ -1,0 +1,39 @@
+"""Join helpers for lookups and hot keys.
+
+``sized_broadcast`` broadcasts a lookup table only when it is proven small:
+the check counts at most ``max_rows + 1`` rows; beyond the bound the table is
+returned as it is and Spark plans a shuffle join instead.  ``salted_join``
+spreads a hot key of the large side over several tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 100_000
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+DEFAULT_SALTS = 32
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                salt_by: list[str] | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Equi-join spreading each key of ``big`` over ``salts`` tasks.
+
+    ``big`` rows get a salt from a hash of ``salt_by`` (default: all its
+    columns); ``small`` is replicated once per salt.  A key holding a large
+    share of ``big`` is then joined by ``salts`` tasks instead of one.  Use
+    it where one side has at most a few rows per key and the other may hold
+    a hot key; ``how`` is "inner" or "left" (unmatched ``big`` rows kept).
+    """
+    cols = salt_by or big.columns
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salts)).cast("int"))
+    spread = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(spread, [*on, "_salt"], how).drop("_salt")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shirase.operators import pages as pg
+from shirase.plans.joins import salted_join
 from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources import sinks
 from shirase.sources.tables import read_table
@@ -167,7 +168,8 @@ def issue_archive(listing_pages: DataFrame, article_pages: DataFrame, profile: P
     """
     links = dated_links(listing_pages, profile)
     urls = article_pages.select("url", "article_id").distinct()
-    reached = links.join(urls, "url")
+    # Many links may name the same (hot) article: salt the links side.
+    reached = salted_join(links, urls, ["url"], salt_by=["page_id", "pos"])
     # Latest-fetched listing first, then the smaller page id and position.
     best_link = reached.groupBy("article_id").agg(
         F.max_by(

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shirase.plans.joins import salted_join
+
 RULE = "=" * 10
 
 
@@ -54,15 +56,17 @@ def header_fields(text: F.Column) -> dict[str, F.Column]:
 def scan_issue_files(issue_files: DataFrame) -> DataFrame:
     """All versions of every landed file, one row per (path, landed_at).
 
-    The current flag comes from a per-path maximum computed with a partial
-    aggregation, so a path that lands very often does not funnel its rows
-    through one task before the join; AQE splits a skewed join partition.
+    Repeated deliveries collapse in a partial aggregation; the current flag
+    comes from a per-path maximum joined back with a salted join, so a path
+    that lands very often is spread over several tasks.
     """
     versions = issue_files.groupBy("path", "landed_at").agg(F.first("text").alias("text"))
     latest = issue_files.groupBy("path").agg(F.max("landed_at").alias("latest_at"))
     h = header_fields(F.col("text"))
+    # A path may be recaptured very many times: the versions are salted so
+    # that one path's versions are joined by several tasks.
     return (
-        versions.join(latest, "path")
+        salted_join(versions, latest, ["path"], salt_by=["landed_at"])
         .select(
             F.col("path").alias("issue_id"),
             "landed_at",
