@@ -80,22 +80,25 @@ def shorten(c: F.Column, limit: int, keep: int) -> F.Column:
     return F.when(F.length(c) > limit, F.concat(F.substring(c, 1, keep), F.lit("..."))).otherwise(c)
 
 
-def compact_report_cells(notices: DataFrame, profile: Profile = DEFAULT_PROFILE, keys=("issue_id",)) -> DataFrame:
-    """Cells of the four-column compact report: name, age, address and map query, relatives."""
+def report_cells(profile: Profile = DEFAULT_PROFILE) -> dict[str, F.Column]:
+    """Cell expressions of the compact report over notice columns."""
     addr = shorten(report_address(F.coalesce(F.col("address"), F.lit("")), F.coalesce(F.col("municipality"), F.lit(""))), 15, 15)
     rel = F.coalesce(F.col("relatives"), F.array().cast("array<string>"))
     pieces = F.flatten(F.transform(rel, lambda r: F.split(r, "[、，]", -1)))
     pieces = F.filter(F.transform(pieces, lambda p: F.regexp_replace(p, rf"(?U)^{WS}+|{WS}+$", "")), lambda p: p != F.lit(""))
-    return notices.select(
-        *keys,
-        "rank",
-        html_escape(F.coalesce(F.col("name"), F.lit(""))).alias("name_cell"),
-        F.coalesce(F.col("age").cast("string"), F.lit("")).alias("age_cell"),
-        html_escape(addr).alias("address_cell"),
-        F.when(addr != F.lit(""), form_encode(addr)).alias("map_query"),
-        F.array_join(F.transform(pieces, lambda p: html_escape(p)), "<br>").alias("relatives_cell"),
-        F.array_join(rel, "、").rlike(profile.report_watch_pattern).alias("relatives_red"),
-    )
+    return {
+        "name_cell": html_escape(F.coalesce(F.col("name"), F.lit(""))),
+        "age_cell": F.coalesce(F.col("age").cast("string"), F.lit("")),
+        "address_cell": html_escape(addr),
+        "map_query": F.when(addr != F.lit(""), form_encode(addr)),
+        "relatives_cell": F.array_join(F.transform(pieces, lambda p: html_escape(p)), "<br>"),
+        "relatives_red": F.array_join(rel, "、").rlike(profile.report_watch_pattern),
+    }
+
+
+def compact_report_cells(notices: DataFrame, profile: Profile = DEFAULT_PROFILE, keys=("issue_id",)) -> DataFrame:
+    """Cells of the four-column compact report: name, age, address and map query, relatives."""
+    return notices.select(*keys, "rank", *[c.alias(n) for n, c in report_cells(profile).items()])
 
 
 def markdown_cell(c: F.Column) -> F.Column:
@@ -103,15 +106,16 @@ def markdown_cell(c: F.Column) -> F.Column:
     return shorten(v, 30, 27)
 
 
-def full_tables(status: DataFrame, notices: DataFrame) -> DataFrame:
+def full_tables(issues: DataFrame, notices: DataFrame) -> DataFrame:
     """All 13 columns of each current issue's notices as a Markdown table.
 
-    ``status`` lists every current issue (with or without notices)."""
+    ``issues`` lists every current issue (with or without notices); only its
+    ids are read, so that branch shuffles paths, not text."""
     headers = [h for h, _ in NOTICE_CSV_COLUMNS]
     row = F.concat(F.lit("| "), F.concat_ws(" | ", *[markdown_cell(v) for v in notice_values()]), F.lit(" |\n"))
     per_issue = notices.groupBy("issue_id").agg(ordered_join(F.col("rank"), row, "").alias("rows"))
     head = TABLE_OPEN + "\n\n| " + " | ".join(headers) + " |\n|" + "|".join(["---"] * len(headers)) + "|\n"
-    joined = status.select("issue_id").join(per_issue, "issue_id", "left")
+    joined = issues.select("issue_id").join(per_issue, "issue_id", "left")
     content = F.when(F.col("rows").isNull(), F.lit(NO_DATA_SENTENCE + "\n")).otherwise(
         F.concat(F.lit(head), F.col("rows"), F.lit("\n</div>\n\n"))
     )
@@ -168,31 +172,80 @@ def placeholder_posts(status: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
     )
 
 
-def report_posts(cells: DataFrame, status: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """A compact report post per dated issue with notices."""
+REPORT_HEAD = "<table>\n<tr><th>氏名</th><th>年齢</th><th>住所</th><th>関係者</th></tr>\n"
+
+
+def report_row(name_cell, age_cell, address_cell, map_query, relatives_cell, relatives_red) -> F.Column:
+    """One HTML table row of the compact report from its cells."""
     def td(c):
         return F.concat(F.lit("<td>"), c, F.lit("</td>"))
 
-    addr = F.when(
-        F.col("map_query").isNull(), F.col("address_cell")
-    ).otherwise(
-        F.concat(F.lit('<a href="https://www.google.com/maps/search/?api=1&query='), F.col("map_query"),
-                 F.lit('" target="_blank">'), F.col("address_cell"), F.lit("</a>"))
+    addr = F.when(map_query.isNull(), address_cell).otherwise(
+        F.concat(F.lit('<a href="https://www.google.com/maps/search/?api=1&query='), map_query,
+                 F.lit('" target="_blank">'), address_cell, F.lit("</a>"))
     )
-    rel = F.when(F.col("relatives_red"), F.concat(F.lit('<span style="color:red">'), F.col("relatives_cell"), F.lit("</span>"))).otherwise(
-        F.col("relatives_cell"))
-    row = F.concat(F.lit("<tr>"), td(F.col("name_cell")), td(F.col("age_cell")), td(addr), td(rel), F.lit("</tr>\n"))
+    rel = F.when(relatives_red, F.concat(F.lit('<span style="color:red">'), relatives_cell, F.lit("</span>"))).otherwise(
+        relatives_cell)
+    return F.concat(F.lit("<tr>"), td(name_cell), td(age_cell), td(addr), td(rel), F.lit("</tr>\n"))
+
+
+def _report_content(d: F.Column, rows: F.Column, profile: Profile) -> F.Column:
+    title = F.concat(F.lit("お悔やみ情報 ("), jp_date(d), F.lit(")"))
+    stamp = F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(" 00:00:00"))
+    return F.concat(front_matter(title, stamp, profile), F.lit("# "), title, F.lit("\n\n" + REPORT_HEAD), rows,
+                    F.lit("</table>\n"))
+
+
+def report_posts(cells: DataFrame, status: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """A compact report post per dated issue with notices, from report cells."""
+    row = report_row(*[F.col(c) for c in ("name_cell", "age_cell", "address_cell", "map_query", "relatives_cell",
+                                           "relatives_red")])
     tables = cells.groupBy("issue_id").agg(ordered_join(F.col("rank"), row, "").alias("rows"))
     dated = status.where(F.col("issue_date").isNotNull() & (F.col("entries") > 0)).join(tables, "issue_id")
     d = F.col("issue_date")
-    title = F.concat(F.lit("お悔やみ情報 ("), jp_date(d), F.lit(")"))
-    stamp = F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(" 00:00:00"))
-    content = F.concat(
-        front_matter(title, stamp, profile),
-        F.lit("# "), title, F.lit("\n\n<table>\n<tr><th>氏名</th><th>年齢</th><th>住所</th><th>関係者</th></tr>\n"),
-        F.col("rows"), F.lit("</table>\n"),
+    return dated.select(
+        "issue_id", post_path(edition_of(F.col("issue_id")), d, profile).alias("path"), F.lit("report").alias("reason"),
+        _report_content(d, F.col("rows"), profile).alias("content"),
+    )
+
+
+def issue_documents(issues: DataFrame, notices: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per current issue: status, CSV records and report rows, in one pass.
+
+    A single aggregation over the notices yields the entry count, the CSV
+    records and the compact report rows, so the notices are computed once
+    however many documents are made from them.  ``issues`` needs issue_id,
+    issue_date, landed_at and holiday.
+    """
+    cells = notices.withColumns(report_cells(profile))
+    row = report_row(*[F.col(c) for c in ("name_cell", "age_cell", "address_cell", "map_query", "relatives_cell",
+                                           "relatives_red")])
+    per_issue = cells.groupBy("issue_id").agg(
+        F.count(F.lit(1)).alias("_entries"),
+        ordered_join(F.col("rank"), F.concat(csv_record(notice_values()), F.lit("\n")), "").alias("records"),
+        ordered_join(F.col("rank"), row, "").alias("report_rows"),
+    )
+    joined = issues.select("issue_id", "issue_date", "landed_at", "holiday").join(per_issue, "issue_id", "left")
+    entries = F.coalesce(F.col("_entries"), F.lit(0)).cast("bigint")
+    outcome = F.when(F.col("holiday"), F.lit("holiday")).when(entries > 0, F.lit("ok")).otherwise(F.lit("empty"))
+    return joined.select("issue_id", "issue_date", "landed_at", entries.alias("entries"), outcome.alias("outcome"),
+                         "records", "report_rows")
+
+
+def csv_from_documents(docs: DataFrame) -> DataFrame:
+    """One CSV text per dated issue that is ok or a holiday."""
+    eligible = docs.where(F.col("issue_date").isNotNull() & F.col("outcome").isin("ok", "holiday"))
+    return eligible.select(
+        "issue_id", "issue_date", F.col("entries").cast("int").alias("rows"),
+        F.concat(F.lit(BOM + CSV_HEADER + "\n"), F.coalesce(F.col("records"), F.lit(""))).alias("csv"),
     )
+
+
+def reports_from_documents(docs: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """A compact report post per dated issue with notices."""
+    dated = docs.where(F.col("issue_date").isNotNull() & (F.col("entries") > 0))
+    d = F.col("issue_date")
     return dated.select(
         "issue_id", post_path(edition_of(F.col("issue_id")), d, profile).alias("path"), F.lit("report").alias("reason"),
-        content.alias("content"),
+        _report_content(d, F.col("report_rows"), profile).alias("content"),
     )

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirase.operators import publish as pb
-from shirase.operators import stats as st
 from shirase.plans import exports as ex
 from shirase.plans import issues as iq
 from shirase.plans import pages as pq
@@ -51,8 +50,7 @@ def daily_cycle(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAY,
     gazetteer = read_table(spark, base_dir, "gazetteer")
     issues = iq.current_issues(issue_files, profile).where(on_day)
     notices = iq.notices_from_issues(issues, gazetteer, profile)
-    status = st.issue_status(issues, notices)
-    csv, posts, _ = ex.issue_outputs(notices, status, profile)
+    csv, posts, _, status = ex.issue_outputs(issues, notices, profile)
 
     exports = read_table(spark, base_dir, "export_files")
     published = pb.changed(pp.restamped(exports, profile), read_table(spark, base_dir, "site_commits")).where(on_day)

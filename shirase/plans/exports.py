@@ -30,10 +30,15 @@ def parsed(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFIL
     return issues, notices, st.issue_status(issues, notices)
 
 
+def documents(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Per current issue: status, CSV records and report rows (one pass over the notices)."""
+    issues, notices = iq._notices(spark, base_dir, profile)
+    return rp.issue_documents(issues, notices, profile)
+
+
 def write_notice_csv(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """One CSV text per dated issue (ok or holiday): BOM, headers, rows in rank order."""
-    _, notices, status = parsed(spark, base_dir, profile)
-    return rp.notice_csv(notices, status)
+    return rp.csv_from_documents(documents(spark, base_dir, profile))
 
 
 def write_by_municipality(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -50,8 +55,8 @@ def render_compact_report(spark: SparkSession, base_dir: str, profile: Profile =
 
 def render_full_table(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """All notice columns of each current issue as a Markdown table."""
-    _, notices, status = parsed(spark, base_dir, profile)
-    return rp.full_tables(status, notices)
+    issues, notices = iq._notices(spark, base_dir, profile)
+    return rp.full_tables(issues, notices)
 
 
 def placeholder_posts(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -60,28 +65,29 @@ def placeholder_posts(spark: SparkSession, base_dir: str, profile: Profile = DEF
     return rp.placeholder_posts(status, profile)
 
 
-def issue_outputs(notices: DataFrame, status: DataFrame, profile: Profile = DEFAULT_PROFILE):
-    """CSV texts, posts (reports and placeholders) and the per-issue summary."""
-    csv = rp.notice_csv(notices, status)
-    cells = rp.compact_report_cells(notices, profile)
-    posts = rp.report_posts(cells, status, profile).unionByName(rp.placeholder_posts(status, profile))
-    dated = status.where(F.col("issue_date").isNotNull())
-    summary = dated.join(csv.select("issue_id", "rows"), "issue_id", "left").select(
+def issue_outputs(issues: DataFrame, notices: DataFrame, profile: Profile = DEFAULT_PROFILE):
+    """CSV texts, posts (reports and placeholders), the per-issue summary and
+    the status, all from one pass over the notices."""
+    docs = rp.issue_documents(issues, notices, profile)
+    status = docs.select("issue_id", "issue_date", "landed_at", "entries", "outcome")
+    csv = rp.csv_from_documents(docs)
+    posts = rp.reports_from_documents(docs, profile).unionByName(rp.placeholder_posts(status, profile))
+    summary = docs.where(F.col("issue_date").isNotNull()).select(
         "issue_id",
         "issue_date",
-        F.col("rows").cast("int").alias("csv_rows"),
+        F.when(F.col("outcome").isin("ok", "holiday"), F.col("entries")).cast("int").alias("csv_rows"),
         F.when(F.col("entries") > 0, F.lit("report"))
         .when(F.col("outcome") == F.lit("holiday"), F.lit("holiday"))
         .otherwise(F.lit("nodata"))
         .alias("post_kind"),
     )
-    return csv, posts, summary
+    return csv, posts, summary, status
 
 
 def export_issue_outputs(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per dated current issue: rows written to its CSV and the kind of post made."""
-    _, notices, status = parsed(spark, base_dir, profile)
-    return issue_outputs(notices, status, profile)[2]
+    issues, notices = iq._notices(spark, base_dir, profile)
+    return issue_outputs(issues, notices, profile)[2]
 
 
 def export_issue_outputs_job(spark: SparkSession, base_dir: str, out_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -90,8 +96,12 @@ def export_issue_outputs_job(spark: SparkSession, base_dir: str, out_dir: str, p
     CSV files land in ``csv/issue_date=…/edition=…/file=…``; posts in
     ``posts/path=…``.  Reruns rewrite the same partitions with the same bytes.
     """
-    _, notices, status = parsed(spark, base_dir, profile)
-    csv, posts, summary = issue_outputs(notices, status, profile)
+    # The notices are written once and read back, so the CSV files, posts and
+    # summary do not re-run the parser.
+    issues, notices = iq._notices(spark, base_dir, profile)
+    sinks.write_table(notices, f"{out_dir}/notices", partition_by=["issue_date"])
+    stored = spark.read.parquet(f"{out_dir}/notices")
+    csv, posts, summary, _ = issue_outputs(issues, stored, profile)
     files = csv.select(
         "csv", "issue_date",
         edition_of(F.col("issue_id")).alias("edition"),

@@ -75,7 +75,6 @@ class Profile:
     post_categories: str = "[obituary, news]"
     post_tags: str = "[お悔やみ, 訃報, 山梨]"
     post_author: str = "お悔やみ情報bot"
-    site_url: str = "https://notices.example"
     publication_wait_seconds: int = 600
     digest_max_chars: int = 950
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shirase.operators import stats as st
 from shirase.plans import exports as ex
 from shirase.plans import issues as iq
 from shirase.profile import DEFAULT_PROFILE, Profile
@@ -43,9 +42,9 @@ def ingest_issue_files(spark: SparkSession, source: str, gazetteer: DataFrame, s
         keys = touched.withColumnRenamed("path", "issue_id")
         # Parse once: status and posts are derived from the written notices.
         notices.publish(iq.notices_from_issues(issues, gazetteer, profile), keys, batch_id)
-        parsed = notices.batch_rows(spark, batch_id)
-        status.publish(st.issue_status(issues, parsed), keys, batch_id)
-        posts.publish(ex.issue_outputs(parsed, status.batch_rows(spark, batch_id), profile)[1], keys, batch_id)
+        _, batch_posts, _, batch_status = ex.issue_outputs(issues, notices.batch_rows(spark, batch_id), profile)
+        status.publish(batch_status, keys, batch_id)
+        posts.publish(batch_posts, keys, batch_id)
 
     stream = spark.readStream.schema(SCHEMAS["issue_files"]).option("recursiveFileLookup", "true").parquet(source)
     run_available(stream, handle, f"{state_dir}/checkpoint")

@@ -33,16 +33,6 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf001(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root):
-    return os.path.join(os.path.dirname(os.path.join(data_root, "x")), "odd")
-
-
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="shirase-run-")
