@@ -122,16 +122,20 @@ def full_tables(issues: DataFrame, notices: DataFrame) -> DataFrame:
     return joined.select("issue_id", content.alias("content"))
 
 
-def municipality_slices(notices: DataFrame, all_slice: str = "全体") -> DataFrame:
-    """Rows of each issue's full sheet and per-municipality sheets, in rank order."""
+def municipality_slices(notices: DataFrame, all_slice: str = "全体", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of each issue's full sheet and per-municipality sheets, in rank order.
+
+    ``keep`` names notice columns carried along, so a writer needs no join
+    back to the notices."""
     sheet = F.translate(F.substring(F.col("municipality"), 1, 31), "/\\", "__")
     slices = F.array(
         F.lit(all_slice),
         F.when(F.coalesce(F.col("municipality"), F.lit("")) != F.lit(""), sheet),
     )
-    exploded = notices.select("issue_id", "seq", "rank", F.explode_outer(F.array_compact(slices)).alias("slice"))
+    extra = [c for c in keep if c not in ("issue_id", "seq", "rank")]
+    exploded = notices.select("issue_id", "seq", "rank", *extra, F.explode_outer(F.array_compact(slices)).alias("slice"))
     w = Window.partitionBy("issue_id", "slice").orderBy("rank")
-    return exploded.select("issue_id", "slice", "seq", F.row_number().over(w).cast("int").alias("position"))
+    return exploded.select("issue_id", "slice", "seq", F.row_number().over(w).cast("int").alias("position"), *extra)
 
 
 def front_matter(title: F.Column, stamp: F.Column, profile: Profile = DEFAULT_PROFILE) -> F.Column:

@@ -184,15 +184,14 @@ def write_notice_csv_job(spark: SparkSession, base_dir: str, out_dir: str, profi
 
 def write_by_municipality_job(spark: SparkSession, base_dir: str, out_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """One file per issue and sheet, each holding the sheet's notices in position order."""
-    _, notices, _ = parsed(spark, base_dir, profile)
-    slices = rp.municipality_slices(notices)
-    rows = slices.join(notices, ["issue_id", "seq"]).withColumn(
+    _, notices = iq._notices(spark, base_dir, profile)
+    rows = rp.municipality_slices(notices, keep=tuple(notices.columns)).withColumn(
         "issue_file", F.regexp_replace("issue_id", "/", "_")
     )
     (rows.repartition("issue_file", "slice").sortWithinPartitions("issue_file", "slice", "position")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("issue_file", "slice").parquet(out_dir))
-    return slices
+    return spark.read.parquet(out_dir).select("issue_id", "slice", "seq", "position")
 
 
 def backfill_issue_range_job(spark: SparkSession, base_dir: str, out_dir: str, start=DEFAULT_START, end=DEFAULT_END,

@@ -64,3 +64,12 @@ def test_outbox_job(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.1")
     out = publish.build_outbox_job(spark, base, os.path.join(scratch_dir, "outbox"))
     assert out.count() == publish.build_outbox(spark, base).count() > 0
+
+
+def test_sheet_job_writes_one_folder_per_sheet(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.01")
+    out = exports.write_by_municipality_job(spark, base, scratch_dir)
+    expected = exports.write_by_municipality(spark, base)
+    assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+    sheets = glob.glob(os.path.join(scratch_dir, "issue_file=*", "slice=*"))
+    assert len(sheets) == expected.select("issue_id", "slice").distinct().count()
