@@ -9,8 +9,11 @@ and returns the text of the first candidate that has any.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
+_NEWLINE = re.compile("\n")
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCK = {
     "address", "article", "aside", "blockquote", "body", "br", "dd", "div", "dl", "dt", "fieldset", "figcaption",
@@ -34,10 +37,7 @@ class _Candidates(HTMLParser):
         self.source = source
         self.element_id = element_id
         self.selectors = selectors
-        self.line_starts = [0]
-        for i, ch in enumerate(source):
-            if ch == "\n":
-                self.line_starts.append(i + 1)
+        self.line_starts = [0] + [m.end() for m in _NEWLINE.finditer(source)]
         self.stack: list[list] = []  # [tag, candidate keys]
         self.texts: dict[str, list[str]] = {}
         self.open_keys: list[str] = []
