@@ -22,6 +22,7 @@ from shirase.plans import issues as iq
 from shirase.plans import pages as pq
 from shirase.plans import publish as pp
 from shirase.profile import DEFAULT_PROFILE, Profile
+from shirase.sources import sinks
 from shirase.sources.issue_files import edition_of
 from shirase.sources.tables import read_table
 
@@ -97,3 +98,33 @@ def daily_run(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAY,
         "edition", F.lit(day).cast("date").alias("run_date"),
         *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in METRICS],
     )
+
+
+def daily_run_job(spark: SparkSession, base_dir: str, out_dir: str, day: dt.date = DEFAULT_DAY,
+                  profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Run the day's cycle and write every stage's output under ``out_dir``.
+
+    archive (by issue_date), notices (by issue_date), status, csv files,
+    posts (by path), published posts (by path), audit and outbox.  Each
+    stage reads the previous stage's written table, so lineage stops at every
+    write and a failed run resumes from what was written.  Partitioned
+    outputs replace only the partitions of this day.
+    """
+    s = daily_cycle(spark, base_dir, day, profile)
+    sinks.write_table(pq.archive_rows(s["archive"]), f"{out_dir}/archive", partition_by=["issue_date"])
+    sinks.write_table(s["notices"], f"{out_dir}/notices", partition_by=["issue_date"])
+    notices = spark.read.parquet(f"{out_dir}/notices").where(F.col("issue_date") == F.lit(day).cast("date"))
+    csv, posts, _, status = ex.issue_outputs(s["issues"], notices, profile)
+    sinks.write_table(status, f"{out_dir}/status/run_date={day.isoformat()}")
+    files = csv.select(
+        "csv", "issue_date", edition_of(F.col("issue_id")).alias("edition"),
+        F.regexp_extract("issue_id", r"([^/]+)$", 1).alias("file"),
+    )
+    sinks.write_text_per_key(files, "csv", ["issue_date", "edition", "file"], f"{out_dir}/csv")
+    sinks.write_text_per_key(posts, "content", ["path"], f"{out_dir}/posts")
+    sinks.write_table(s["published"].select("path", "content", "change"), f"{out_dir}/site", partition_by=["path"])
+    sinks.write_table(s["audit"], f"{out_dir}/audit/run_date={day.isoformat()}")
+    audit = spark.read.parquet(f"{out_dir}/audit/run_date={day.isoformat()}")
+    outbox = pb.outbox(s["digests"], audit, read_table(spark, base_dir, "recipients"))
+    sinks.write_table(outbox, f"{out_dir}/outbox/run_date={day.isoformat()}")
+    return daily_run(spark, base_dir, day, profile)

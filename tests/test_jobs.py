@@ -73,3 +73,18 @@ def test_sheet_job_writes_one_folder_per_sheet(spark, data_root, scratch_dir):
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
     sheets = glob.glob(os.path.join(scratch_dir, "issue_file=*", "slice=*"))
     assert len(sheets) == expected.select("issue_id", "slice").distinct().count()
+
+
+def test_daily_run_job_writes_each_stage(spark, data_root, scratch_dir):
+    import datetime as dt
+
+    from shirase.plans import daily
+
+    base = os.path.join(data_root, "sf0.01")
+    day = dt.date(2016, 11, 5)
+    summary = {r["edition"]: r for r in daily.daily_run_job(spark, base, scratch_dir, day).collect()}
+    notices = spark.read.parquet(os.path.join(scratch_dir, "notices"))
+    assert notices.count() == sum(r["notices"] for r in summary.values()) > 0
+    assert glob.glob(os.path.join(scratch_dir, "csv", "issue_date=2016-11-05", "edition=*", "file=*", "part-*"))
+    assert os.path.isdir(os.path.join(scratch_dir, "status", "run_date=2016-11-05"))
+    assert os.path.isdir(os.path.join(scratch_dir, "outbox", "run_date=2016-11-05"))
