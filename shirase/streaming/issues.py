@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shirase.plans import exports as ex
 from shirase.plans import issues as iq
 from shirase.profile import DEFAULT_PROFILE, Profile
+from shirase.sources.inbox import stream_inbox
 from shirase.sources.tables import SCHEMAS, read_table, table_path
 from shirase.streaming.incremental import KeyedState, new_state_dir, run_available, stream_path
 
@@ -26,9 +27,10 @@ STATUS_SCHEMA = "issue_id string, issue_date date, landed_at timestamp_ntz, entr
 POST_SCHEMA = "issue_id string, path string, reason string, content string"
 
 
-def ingest_issue_files(spark: SparkSession, source: str, gazetteer: DataFrame, state_dir: str,
-                       profile: Profile = DEFAULT_PROFILE) -> dict[str, KeyedState]:
-    """Run the stream over everything available under ``source``; return the state."""
+def ingest_stream(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame, state_dir: str,
+                  profile: Profile = DEFAULT_PROFILE) -> dict[str, KeyedState]:
+    """Run a stream of issue_files rows (path, landed_at, text) through the
+    parser over everything available now; return the state."""
     notices = KeyedState(f"{state_dir}/notices", ["issue_id"])
     status = KeyedState(f"{state_dir}/status", ["issue_id"])
     posts = KeyedState(f"{state_dir}/posts", ["issue_id"])
@@ -46,11 +48,23 @@ def ingest_issue_files(spark: SparkSession, source: str, gazetteer: DataFrame, s
         status.publish(batch_status, keys, batch_id)
         posts.publish(batch_posts, keys, batch_id)
 
-    stream = spark.readStream.schema(SCHEMAS["issue_files"]).option("recursiveFileLookup", "true").parquet(source)
     run_available(stream, handle, f"{state_dir}/checkpoint")
     return {"notices": notices, "status": status, "posts": posts}
 
 
+def ingest_issue_files(spark: SparkSession, source: str, gazetteer: DataFrame, state_dir: str,
+                       profile: Profile = DEFAULT_PROFILE) -> dict[str, KeyedState]:
+    """Stream issue_files rows landing as Parquet under ``source``."""
+    stream = spark.readStream.schema(SCHEMAS["issue_files"]).option("recursiveFileLookup", "true").parquet(source)
+    return ingest_stream(spark, stream, gazetteer, state_dir, profile)
+
+
+def ingest_inbox(spark: SparkSession, root: str, gazetteer: DataFrame, state_dir: str,
+                 profile: Profile = DEFAULT_PROFILE) -> dict[str, KeyedState]:
+    """Stream issue text files as they land in the folder ``root``."""
+    return ingest_stream(spark, stream_inbox(spark, root), gazetteer, state_dir, profile)
+
+
 def current_notices(spark: SparkSession, state: dict[str, KeyedState]) -> DataFrame:
     return state["notices"].current(spark, NOTICE_SCHEMA)
 
