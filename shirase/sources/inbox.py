@@ -1,4 +1,4 @@
-"""Issue files read straight from a landing folder of text files.
+"""Issue files and exports read straight from folders of text files.
 
 Captured issues land as UTF-8 text files under an inbox folder, for example
 ``<root>/inbox/<edition>/YYYY/MM/notices_YYYYMMDD.txt``.  These readers turn
@@ -44,3 +44,23 @@ def stream_inbox(spark: SparkSession, root: str, pattern: str = "*.txt") -> Data
         .text(root, wholetext=True)
     )
     return _as_issue_files(df, root)
+
+
+def read_exports(spark: SparkSession, root: str, pattern: str = "*.{csv,md}", kind: str | None = None) -> DataFrame:
+    """Earlier exports (``*.csv`` and ``*.md`` under ``root``) as export_files rows.
+
+    ``file_id`` is a 64-bit hash of the relative path, ``kind`` the file
+    extension unless given, and ``created_at`` the modification time.  Files
+    written by Spark's text writer end in ``.txt``: read them with
+    ``pattern="*.txt"`` and the kind they hold.
+    """
+    df = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(root, wholetext=True)
+    files = _as_issue_files(df, root)
+    extension = F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        (F.lit(kind) if kind else extension).alias("kind"),
+        F.col("landed_at").alias("created_at"),
+        F.col("text").alias("content"),
+    )

@@ -54,3 +54,17 @@ def test_inbox_ingest_parses_landed_files(spark, data_root):
     rows = si.current_notices(spark, state).collect()
     assert [(r["issue_id"], r["name"], r["municipality"]) for r in rows] == [
         ("inbox/e900/notices_20250804.txt", "試験一", "甲府市")]
+
+
+def test_exports_folder_reads_back_written_csv(spark, data_root):
+    from shirase.operators import publish as pb
+    from shirase.plans import exports
+    from shirase.sources.inbox import read_exports
+
+    base = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="shirase-out-")
+    exports.write_notice_csv_job(spark, base, out)
+    files = read_exports(spark, out, pattern="*.txt", kind="csv")
+    assert files.where("kind <> 'csv'").count() == 0
+    back = pb.csv_records(files).count()
+    assert back == iq.parse_issue_files(spark, base).where("issue_date is not null").count()
