@@ -111,3 +111,23 @@ def nonblank(c: Column | str) -> Column:
 
 def blank_to_null(c: Column | str) -> Column:
     return F.when(col_(c) == F.lit(""), F.lit(None)).otherwise(col_(c))
+
+
+_BUILT: dict = {}
+
+
+def built_once(key, build):
+    """Return the column expression for ``key``, building it on first use.
+
+    Large expression trees (segmentation, field extraction, report cells) are
+    deterministic functions of their parameters; building each once per
+    process saves thousands of round trips to the JVM on later queries.  The
+    key includes the Py4J gateway so a new JVM never sees stale objects.
+    """
+    from pyspark import SparkContext
+
+    full_key = (id(SparkContext._gateway), key)
+    got = _BUILT.get(full_key)
+    if got is None:
+        got = _BUILT[full_key] = build()
+    return got

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shirase.functions.text import WS
+from shirase.functions.text import WS, built_once
 from shirase.profile import DEFAULT_PROFILE, Profile
 
 
@@ -100,7 +100,7 @@ def priority_of(profile: Profile = DEFAULT_PROFILE) -> F.Column:
 
 
 def score_priority(notices: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    return notices.withColumn("priority", priority_of(profile).cast("int"))
+    return notices.withColumn("priority", built_once(("priority", profile), lambda: priority_of(profile).cast("int")))
 
 
 def rank_notices(notices: DataFrame, keys=("issue_id",)) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shirase.functions.text import WS, form_encode, html_escape
+from shirase.functions.text import WS, built_once, form_encode, html_escape
 from shirase.profile import DEFAULT_PROFILE, NOTICE_CSV_COLUMNS, Profile
 from shirase.sources.issue_files import edition_of
 
@@ -82,6 +82,10 @@ def shorten(c: F.Column, limit: int, keep: int) -> F.Column:
 
 def report_cells(profile: Profile = DEFAULT_PROFILE) -> dict[str, F.Column]:
     """Cell expressions of the compact report over notice columns."""
+    return built_once(("report_cells", profile), lambda: _report_cells(profile))
+
+
+def _report_cells(profile: Profile) -> dict[str, F.Column]:
     addr = shorten(report_address(F.coalesce(F.col("address"), F.lit("")), F.coalesce(F.col("municipality"), F.lit(""))), 15, 15)
     rel = F.coalesce(F.col("relatives"), F.array().cast("array<string>"))
     pieces = F.flatten(F.transform(rel, lambda r: F.split(r, "[、，]", -1)))

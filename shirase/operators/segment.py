@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shirase.functions.text import KANJI, WS, collapse_ws, contains_any, lstrip_ws, remove_ws, strip_ws
+from shirase.functions.text import KANJI, WS, built_once, collapse_ws, contains_any, lstrip_ws, remove_ws, strip_ws
 from shirase.profile import DEFAULT_PROFILE, Profile
 
 HEAD_OPEN = "\ue000"
@@ -136,13 +136,14 @@ def issue_lines(issues: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFr
 
 def repaired_lines(issues: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Lines after heading repair: issue_id, pos, line, heading."""
+    m = profile.notice_marker
     seg = issues.where(~F.col("holiday")).select(
-        "issue_id", "issue_date", segment_body(F.col("body"), profile.notice_marker).alias("lines")
+        "issue_id", "issue_date", built_once(("segment", m), lambda: segment_body(F.col("body"), m)).alias("lines")
     )
     # The line array is a column of its own: the repair looks at neighbours
     # by index and must not re-run the segmentation for every access.
-    seg = seg.select("issue_id", "issue_date", split_flags(F.col("lines"), profile.notice_marker).alias("flagged"))
-    seg = seg.select("issue_id", "issue_date", repair_flagged(F.col("flagged"), profile.notice_marker).alias("items"))
+    seg = seg.select("issue_id", "issue_date", built_once(("flags", m), lambda: split_flags(F.col("lines"), m)).alias("flagged"))
+    seg = seg.select("issue_id", "issue_date", built_once(("repair", m), lambda: repair_flagged(F.col("flagged"), m)).alias("items"))
     return explode_lines(seg, "items", ["issue_id", "issue_date"]).select(
         "issue_id", "issue_date", "pos", F.col("item.line").alias("line"), F.col("item.heading").alias("heading")
     )
