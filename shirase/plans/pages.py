@@ -253,3 +253,43 @@ SELECT article_id,
 FROM article_pages
 GROUP BY article_id
 """
+
+# Issue links of each listing page, in page order (DuckDB).
+EXTRACT_ISSUE_LINKS_SQL = r"""
+WITH a AS (
+  SELECT page_id, fetched_at,
+         unnest(regexp_extract_all(html, '(?is)<a(?:\s[^>]*)?>.*?</a\s*>')) AS anchor,
+         generate_subscripts(regexp_extract_all(html, '(?is)<a(?:\s[^>]*)?>.*?</a\s*>'), 1) AS k
+  FROM listing_pages),
+p AS (
+  SELECT page_id, fetched_at, k,
+         coalesce(nullif(regexp_extract(anchor, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*"([^"]*)"', 1), ''),
+                  nullif(regexp_extract(anchor, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*''([^'']*)''', 1), ''),
+                  nullif(regexp_extract(anchor, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*([^\s"''>]+)', 1), '')) AS url,
+         regexp_replace(regexp_replace(regexp_replace(anchor, '(?is)^<a(?:\s[^>]*)?>|</a\s*>$', '', 'g'),
+                        '<[^>]*>', '', 'g'),
+                        '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g') AS title
+  FROM a),
+kept AS (
+  SELECT page_id, fetched_at, k, title, url FROM p
+  WHERE url IS NOT NULL AND starts_with(title, 'おくやみ（') AND contains(title, '日付）'))
+SELECT page_id, (row_number() OVER (PARTITION BY page_id ORDER BY k) - 1)::INTEGER AS pos, title, url, fetched_at
+FROM kept
+"""
+
+# Issue date of each link, the year inferred from the listing's capture date (DuckDB).
+RESOLVE_ISSUE_DATE_SQL = r"""
+WITH l AS (""" + EXTRACT_ISSUE_LINKS_SQL + r"""),
+m AS (SELECT page_id, pos, fetched_at,
+             regexp_extract(translate(title, '０１２３４５６７８９', '0123456789'), '（([0-9]{1,2})月([0-9]{1,2})日付）', 1) AS mo,
+             regexp_extract(translate(title, '０１２３４５６７８９', '0123456789'), '（([0-9]{1,2})月([0-9]{1,2})日付）', 2) AS d
+      FROM l)
+SELECT page_id, pos,
+       CASE WHEN mo = '' THEN NULL ELSE try_strptime(
+           CAST(CASE WHEN CAST(mo AS INTEGER) > month(fetched_at) THEN year(fetched_at) - 1 ELSE year(fetched_at) END
+                AS VARCHAR) || '-' || lpad(mo, 2, '0') || '-' || lpad(d, 2, '0'), '%Y-%m-%d')::DATE END AS issue_date
+FROM m
+"""
+
+# The first link of each listing page (n = 1) (DuckDB).
+LATEST_ISSUES_SQL = "SELECT page_id, pos, title, url FROM (" + EXTRACT_ISSUE_LINKS_SQL + ") WHERE pos < 1"

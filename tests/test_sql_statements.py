@@ -16,8 +16,11 @@ CASES = {
     "resolve_post_date": (publish.resolve_post_date, publish.RESOLVE_POST_DATE_SQL),
     "latest_version": (publish.latest_version, publish.LATEST_VERSION_SQL),
     "audit_publication": (publish.audit_publication, publish.AUDIT_PUBLICATION_SQL),
+    "extract_issue_links": (pages.extract_issue_links, pages.EXTRACT_ISSUE_LINKS_SQL),
+    "resolve_issue_date": (pages.resolve_issue_date, pages.RESOLVE_ISSUE_DATE_SQL),
+    "latest_issues": (pages.latest_issues, pages.LATEST_ISSUES_SQL),
 }
-TABLES = ["issue_files", "article_pages", "export_files", "publish_checks", "fetch_log"]
+TABLES = ["issue_files", "article_pages", "listing_pages", "export_files", "publish_checks", "fetch_log"]
 
 
 def normalize(v):
