@@ -208,3 +208,50 @@ SELECT check_id,
        last_status::INTEGER AS last_status
 FROM a
 """
+
+# Dated site posts from the newest report of each edition and date (DuckDB).
+RESTAMP_POSTS_SQL = r"""
+WITH d AS (
+  SELECT path, kind, created_at, content, split_part(path, '/', 2) AS edition,
+         coalesce(try_strptime(nullif(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(20[0-9]{6})', 1), ''),
+                               '%Y%m%d')::DATE, DATE '2026-12-31') AS post_date
+  FROM export_files),
+n AS (SELECT edition, post_date, first(content ORDER BY created_at DESC, path DESC) AS content
+      FROM d WHERE kind = 'md' GROUP BY edition, post_date),
+s AS (SELECT edition, post_date,
+             CASE WHEN starts_with(content, '---') AND strpos(substr(content, 4), chr(10) || '---') > 0
+                  THEN ltrim(substr(content, strpos(substr(content, 4), chr(10) || '---') + 7), chr(10))
+                  ELSE content END AS rest,
+             strftime(post_date, '%Y年%m月%d日') AS jp
+      FROM n)
+SELECT '_posts/' || edition || '/' || strftime(post_date, '%Y-%m-%d') || '-notice-info.md' AS path,
+       edition, post_date AS issue_date,
+       '---' || chr(10) || 'layout: post' || chr(10) || 'title: "お悔やみ情報 (' || jp || ')"' || chr(10)
+       || 'date: ' || strftime(post_date, '%Y-%m-%d') || ' 00:00:00 +0900' || chr(10)
+       || 'categories: [obituary, news]' || chr(10) || 'tags: [お悔やみ, 訃報, 山梨]' || chr(10)
+       || 'author: "お悔やみ情報bot"' || chr(10) || '---' || chr(10) || chr(10)
+       || regexp_replace(rest, '(^|\n)#\s*お悔やみ情報 \([^)]*\)', '\1# お悔やみ情報 (' || jp || ')') AS content
+FROM s
+"""
+
+# Latest published content of each site path (DuckDB).
+_PUBLISHED_SQL = r"""
+SELECT path, first(content ORDER BY committed_at DESC, commit_id DESC) AS published
+FROM site_commits GROUP BY path
+"""
+
+# Restamped posts that are new or differ from the published copy (DuckDB).
+PUBLISH_SITE_POSTS_SQL = (
+    "SELECT p.path, p.issue_date, p.content, CASE WHEN pub.path IS NULL THEN 'new' ELSE 'changed' END AS change "
+    "FROM (" + RESTAMP_POSTS_SQL + ") p LEFT JOIN (" + _PUBLISHED_SQL + ") pub ON p.path = pub.path "
+    "WHERE pub.path IS NULL OR pub.published <> p.content"
+)
+
+CHANGED_POSTS_SQL = "SELECT path, content, change FROM (" + PUBLISH_SITE_POSTS_SQL + ")"
+
+# The site after merging the changed posts: one post per path (DuckDB).
+UPSERT_POSTS_SQL = (
+    "SELECT coalesce(c.path, pub.path) AS path, coalesce(c.content, pub.published) AS content, "
+    "CASE WHEN c.path IS NOT NULL THEN 'run' ELSE 'site' END AS source "
+    "FROM (" + CHANGED_POSTS_SQL + ") c FULL OUTER JOIN (" + _PUBLISHED_SQL + ") pub ON c.path = pub.path"
+)

@@ -19,8 +19,12 @@ CASES = {
     "extract_issue_links": (pages.extract_issue_links, pages.EXTRACT_ISSUE_LINKS_SQL),
     "resolve_issue_date": (pages.resolve_issue_date, pages.RESOLVE_ISSUE_DATE_SQL),
     "latest_issues": (pages.latest_issues, pages.LATEST_ISSUES_SQL),
+    "restamp_posts": (publish.restamp_posts, publish.RESTAMP_POSTS_SQL),
+    "changed_posts": (publish.changed_posts, publish.CHANGED_POSTS_SQL),
+    "publish_site_posts": (publish.publish_site_posts, publish.PUBLISH_SITE_POSTS_SQL),
+    "upsert_posts": (publish.upsert_posts, publish.UPSERT_POSTS_SQL),
 }
-TABLES = ["issue_files", "article_pages", "listing_pages", "export_files", "publish_checks", "fetch_log"]
+TABLES = ["issue_files", "article_pages", "listing_pages", "export_files", "site_commits", "publish_checks", "fetch_log"]
 
 
 def normalize(v):
