@@ -293,3 +293,26 @@ FROM m
 
 # The first link of each listing page (n = 1) (DuckDB).
 LATEST_ISSUES_SQL = "SELECT page_id, pos, title, url FROM (" + EXTRACT_ISSUE_LINKS_SQL + ") WHERE pos < 1"
+
+# First listed link of each edition to the default wanted date, or the
+# edition's first ten titles on a miss (DuckDB).
+SELECT_ISSUE_BY_DATE_SQL = r"""
+WITH d AS (""" + RESOLVE_ISSUE_DATE_SQL + r"""),
+l AS (SELECT e.page_id, e.pos, e.title, e.url, e.fetched_at, d.issue_date,
+             split_part(regexp_extract(lp.url, '^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*/([^?#]*)', 1), '/', 1) AS edition
+      FROM (""" + EXTRACT_ISSUE_LINKS_SQL + r""") e
+      JOIN d ON d.page_id = e.page_id AND d.pos = e.pos
+      JOIN listing_pages lp ON lp.page_id = e.page_id),
+eds AS (SELECT DISTINCT split_part(regexp_extract(url, '^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*/([^?#]*)', 1), '/', 1)
+        AS edition FROM listing_pages),
+hit AS (SELECT edition, issue_date,
+               first(page_id ORDER BY fetched_at, page_id, pos) AS page_id,
+               first(pos ORDER BY fetched_at, page_id, pos) AS pos,
+               first(url ORDER BY fetched_at, page_id, pos) AS url
+        FROM l WHERE issue_date = DATE '2021-08-04' GROUP BY edition, issue_date),
+ten AS (SELECT edition, list(title ORDER BY fetched_at, page_id, pos) AS titles FROM l GROUP BY edition)
+SELECT eds.edition, DATE '2021-08-04' AS issue_date, hit.page_id, hit.pos::INTEGER AS pos, hit.url,
+       CASE WHEN hit.page_id IS NULL THEN coalesce(ten.titles[1:10], []::VARCHAR[]) ELSE []::VARCHAR[] END
+           AS available
+FROM eds LEFT JOIN hit ON hit.edition = eds.edition LEFT JOIN ten ON ten.edition = eds.edition
+"""
