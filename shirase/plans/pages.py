@@ -316,3 +316,9 @@ SELECT eds.edition, DATE '2021-08-04' AS issue_date, hit.page_id, hit.pos::INTEG
            AS available
 FROM eds LEFT JOIN hit ON hit.edition = eds.edition LEFT JOIN ten ON ten.edition = eds.edition
 """
+
+# Capture html without control and replacement characters, in NFC (DuckDB).
+CLEAN_UNICODE_SQL = r"""
+SELECT capture_id, nfc_normalize(regexp_replace(html, '[\x00-\x1f\x{fffd}]', '', 'g')) AS text
+FROM article_pages
+"""

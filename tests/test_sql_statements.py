@@ -20,6 +20,7 @@ CASES = {
     "resolve_issue_date": (pages.resolve_issue_date, pages.RESOLVE_ISSUE_DATE_SQL),
     "latest_issues": (pages.latest_issues, pages.LATEST_ISSUES_SQL),
     "select_issue_by_date": (pages.select_issue_by_date, pages.SELECT_ISSUE_BY_DATE_SQL),
+    "clean_unicode": (pages.clean_unicode, pages.CLEAN_UNICODE_SQL),
     "restamp_posts": (publish.restamp_posts, publish.RESTAMP_POSTS_SQL),
     "changed_posts": (publish.changed_posts, publish.CHANGED_POSTS_SQL),
     "publish_site_posts": (publish.publish_site_posts, publish.PUBLISH_SITE_POSTS_SQL),
