@@ -112,8 +112,14 @@ def export_issue_outputs_job(spark: SparkSession, base_dir: str, out_dir: str, p
     return summary
 
 
+def as_date(d) -> dt.date:
+    """A date from a ``datetime.date`` or an ISO ``YYYY-MM-DD`` string."""
+    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+
+
 def presence(spark: SparkSession, issues: DataFrame, issue_files: DataFrame, start, end) -> DataFrame:
     """Every edition × date of the range, with whether a current issue has that date."""
+    start, end = as_date(start), as_date(end)
     editions = issue_files.select(edition_of(F.col("path")).alias("edition")).distinct()
     days = editions.select(
         "edition",
@@ -143,6 +149,7 @@ def backfill_issue_range(
     issue_files = read_table(spark, base_dir, "issue_files")
     gazetteer = read_table(spark, base_dir, "gazetteer")
     issues = iq.current_issues(issue_files, profile)
+    start, end = as_date(start), as_date(end)
     in_range = issues.where(F.col("issue_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     notices = iq.notices_from_issues(in_range, gazetteer, profile)
     counts = notices.groupBy(edition_of(F.col("issue_id")).alias("edition"), "issue_date").agg(

@@ -88,3 +88,11 @@ def test_daily_run_job_writes_each_stage(spark, data_root, scratch_dir):
     assert glob.glob(os.path.join(scratch_dir, "csv", "issue_date=2016-11-05", "edition=*", "file=*", "part-*"))
     assert os.path.isdir(os.path.join(scratch_dir, "status", "run_date=2016-11-05"))
     assert os.path.isdir(os.path.join(scratch_dir, "outbox", "run_date=2016-11-05"))
+
+
+def test_calendar_takes_iso_strings_and_empty_ranges(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    a = exports.find_missing_issues(spark, base, "2016-11-01", "2016-11-30")
+    editions = a.select("edition").distinct().count()
+    assert a.count() == 30 * editions
+    assert exports.find_missing_issues(spark, base, "2016-11-30", "2016-11-01").count() == 0
