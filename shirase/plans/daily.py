@@ -72,6 +72,7 @@ def daily_cycle(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAY,
 def daily_run(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAY,
               profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per edition: what each stage of the day's cycle produced."""
+    day = ex.as_date(day)
     s = daily_cycle(spark, base_dir, day, profile)
     issue_edition = edition_of(F.col("issue_id"))
     post_edition = F.split(F.col("path"), "/").getItem(1)
@@ -110,6 +111,7 @@ def daily_run_job(spark: SparkSession, base_dir: str, out_dir: str, day: dt.date
     write and a failed run resumes from what was written.  Partitioned
     outputs replace only the partitions of this day.
     """
+    day = ex.as_date(day)
     s = daily_cycle(spark, base_dir, day, profile)
     sinks.write_table(pq.archive_rows(s["archive"]), f"{out_dir}/archive", partition_by=["issue_date"])
     sinks.write_table(s["notices"], f"{out_dir}/notices", partition_by=["issue_date"])
