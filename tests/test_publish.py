@@ -103,3 +103,19 @@ def test_upsert_replaces_only_changed_paths(spark):
     site_commits = again.select(F.lit(9).cast("bigint").alias("commit_id"), "path",
                                 F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz").alias("committed_at"), "content")
     assert pb.changed(posts, site_commits).count() == 0
+
+
+def test_latest_version_overall_and_ties(spark):
+    rows = [
+        (1, "out/e1/2025/08/notices_20250804_060000.csv", "csv", dt.datetime(2025, 8, 4, 6)),
+        (2, "out/e1/2025/08/notices_20250804_070000.csv", "csv", dt.datetime(2025, 8, 4, 7)),
+        (3, "out/e2/2025/08/notices_20250804_070000.csv", "csv", dt.datetime(2025, 8, 4, 7)),
+        (4, "out/e1/report_latest.md", "md", dt.datetime(2025, 8, 1)),
+    ]
+    df = spark.createDataFrame(rows, "file_id bigint, path string, kind string, created_at timestamp_ntz")
+    dated = pb.post_dates(df, as_of=dt.date(2026, 12, 31)).withColumn("edition", F.split("path", "/").getItem(1))
+    overall = pb.newest(dated, ()).collect()
+    assert [(r["file_id"], r["path"]) for r in overall] == [(3, "out/e2/2025/08/notices_20250804_070000.csv")]
+    per = {(r["edition"], r["kind"], r["post_date"]): r["file_id"] for r in pb.newest(dated).collect()}
+    assert per == {("e1", "csv", dt.date(2025, 8, 4)): 2, ("e2", "csv", dt.date(2025, 8, 4)): 3,
+                   ("e1", "md", dt.date(2026, 12, 31)): 4}
