@@ -45,3 +45,29 @@ def test_notices_match_oracle(spark, data_root, which):
     rej = {(r["issue_id"], r["pos"]): r["reason"]
            for r in q.parse_notices(spark, base).where("reason is not null").collect()}
     assert rej == expected_rejects
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_line_steps_match_oracle(spark, data_root, which):
+    base = os.path.join(data_root, which)
+    rows = pq.read_table(os.path.join(base, "issue_files.parquet")).to_pylist()
+    gaz = pq.read_table(os.path.join(base, "gazetteer.parquet")).to_pylist()
+    prefixes = [g["municipality"] for g in gaz if g["prefix_known"]]
+    texts = bf.current_texts((r["path"], r["landed_at"], r["text"]) for r in rows)
+    seg, rep, ctx = {}, {}, {}
+    for path, text in texts.items():
+        if any(k in text for k in bf.HOLIDAY):
+            continue
+        lines = bf.segment(bf.header(text)[1])
+        for pos, line in enumerate(lines):
+            seg[(path, pos)] = line
+        repaired = bf.repair(lines)
+        for pos, (line, heading) in enumerate(repaired):
+            rep[(path, pos)] = (line, heading)
+        for pos, text_, region, city in bf.carry(bf.split_inline(repaired, prefixes)):
+            ctx[(path, pos)] = (text_, region, city)
+    assert {(r["issue_id"], r["pos"]): r["line"] for r in q.segment_records(spark, base).collect()} == seg
+    assert {(r["issue_id"], r["pos"]): (r["line"], r["heading"])
+            for r in q.repair_region_headings(spark, base).collect()} == rep
+    assert {(r["issue_id"], r["pos"]): (r["text"], r["section_region"], r["section_city"])
+            for r in q.carry_section_context(spark, base).collect()} == ctx
