@@ -71,3 +71,14 @@ def test_line_steps_match_oracle(spark, data_root, which):
             for r in q.repair_region_headings(spark, base).collect()} == rep
     assert {(r["issue_id"], r["pos"]): (r["text"], r["section_region"], r["section_city"])
             for r in q.carry_section_context(spark, base).collect()} == ctx
+
+
+def test_region_steps_match_oracle(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    expected, _ = oracle(base)
+    assigned = {(r["issue_id"], r["seq"]): (r["region"], r["municipality"]) for r in q.assign_region(spark, base).collect()}
+    assert assigned == {k: v["assigned"] for k, v in expected.items()}
+    filled = {(r["issue_id"], r["seq"]): (r["region"], r["municipality"]) for r in q.backfill_blank_region(spark, base).collect()}
+    assert filled == {k: (v["region"], v["municipality"]) for k, v in expected.items()}
+    qualified = {(r["issue_id"], r["seq"]): (r["address"], r["display_address"]) for r in q.qualify_address(spark, base).collect()}
+    assert qualified == {k: (v["address"], v["display_address"]) for k, v in expected.items()}
