@@ -82,3 +82,26 @@ def test_region_steps_match_oracle(spark, data_root):
     assert filled == {k: (v["region"], v["municipality"]) for k, v in expected.items()}
     qualified = {(r["issue_id"], r["seq"]): (r["address"], r["display_address"]) for r in q.qualify_address(spark, base).collect()}
     assert qualified == {k: (v["address"], v["display_address"]) for k, v in expected.items()}
+
+
+def test_field_steps_match_oracle(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    expected, _ = oracle(base)
+
+    def got(df, cols):
+        return {(r["issue_id"], r["seq"]): tuple(r[c] for c in cols) for r in df.collect()}
+
+    def want(cols):
+        return {k: tuple(v[c] for c in cols) for k, v in expected.items()}
+
+    for query, cols in [
+        (q.extract_service_times, ["wake", "funeral"]),
+        (q.extract_venue, ["venue"]),
+        (q.extract_chief_mourner, ["chief_mourner"]),
+        (q.extract_relatives, ["relatives"]),
+        (q.score_priority, ["priority"]),
+        (q.rank_notices, ["rank"]),
+    ]:
+        assert got(query(spark, base), cols) == want(cols), query.__name__
+    normalized = got(q.normalize_fields(spark, base), ["occupation", "chief_mourner", "relatives"])
+    assert normalized == want(["occupation", "chief_mourner", "relatives"])
