@@ -13,17 +13,21 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows of df, computed once and kept in the folder that all executors share.
+def shared_folder(spark: SparkSession) -> str:
+    """A folder of this session that all executors share.
 
-    The folder is the session's spark.checkpoint.dir; where that is unset, it lies in the
-    warehouse.
+    It lies in the session's spark.checkpoint.dir; where that is unset, in the warehouse.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        conf = df.sparkSession.conf
-        shared = conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        context.setCheckpointDir(conf.get("spark.checkpoint.dir", shared))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", warehouse))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of df, computed once and kept in the shared folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
