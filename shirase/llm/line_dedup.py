@@ -12,6 +12,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The documents that hold one line are first searched in so many separate groups.
 SLOTS = 1024
+#: Columns that stand beside those of the documents for a while.
+ID, COPY, DROPPED = "__repeated_id", "__repeated_copy", "__repeated_dropped"
 
 
 def _key_lines(text: Column) -> Column:
@@ -69,14 +71,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
 
 def _with_bitmaps(documents: DataFrame) -> DataFrame:
-    bitmaps = repeated_lines(documents).toDF("_id", "_copy", "_dropped").hint("shuffle_hash")
-    same = documents["doc_id"].eqNullSafe(bitmaps["_id"]) & (_copy(F.coalesce(documents["text"], F.lit(""))) == bitmaps["_copy"])
+    bitmaps = repeated_lines(documents).toDF(ID, COPY, DROPPED).hint("shuffle_hash")
+    same = documents["doc_id"].eqNullSafe(bitmaps[ID]) & (_copy(F.coalesce(documents["text"], F.lit(""))) == bitmaps[COPY])
     return documents.join(bitmaps, same, "left")
 
 
 def _kept_text(text: Column) -> Column:
-    stays = lambda _, i: F.coalesce(F.getbit(F.col("_dropped")[F.floor(i / 64).cast("int")], i % 64), F.lit(0)) == 0
-    return F.when(F.col("_dropped").isNull(), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
+    stays = lambda _, i: F.coalesce(F.getbit(F.col(DROPPED)[F.floor(i / 64).cast("int")], i % 64), F.lit(0)) == 0
+    return F.when(F.col(DROPPED).isNull(), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -84,13 +86,13 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     A text that loses all its lines becomes empty; one that loses none stays as it is, null included.
     """
-    return _with_bitmaps(documents).withColumn("text", _kept_text(F.col("text"))).drop("_id", "_copy", "_dropped")
+    return _with_bitmaps(documents).withColumn("text", _kept_text(F.col("text"))).drop(ID, COPY, DROPPED)
 
 
 def repeated_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its lines, those dropped as repeats, and the digest of the text that stays."""
     documents = table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    counts = F.aggregate(F.map_values("_dropped"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
+    counts = F.aggregate(F.map_values(DROPPED), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
     return _with_bitmaps(documents).select(
         "doc_id",
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),

@@ -133,7 +133,7 @@ def pack_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rounds = [checkpointed(docs.mapInArrow(_first_round(vocabulary(vocabulary_path)), SCHEMA))]
-    tasks, last = rounds[0].rdd.getNumPartitions(), False
+    tasks, last = max(1, rounds[0].rdd.getNumPartitions()), False
     while not last:
         tasks, last = -(-tasks // FAN_IN), tasks <= FAN_IN
         waiting = rounds[-1].where("sequence_id is null").repartition(tasks)

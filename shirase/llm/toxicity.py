@@ -55,7 +55,7 @@ class FactorizationMachine:
 def fit(terms: list[np.ndarray], labels: np.ndarray, prior: float) -> FactorizationMachine:
     """terms: of each labelled text; prior: the share of label 1 among all texts, which the sample need not have."""
     size, total, positive = 2**TERM_BITS, len(labels), float(labels.sum())
-    rows = np.repeat(np.arange(total), [len(x) for x in terms])
+    rows = np.repeat(np.arange(total), np.array([len(x) for x in terms], int))
     columns = np.concatenate([*terms, np.empty(0, np.uint32)]).astype(np.int64)
     prior_odds = np.log((prior + 1e-6) / (1 - prior + 1e-6))
     feature = np.full(size, -1, np.int32)
