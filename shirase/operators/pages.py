@@ -20,8 +20,12 @@ from shirase.functions.html import locate_content
 from shirase.functions.text import KANJI, fold_digits, rstrip_ws, strip_ws
 from shirase.profile import DEFAULT_PROFILE, Profile
 
-ANCHOR = r"(?is)<a(?:\s[^>]*)?>.*?</a\s*>"
-HREF = r"""(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+COMMENT = r"(?s)<!--.*?-->"
+# Attributes up to the end of a tag; a quoted value may hold a >.
+ATTRIBUTES = r"""(?:\s(?:[^>"']|"[^"]*"|'[^']*')*)?"""
+ANCHOR = rf"(?is)<a{ATTRIBUTES}>.*?</a\s*>"
+HREF = r"""(?is)^<a\s(?:(?:[^>"']|"[^"]*"|'[^']*')*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+ANCHOR_TAGS = rf"(?is)^<a{ATTRIBUTES}>|</a\s*>$"
 
 
 def issue_links(listing_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -34,7 +38,7 @@ def issue_links(listing_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
         "page_id",
         F.col("url").alias("page_url"),
         F.col("fetched_at").alias("page_fetched_at"),
-        F.regexp_extract_all("html", F.lit(ANCHOR), 0).alias("anchors"),
+        F.regexp_extract_all(F.regexp_replace("html", COMMENT, ""), F.lit(ANCHOR), 0).alias("anchors"),
     )
     parsed = anchors.select(
         "page_id", "page_url", "page_fetched_at",
@@ -46,7 +50,7 @@ def issue_links(listing_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
                     F.nullif(F.regexp_extract(a, HREF, 2), F.lit("")),
                     F.nullif(F.regexp_extract(a, HREF, 3), F.lit("")),
                 ).alias("url"),
-                strip_ws(F.regexp_replace(F.regexp_replace(a, r"(?is)^<a(?:\s[^>]*)?>|</a\s*>$", ""), r"<[^>]*>", "")).alias("title"),
+                strip_ws(F.regexp_replace(F.regexp_replace(a, ANCHOR_TAGS, ""), r"<[^>]*>", "")).alias("title"),
             ),
         ).alias("anchors"),
     )
@@ -90,9 +94,13 @@ def listing_edition(url: F.Column) -> F.Column:
 CONTENT_FIELDS = "selector string, inner_html string, content string"
 
 
-def main_content(article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: tuple[str, ...] = ("capture_id",)) -> DataFrame:
+def main_content(article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE, keep: tuple[str, ...] = ("capture_id",),
+                 partitions: int | None = None) -> DataFrame:
     """``keep`` columns plus selector, inner_html and content of each capture.
 
+    ``partitions`` spreads the captures over so many tasks first. Parsing HTML
+    takes far longer than reading it, so a few large input files may need that.
+
     The columns in ``keep`` pass through the Python step untouched, so callers
     need no join to bring them back.
     """
@@ -112,12 +120,8 @@ def main_content(article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE, k
             yield out
 
     pages = article_pages.select(*keep, "html")
-    # Parsing HTML in Python is CPU-bound: when the input arrives in fewer
-    # partitions than there are cores (one large file), spread it first.
-    # Inputs already split finer than that are left as they are.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores)
+    if partitions:
+        pages = pages.repartition(partitions)
     return pages.mapInPandas(locate, schema)
 
 

@@ -2,7 +2,7 @@
 
 CSV exports are parsed in the JVM: records are cut with a quote-aware regular
 expression (possessive quantifiers, so long quoted fields cannot exhaust the
-regex stack) and each record is decoded by ``from_csv``.  Choices of "newest"
+regex stack), and each record in the same way into its fields, however many.  Choices of "newest"
 or "first" rows are partial aggregations (``max_by``/``min_by``), so a key
 with many versions collapses on the map side before any shuffle.
 """
@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from shirase.functions.text import strip_ws
 from shirase.operators.reports import front_matter, jp_date, post_path
-from shirase.plans.joins import sized_broadcast
 from shirase.profile import DEFAULT_PROFILE, NOTICE_CSV_COLUMNS, Profile
 
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]++)*+'
 RECORD = FIELD + r"(?:," + FIELD + r")*+"
-CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
 # Tasks a single key's rows are spread over in salted joins.
 SALTS = 32
 
@@ -35,27 +33,30 @@ def url_edition(url: F.Column) -> F.Column:
     return F.split(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*/([^?#]*)", 1), "/").getItem(0)
 
 
+def csv_fields(record: F.Column) -> F.Column:
+    """The fields of a CSV record as an array, quotes undone."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+    quoted = lambda x: x.startswith('"') & x.endswith('"') & (F.length(x) > 1)
+    return F.transform(
+        fields, lambda x: F.when(quoted(x), F.replace(F.regexp_replace(x, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(x)
+    )
+
+
 def csv_records(export_files: DataFrame) -> DataFrame:
     """Notice rows of CSV exports: file_id, row, and the 13 notice columns."""
-    ncols = len(NOTICE_CSV_COLUMNS) + 8
-    schema = ", ".join(f"c{i} string" for i in range(ncols))
     body = F.regexp_replace(F.col("content"), "^\ufeff", "")
     recs = export_files.where(F.col("kind") == F.lit("csv")).select(
         "file_id", F.filter(F.regexp_extract_all(body, F.lit(RECORD), 0), lambda r: r != F.lit("")).alias("recs")
     )
 
-    def as_array(rec):
-        s = F.from_csv(rec, schema, CSV_OPTIONS)
-        return F.array(*[s[f"c{i}"] for i in range(ncols)])
-
     with_header = recs.select(
-        "file_id", F.transform(as_array(F.get("recs", 0)), lambda h: strip_ws(h)).alias("header"),
+        "file_id", F.transform(csv_fields(F.get("recs", 0)), lambda h: strip_ws(h)).alias("header"),
         F.slice("recs", 2, 1 << 30).alias("data"),
     )
     rows = with_header.select("file_id", "header", F.posexplode_outer("data").alias("row", "rec")).where(
         F.col("row").isNotNull()
     )
-    rows = rows.withColumn("vals", as_array(F.col("rec")))
+    rows = rows.withColumn("vals", csv_fields(F.col("rec")))
     out = [F.col("file_id"), F.col("row").cast("int").alias("row")]
     for header, name in NOTICE_CSV_COLUMNS:
         idx = F.array_position(F.col("header"), header)
@@ -95,7 +96,8 @@ def newest(artifacts: DataFrame, keys=("edition", "kind", "post_date")) -> DataF
     return agg.select(*keys, F.col("v.file_id").alias("file_id"), F.col("v.path").alias("path"))
 
 
-HEADING = r"(?:\A|(?<=\n))#(?U)\s*お悔やみ情報 \([^)]*\)"
+# Everything up to the first report heading at a line's start, and that heading.
+TO_HEADING = r"(?s)\A((?:.*?\n)??)#(?U:\s*)お悔やみ情報 \([^)]*\)"
 
 
 def restamp(md: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -107,16 +109,9 @@ def restamp(md: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     ).otherwise(c)
     d = F.col("post_date")
     title = F.concat(F.lit("お悔やみ情報 ("), jp_date(d), F.lit(")"))
-    staged = md.withColumn("_rest", stripped)
-    at = F.regexp_instr(F.col("_rest"), F.lit(HEADING))
-    matched = F.regexp_extract(F.col("_rest"), HEADING, 0)
-    redated = F.when(
-        at > 0,
-        F.concat(F.substring(F.col("_rest"), 1, at - 1), F.lit("# "), title,
-                 F.substring(F.col("_rest"), at + F.length(matched), 1 << 30)),
-    ).otherwise(F.col("_rest"))
+    redated = F.regexp_replace(stripped, F.lit(TO_HEADING), F.concat(F.lit("$1# "), title))
     stamp = F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(" 00:00:00"))
-    return staged.select(
+    return md.select(
         post_path(F.col("edition"), d, profile).alias("path"),
         "edition",
         d.alias("issue_date"),
@@ -260,17 +255,21 @@ def recipient_ids(recipients: DataFrame) -> DataFrame:
     return ids.withColumn("recipient_valid", F.col("recipient").rlike(r"^[UGR][0-9a-fA-F]{32}$"))
 
 
-def outbox(digest_rows: DataFrame, audit_rows: DataFrame, recipients: DataFrame, max_recipients: int = 10_000) -> DataFrame:
+def confirmed_digests(digest_rows: DataFrame, audit_rows: DataFrame) -> DataFrame:
+    """The non-empty messages of the checks that saw their post."""
+    ok = audit_rows.where(F.col("confirmed")).select("check_id")
+    return digest_rows.where(F.col("message") != F.lit("")).join(ok, "check_id", "left_semi")
+
+
+def outbox(digest_rows: DataFrame, audit_rows: DataFrame, recipients: DataFrame) -> DataFrame:
     """One JSON payload per confirmed non-empty digest and recipient.
 
-    Every payload goes to every configured recipient, so the recipient list
-    is joined to each confirmed digest; the list is broadcast only after its
-    size is checked against ``max_recipients``.
+    Every payload goes to every configured recipient: the result has a row for
+    each digest and recipient. ``confirmed_digests`` has one for each digest.
     """
-    ok = audit_rows.where(F.col("confirmed")).select("check_id")
-    msgs = digest_rows.where(F.col("message").isNotNull() & (F.col("message") != F.lit(""))).join(ok, "check_id", "left_semi")
+    msgs = confirmed_digests(digest_rows, audit_rows)
     ids = recipient_ids(recipients).withColumn("_all", F.lit(1))
-    rows = msgs.withColumn("_all", F.lit(1)).join(sized_broadcast(ids, max_recipients), "_all").drop("_all")
+    rows = msgs.withColumn("_all", F.lit(1)).join(ids, "_all").drop("_all")
     payload = F.to_json(
         F.struct(
             F.col("recipient").alias("to"),

@@ -45,7 +45,7 @@ def daily_cycle(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAY,
     on_day = F.col("issue_date") == F.lit(day).cast("date")
     listing = read_table(spark, base_dir, "listing_pages")
     pages = read_table(spark, base_dir, "article_pages")
-    archive = pq.issue_archive(listing, pages, profile).where(on_day)
+    archive = pq.issue_archive(listing, pages, profile, day)
 
     issue_files = read_table(spark, base_dir, "issue_files")
     gazetteer = read_table(spark, base_dir, "gazetteer")
@@ -59,9 +59,7 @@ def daily_cycle(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAY,
     checks = read_table(spark, base_dir, "publish_checks").where(on_day)
     audit = pb.audit(checks, read_table(spark, base_dir, "fetch_log"), profile.publication_wait_seconds)
     ex_dated = pp.dated_exports(exports)
-    newest_csv = pb.newest(ex_dated, ("edition", "kind", "post_date")).where(F.col("kind") == F.lit("csv"))
-    records = pb.csv_records(exports.join(newest_csv.select("file_id"), "file_id", "left_semi"))
-    digests = pb.digests(checks, records, newest_csv, profile)
+    digests = pp.digests_of(checks, exports, ex_dated, profile)
     outbox = pb.outbox(digests, audit, read_table(spark, base_dir, "recipients"))
     return {
         "archive": archive, "issues": issues, "notices": notices, "status": status, "csv": csv, "posts": posts,
@@ -105,24 +103,25 @@ def daily_run_job(spark: SparkSession, base_dir: str, out_dir: str, day: dt.date
                   profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Run the day's cycle and write every stage's output under ``out_dir``.
 
-    archive (by issue_date), notices (by issue_date), status, csv files,
-    posts (by path), published posts (by path), audit and outbox.  Each
-    stage reads the previous stage's written table, so lineage stops at every
-    write and a failed run resumes from what was written.  Partitioned
-    outputs replace only the partitions of this day.
+    archive, notices and csv files lie in a folder of this day, which a rerun
+    replaces whole; so do status, audit and outbox.  Posts and published posts
+    are replaced by path: each dated issue always has one.  Stages read the
+    notices back from storage, so lineage stops there.
     """
     day = ex.as_date(day)
     s = daily_cycle(spark, base_dir, day, profile)
-    sinks.write_table(pq.archive_rows(s["archive"]), f"{out_dir}/archive", partition_by=["issue_date"])
-    sinks.write_table(s["notices"], f"{out_dir}/notices", partition_by=["issue_date"])
-    notices = spark.read.parquet(f"{out_dir}/notices").where(F.col("issue_date") == F.lit(day).cast("date"))
+    folder = f"issue_date={day.isoformat()}"
+    sinks.write_table(pq.archive_rows(s["archive"]).drop("issue_date"), f"{out_dir}/archive/{folder}")
+    of_day = s["notices"].drop("issue_date")
+    sinks.write_table(of_day, f"{out_dir}/notices/{folder}")
+    notices = sinks.read_back(of_day, f"{out_dir}/notices/{folder}").withColumn("issue_date", F.lit(day).cast("date"))
     csv, posts, _, status = ex.issue_outputs(s["issues"], notices, profile)
     sinks.write_table(status, f"{out_dir}/status/run_date={day.isoformat()}")
     files = csv.select(
-        "csv", "issue_date", edition_of(F.col("issue_id")).alias("edition"),
+        "csv", edition_of(F.col("issue_id")).alias("edition"),
         F.regexp_extract("issue_id", r"([^/]+)$", 1).alias("file"),
     )
-    sinks.write_text_per_key(files, "csv", ["issue_date", "edition", "file"], f"{out_dir}/csv")
+    sinks.write_text_per_key(files, "csv", ["edition", "file"], f"{out_dir}/csv/{folder}", whole=True)
     sinks.write_text_per_key(posts, "content", ["path"], f"{out_dir}/posts")
     sinks.write_table(s["published"].select("path", "content", "change"), f"{out_dir}/site", partition_by=["path"])
     sinks.write_table(s["audit"], f"{out_dir}/audit/run_date={day.isoformat()}")

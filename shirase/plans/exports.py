@@ -18,6 +18,7 @@ from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources import sinks
 from shirase.sources.issue_files import edition_of
 from shirase.sources.tables import read_table
+from shirase.streaming.incremental import KeyedState
 
 # Default calendar range: the whole span of the archive.
 DEFAULT_START = dt.date(2016, 1, 1)
@@ -94,21 +95,22 @@ def export_issue_outputs_job(spark: SparkSession, base_dir: str, out_dir: str, p
     """Write CSV files and posts under ``out_dir``; return the summary.
 
     CSV files land in ``csv/issue_date=…/edition=…/file=…``; posts in
-    ``posts/path=…``.  Reruns rewrite the same partitions with the same bytes.
+    ``posts/path=…``.  A rerun replaces them all, so that nothing stays of an issue
+    that a later capture has changed.
     """
     # The notices are written once and read back, so the CSV files, posts and
     # summary do not re-run the parser.
     issues, notices = iq._notices(spark, base_dir, profile)
-    sinks.write_table(notices, f"{out_dir}/notices", partition_by=["issue_date"])
-    stored = spark.read.parquet(f"{out_dir}/notices")
+    sinks.write_table(notices, f"{out_dir}/notices", partition_by=["issue_date"], whole=True)
+    stored = sinks.read_back(notices, f"{out_dir}/notices")
     csv, posts, summary, _ = issue_outputs(issues, stored, profile)
     files = csv.select(
         "csv", "issue_date",
         edition_of(F.col("issue_id")).alias("edition"),
         F.regexp_extract("issue_id", r"([^/]+)$", 1).alias("file"),
     )
-    sinks.write_text_per_key(files, "csv", ["issue_date", "edition", "file"], f"{out_dir}/csv")
-    sinks.write_text_per_key(posts, "content", ["path"], f"{out_dir}/posts")
+    sinks.write_text_per_key(files, "csv", ["issue_date", "edition", "file"], f"{out_dir}/csv", whole=True)
+    sinks.write_text_per_key(posts, "content", ["path"], f"{out_dir}/posts", whole=True)
     return summary
 
 
@@ -185,7 +187,7 @@ def write_notice_csv_job(spark: SparkSession, base_dir: str, out_dir: str, profi
         "csv", "issue_date", edition_of(F.col("issue_id")).alias("edition"),
         F.regexp_extract("issue_id", r"([^/]+)$", 1).alias("file"),
     )
-    sinks.write_text_per_key(files, "csv", ["issue_date", "edition", "file"], out_dir)
+    sinks.write_text_per_key(files, "csv", ["issue_date", "edition", "file"], out_dir, whole=True)
     return csv.select("issue_id", "issue_date", "rows")
 
 
@@ -203,16 +205,22 @@ def write_by_municipality_job(spark: SparkSession, base_dir: str, out_dir: str,
 
 def backfill_issue_range_job(spark: SparkSession, base_dir: str, out_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                              profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Re-parse the present dates of the range and replace their notice partitions.
+    """Re-parse the range and replace the notices of all its dates under ``out_dir``.
 
-    The notices table under ``out_dir/notices`` is partitioned by issue_date;
-    dynamic overwrite replaces only the dates written, other dates keep their
-    files.
+    Each run records the dates that it covers, those without notices included;
+    ``backfilled_notices`` reads every date from the last run that covered it.
     """
     issue_files = read_table(spark, base_dir, "issue_files")
     gazetteer = read_table(spark, base_dir, "gazetteer")
+    start, end = as_date(start), as_date(end)
     issues = iq.current_issues(issue_files, profile)
     in_range = issues.where(F.col("issue_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    notices = iq.notices_from_issues(in_range, gazetteer, profile)
-    sinks.write_table(notices, f"{out_dir}/notices", partition_by=["issue_date"])
+    days = spark.range((end - start).days + 1).select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("issue_date"))
+    state = KeyedState(out_dir, ["issue_date"])
+    state.publish(iq.notices_from_issues(in_range, gazetteer, profile), days, state.next_batch(spark))
     return backfill_issue_range(spark, base_dir, start, end, profile)
+
+
+def backfilled_notices(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The notices that ``backfill_issue_range_job`` has written, each date's from its last run."""
+    return KeyedState(out_dir, ["issue_date"]).current(spark, iq.NOTICE_SCHEMA)

@@ -29,6 +29,11 @@ NOTICE_COLUMNS = (
     "death_date", "age", "occupation", "chief_mourner", "relatives", "wake", "funeral", "venue",
     "priority", "rank",
 )
+NOTICE_SCHEMA = (
+    "issue_id string, issue_date date, seq int, region string, municipality string, name string, "
+    "reading string, address string, death_date string, age int, occupation string, chief_mourner string, "
+    "relatives array<string>, wake string, funeral string, venue string, priority int, rank int"
+)
 
 
 # ---------------------------------------------------------------- DataFrame steps
@@ -298,8 +303,8 @@ FROM (SELECT path, arg_max(text, landed_at) AS text FROM issue_files GROUP BY pa
 def parse_issue_files_job(spark: SparkSession, base_dir: str, out_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Parse every current issue and write the results under ``out_dir``.
 
-    ``notices`` is partitioned by issue_date (a rerun replaces only the dates
-    it writes), ``rejects`` keeps every rejected line with its reason, and
+    ``notices`` is partitioned by issue_date; a rerun replaces it whole, since an
+    issue may have lost its notices to a later capture.  ``rejects`` keeps every rejected line with its reason, and
     ``status`` the per-issue outcome.  The candidate lines are written once
     and both notices and rejects are read back from that table, so the text
     is segmented and parsed a single time and lineage stops at the write.
@@ -317,8 +322,9 @@ def parse_issue_files_job(spark: SparkSession, base_dir: str, out_dir: str, prof
     n = rg.rank_notices(rg.score_priority(n, profile))
     n = rg.backfill_blank_region(n, profile)
     n = n.withColumn("address", rg.qualified_address(F.col("address"), F.col("municipality"), profile))
-    sinks.write_table(n.select(*NOTICE_COLUMNS), f"{out_dir}/notices", partition_by=["issue_date"])
-    notices = spark.read.parquet(f"{out_dir}/notices")
+    n = n.select(*NOTICE_COLUMNS)
+    sinks.write_table(n, f"{out_dir}/notices", partition_by=["issue_date"], whole=True)
+    notices = sinks.read_back(n, f"{out_dir}/notices")
     status = st.issue_status(issues, notices)
     status.write.mode("overwrite").parquet(f"{out_dir}/status")
     return spark.read.parquet(f"{out_dir}/status")

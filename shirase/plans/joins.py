@@ -1,25 +1,10 @@
-"""Join helpers for lookups and hot keys.
-
-``sized_broadcast`` broadcasts a lookup table only when it is proven small:
-the check counts at most ``max_rows + 1`` rows; beyond the bound the table is
-returned as it is and Spark plans a shuffle join instead.  ``salted_join``
-spreads a hot key of the large side over several tasks.
-"""
+"""A join that spreads a hot key of its large side over several tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 100_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 DEFAULT_SALTS = 32
 
 

@@ -158,8 +158,9 @@ def latest_capture_per_article(spark: SparkSession, base_dir: str) -> DataFrame:
     return capture_stats(read_table(spark, base_dir, "article_pages"))
 
 
-def issue_archive(listing_pages: DataFrame, article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """One dated issue text per article reached by a listing link.
+def issue_archive(listing_pages: DataFrame, article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE,
+                  day: dt.date | None = None) -> DataFrame:
+    """One dated issue text per article reached by a listing link; with ``day``, of that date alone.
 
     The link join uses the distinct (url, article_id) pairs, not the pages,
     so html never travels through it; the latest capture per article is a
@@ -187,6 +188,8 @@ def issue_archive(listing_pages: DataFrame, article_pages: DataFrame, profile: P
         F.col("c.fetched_at").alias("fetched_at"), F.col("c.html").alias("html"),
         F.col("link.issue_date").alias("issue_date"), F.col("link.title").alias("title"),
     )
+    if day is not None:
+        chosen = chosen.where(F.col("issue_date") == F.lit(day).cast("date"))
     keep = ("article_id", "capture_id", "capture_url", "fetched_at", "issue_date", "title")
     content = pg.main_content(chosen, profile, keep)
     return pg.issue_text(content, profile).select(
@@ -214,6 +217,25 @@ def html_key_of(url: F.Column, fetched_at: F.Column) -> F.Column:
     return F.when(key != F.lit(""), key).otherwise(F.date_format(fetched_at, "yyyyMMdd_HHmmss"))
 
 
+def uncaptured(listing_pages: DataFrame, article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Listed issue urls without a captured article, described by the newest listing page that names them."""
+    links = dated_links(listing_pages, profile)
+    missing = links.join(article_pages.select("url").distinct(), "url", "left_anti")
+    newest = F.struct("page_fetched_at", -F.col("page_id"), -F.col("pos"))
+    by_page = missing.groupBy("url", "page_id").agg(
+        F.max("page_fetched_at").alias("listed_at"), F.max(F.struct(newest.alias("order"), "title", "issue_date")).alias("link")
+    )
+    return by_page.groupBy("url").agg(
+        F.max("link").alias("link"), F.count("*").alias("listings"),
+        F.min("listed_at").alias("first_listed_at"), F.max("listed_at").alias("last_listed_at"),
+    ).select("url", "link.title", "link.issue_date", "listings", "first_listed_at", "last_listed_at")
+
+
+def uncaptured_links(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Issues that listing pages link to but that were never captured, so that they can still be fetched."""
+    return uncaptured(read_table(spark, base_dir, "listing_pages"), read_table(spark, base_dir, "article_pages"), profile)
+
+
 def capture_issue_archive(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """One dated issue text per linked article, from its latest capture."""
     listing = read_table(spark, base_dir, "listing_pages")
@@ -235,7 +257,7 @@ def write_issue_archive_job(spark: SparkSession, base_dir: str, out_dir: str, pr
     pages = read_table(spark, base_dir, "article_pages")
     archive = issue_archive(listing, pages, profile)
     rows = archive_rows(archive)
-    sinks.write_table(rows, f"{out_dir}/archive", partition_by=["issue_date"])
+    sinks.write_table(rows, f"{out_dir}/archive", partition_by=["issue_date"], whole=True)
     raw = archive.select("capture_id").join(pages.select("capture_id", "html", "url", "fetched_at"), "capture_id")
     raw_rows = raw.select(html_key_of(F.col("url"), F.col("fetched_at")).alias("html_key"), "html")
     sinks.write_table(raw_rows.sortWithinPartitions("html_key"), f"{out_dir}/raw_html")
@@ -258,15 +280,15 @@ GROUP BY article_id
 EXTRACT_ISSUE_LINKS_SQL = r"""
 WITH a AS (
   SELECT page_id, fetched_at,
-         unnest(regexp_extract_all(html, '(?is)<a(?:\s[^>]*)?>.*?</a\s*>')) AS anchor,
-         generate_subscripts(regexp_extract_all(html, '(?is)<a(?:\s[^>]*)?>.*?</a\s*>'), 1) AS k
+         unnest(regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>.*?</a\s*>')) AS anchor,
+         generate_subscripts(regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>.*?</a\s*>'), 1) AS k
   FROM listing_pages),
 p AS (
   SELECT page_id, fetched_at, k,
-         coalesce(nullif(regexp_extract(anchor, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*"([^"]*)"', 1), ''),
-                  nullif(regexp_extract(anchor, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*''([^'']*)''', 1), ''),
-                  nullif(regexp_extract(anchor, '(?is)^<a\s(?:[^>]*?\s)?href\s*=\s*([^\s"''>]+)', 1), '')) AS url,
-         regexp_replace(regexp_replace(regexp_replace(anchor, '(?is)^<a(?:\s[^>]*)?>|</a\s*>$', '', 'g'),
+         coalesce(nullif(regexp_extract(anchor, '(?is)^<a\s(?:(?:[^>"'']|"[^"]*"|''[^'']*'')*?\s)?href\s*=\s*"([^"]*)"', 1), ''),
+                  nullif(regexp_extract(anchor, '(?is)^<a\s(?:(?:[^>"'']|"[^"]*"|''[^'']*'')*?\s)?href\s*=\s*''([^'']*)''', 1), ''),
+                  nullif(regexp_extract(anchor, '(?is)^<a\s(?:(?:[^>"'']|"[^"]*"|''[^'']*'')*?\s)?href\s*=\s*([^\s"''>]+)', 1), '')) AS url,
+         regexp_replace(regexp_replace(regexp_replace(anchor, '(?is)^<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>|</a\s*>$', '', 'g'),
                         '<[^>]*>', '', 'g'),
                         '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g') AS title
   FROM a),

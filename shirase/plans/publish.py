@@ -80,11 +80,17 @@ def publish_site_posts(spark: SparkSession, base_dir: str, profile: Profile = DE
 
 
 def publish_site_posts_job(spark: SparkSession, base_dir: str, posts_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Write emitted posts into the posts table partitioned by path; paths not
-    emitted keep their files, and a rerun with no new input writes nothing."""
+    """Write the posts that neither the site nor the posts table has yet; return them.
+
+    The posts table is partitioned by path, and paths not emitted keep their
+    files. A rerun with no new input emits nothing.
+    """
     out = publish_site_posts(spark, base_dir, profile)
-    sinks.write_table(out.select("path", "content", "issue_date"), posts_dir, partition_by=["path"], mode="overwrite")
-    return out
+    sinks.append_nothing(out, posts_dir, partition_by=["path"])
+    written = sinks.read_back(out, posts_dir).select("path", F.sha2("content", 256).alias("digest"))
+    emitted = sinks.kept(out.withColumn("digest", F.sha2("content", 256)).join(written, ["path", "digest"], "left_anti").select(*out.columns))
+    sinks.write_table(emitted, posts_dir, partition_by=["path"])
+    return emitted
 
 
 def upsert_posts_job(spark: SparkSession, base_dir: str, posts_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -108,12 +114,19 @@ def audit_publication(spark: SparkSession, base_dir: str, profile: Profile = DEF
     )
 
 
+def digests_of(checks: DataFrame, exports: DataFrame, dated: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The checks' messages; only the CSV files of checked editions and dates are parsed."""
+    days = checks.select(pb.url_edition(F.col("url")).alias("edition"), F.col("issue_date").alias("post_date")).distinct()
+    asked = dated.where(F.col("kind") == F.lit("csv")).join(days, ["edition", "post_date"], "left_semi")
+    newest_csv = pb.newest(asked, ("edition", "kind", "post_date"))
+    records = pb.csv_records(exports.join(newest_csv.select("file_id"), "file_id", "left_semi"))
+    return pb.digests(checks, records, newest_csv, profile)
+
+
 def digest_rows(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE, as_of=DEFAULT_AS_OF) -> DataFrame:
     exports = read_table(spark, base_dir, "export_files")
     ex = dated_exports(exports, as_of=as_of)
-    newest_csv = pb.newest(ex, ("edition", "kind", "post_date")).where(F.col("kind") == F.lit("csv"))
-    records = pb.csv_records(exports.join(newest_csv.select("file_id"), "file_id", "left_semi"))
-    return pb.digests(read_table(spark, base_dir, "publish_checks"), records, newest_csv, profile)
+    return digests_of(read_table(spark, base_dir, "publish_checks"), exports, ex, profile)
 
 
 def daily_digest(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -121,6 +134,16 @@ def daily_digest(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_
     return digest_rows(spark, base_dir, profile)
 
 
+def confirmed_digests(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The message of each check that saw its post, once for all recipients."""
+    return pb.confirmed_digests(digest_rows(spark, base_dir, profile), audit_publication(spark, base_dir, profile))
+
+
+def recipient_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every configured recipient id once, and whether it is well formed."""
+    return pb.recipient_ids(read_table(spark, base_dir, "recipients"))
+
+
 def build_outbox(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """One message payload per confirmed non-empty digest and recipient."""
     return pb.outbox(

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_text_per_key(df: DataFrame, text_col: str, keys: list[str], out_dir: str, mode: str = "overwrite") -> None:
+def write_text_per_key(df: DataFrame, text_col: str, keys: list[str], out_dir: str, whole: bool = False) -> None:
     """Write ``text_col`` of each row as the whole content of one file per key.
 
+    Keys without a row keep their file, or with ``whole`` lose it.
+
     The text writer ends every value with a line feed, so a value that
     already ends in one is written without it and comes back byte for byte.
     """
@@ -23,16 +25,34 @@ def write_text_per_key(df: DataFrame, text_col: str, keys: list[str], out_dir: s
     (
         df.select(*keys, value.alias("value"))
         .repartition(*keys)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*keys)
         .text(out_dir)
     )
 
 
-def write_table(df: DataFrame, out_dir: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Parquet table; with ``partition_by`` a rerun replaces only the partitions it writes."""
-    w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+def write_table(df: DataFrame, out_dir: str, partition_by: list[str] | None = None, whole: bool = False) -> None:
+    """Parquet table; with ``partition_by`` a rerun replaces only the partitions it writes, or with ``whole`` all."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(out_dir)
+
+
+def read_back(df: DataFrame, out_dir: str) -> DataFrame:
+    """The table that ``df`` was written to. Its schema is known, so that it may have no rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(out_dir).select(*df.columns)
+
+
+def append_nothing(df: DataFrame, out_dir: str, partition_by: list[str]) -> None:
+    """Make the table's folder if there is none yet."""
+    df.limit(0).write.mode("append").partitionBy(*partition_by).parquet(out_dir)
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` computed once, in the shared folder that spark.checkpoint.dir names."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint()

@@ -2,15 +2,14 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. lands its raw rows under ``landed/batch=<id>`` (overwrite of that batch's
-   folder, so a replay after a failure writes the same rows again instead of
-   duplicating them);
-2. recomputes the outputs of the keys it touched from *all* landed rows, so
-   arrival order and late rows do not matter;
-3. writes those outputs under ``rows/batch=<id>`` and records which batch
-   now owns each touched key under ``owners/batch=<id>``.
-
-Readers keep, per key, the rows of its latest owning batch, so a key whose
+1. where outputs need more than the batch's own rows, lands these under
+   ``landed/batch=<id>`` and recomputes the outputs of the keys it touched from
+   all landed rows, so arrival order and late rows do not matter;
+2. writes the outputs under ``rows/batch=<id>`` and records the keys it owns
+   now, with their version, under ``owners/batch=<id>``.  A replay after a
+   failure overwrites the batch's folders instead of duplicating rows.
+
+Readers keep, per key, the rows of the batch with its latest version, so a key whose
 outputs shrank (a recapture that became a holiday) is replaced, never
 appended to.  The stream's checkpoint lives beside the state.  State paths are
 derived from ``spark.checkpoint.dir``, the shared folder the cluster names.
@@ -61,9 +60,21 @@ class KeyedState:
         return spark.read.schema(schema).parquet(self.path(part))
 
     def publish(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Write the recomputed rows of the touched keys and take ownership."""
+        """Write the rows of the touched keys and take ownership.
+
+        A column ``version`` of ``touched`` decides between batches that own a
+        key; without it, or where it is equal, the later batch does.
+        """
         rows.write.mode("overwrite").parquet(f"{self.path('rows')}/batch={batch_id}")
-        touched.select(*self.keys).distinct().write.mode("overwrite").parquet(f"{self.path('owners')}/batch={batch_id}")
+        if "version" not in touched.columns:
+            touched = touched.withColumn("version", F.lit(None).cast("timestamp_ntz"))
+        touched.select(*self.keys, "version").distinct().write.mode("overwrite").parquet(f"{self.path('owners')}/batch={batch_id}")
+
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number after the last batch, for jobs that run outside a stream."""
+        if not self.has_output(spark):
+            return 0
+        return spark.read.parquet(self.path("owners")).agg(F.max("batch")).first()[0] + 1
 
     def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows one batch wrote, read back from storage (lineage stops here)."""
@@ -72,7 +83,7 @@ class KeyedState:
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
         """Rows of each key's latest owning batch."""
         owners = spark.read.parquet(self.path("owners"))
-        latest = owners.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+        latest = owners.groupBy(*self.keys).agg(F.max(F.struct("version", "batch"))["batch"].alias("batch"))
         rows = spark.read.schema(schema + ", batch int").parquet(self.path("rows"))
         return rows.join(latest, [*self.keys, "batch"], "left_semi").drop("batch")
 

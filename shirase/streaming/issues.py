@@ -1,15 +1,16 @@
 """Incremental parsing of landed issue files with Structured Streaming.
 
 Issue files arrive in any order and may be recaptured or delivered twice.
-Each micro-batch re-parses only the paths it touched, from the latest
-landed version of each path among everything landed so far, so an older
+Each micro-batch parses its own files alone and records when the files of each
+path landed; readers take a path's outputs from the latest one.  So an older
 capture arriving late never replaces a newer one and a repeated delivery
-changes nothing.  No watermark: a late file of any age applies.
+changes nothing, and the cost of a batch doesn't grow with the history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shirase.plans import exports as ex
 from shirase.plans import issues as iq
@@ -18,11 +19,6 @@ from shirase.sources.inbox import stream_inbox
 from shirase.sources.tables import SCHEMAS, read_table, table_path
 from shirase.streaming.incremental import KeyedState, new_state_dir, run_available, stream_path
 
-NOTICE_SCHEMA = (
-    "issue_id string, issue_date date, seq int, region string, municipality string, name string, "
-    "reading string, address string, death_date string, age int, occupation string, chief_mourner string, "
-    "relatives array<string>, wake string, funeral string, venue string, priority int, rank int"
-)
 STATUS_SCHEMA = "issue_id string, issue_date date, landed_at timestamp_ntz, entries bigint, outcome string"
 POST_SCHEMA = "issue_id string, path string, reason string, content string"
 
@@ -36,12 +32,8 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame,
     posts = KeyedState(f"{state_dir}/posts", ["issue_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        notices.land(batch.dropDuplicates(["path", "landed_at"]), batch_id)
-        touched = batch.select("path").distinct()
-        landed = notices.landed(spark, SCHEMAS["issue_files"] + ", batch int").drop("batch")
-        affected = landed.join(touched, "path", "left_semi")
-        issues = iq.current_issues(affected, profile)
-        keys = touched.withColumnRenamed("path", "issue_id")
+        issues = iq.current_issues(batch.dropDuplicates(["path", "landed_at"]), profile)
+        keys = batch.groupBy(F.col("path").alias("issue_id")).agg(F.max("landed_at").alias("version"))
         # Parse once: status and posts are derived from the written notices.
         notices.publish(iq.notices_from_issues(issues, gazetteer, profile), keys, batch_id)
         _, batch_posts, _, batch_status = ex.issue_outputs(issues, notices.batch_rows(spark, batch_id), profile)
@@ -66,7 +58,7 @@ def ingest_inbox(spark: SparkSession, root: str, gazetteer: DataFrame, state_dir
 
 
 def current_notices(spark: SparkSession, state: dict[str, KeyedState]) -> DataFrame:
-    return state["notices"].current(spark, NOTICE_SCHEMA)
+    return state["notices"].current(spark, iq.NOTICE_SCHEMA)
 
 
 def current_status(spark: SparkSession, state: dict[str, KeyedState]) -> DataFrame:
