@@ -79,9 +79,18 @@ def latest_issues(spark: SparkSession, base_dir: str, n: int = 1, profile: Profi
     return links.where(F.col("pos") < n).select("page_id", "pos", "title", "url")
 
 
+def _spread_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Captured pages, dealt evenly to ``spark.sql.shuffle.partitions`` tasks.
+
+    Parsing a page takes far longer than moving it, and captures may come in few
+    or uneven files.
+    """
+    return read_table(spark, base_dir, "article_pages").repartition("capture_id")
+
+
 def extract_main_content(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The column's element, its inner HTML and its text in each capture."""
-    return pg.main_content(read_table(spark, base_dir, "article_pages"), profile)
+    return pg.main_content(_spread_pages(spark, base_dir), profile)
 
 
 def clean_unicode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +100,7 @@ def clean_unicode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _layout(spark, base_dir, profile):
-    content = pg.main_content(read_table(spark, base_dir, "article_pages"), profile)
+    content = pg.main_content(_spread_pages(spark, base_dir), profile)
     return content.where(F.col("selector") == F.lit("p_textarea")).select(
         "capture_id", pg.layout_lines(F.col("inner_html"), profile.notice_marker).alias("lines")
     )
@@ -114,7 +123,7 @@ def merge_line_fragments(spark: SparkSession, base_dir: str, profile: Profile =
 
 
 def _texts(spark, base_dir, profile):
-    content = pg.main_content(read_table(spark, base_dir, "article_pages"), profile)
+    content = pg.main_content(_spread_pages(spark, base_dir), profile)
     return pg.issue_text(content, profile)
 
 
@@ -122,7 +131,7 @@ def filter_boilerplate(spark: SparkSession, base_dir: str, profile: Profile = DE
     """Captured text without menu, copyright, postcode and phone lines."""
     # Filter on the cheap source column: a filter on the derived text would be
     # pushed below the projection and evaluate the whole chain twice.
-    content = pg.main_content(read_table(spark, base_dir, "article_pages"), profile)
+    content = pg.main_content(_spread_pages(spark, base_dir), profile)
     found = content.where(F.col("selector").isNotNull())
     return pg.issue_text(found, profile).select("capture_id", F.col("filtered").alias("text"))
 

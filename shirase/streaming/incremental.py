@@ -2,9 +2,9 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. where outputs need more than the batch's own rows, lands these under
-   ``landed/batch=<id>`` and recomputes the outputs of the keys it touched from
-   all landed rows, so arrival order and late rows do not matter;
+1. lands its rows under ``landed/batch=<id>`` and computes the outputs of the keys
+   it touched: from these rows alone, or, where outputs need more, from all
+   landed rows; arrival order and late rows do not matter;
 2. writes the outputs under ``rows/batch=<id>`` and records the keys it owns
    now, with their version, under ``owners/batch=<id>``.  A replay after a
    failure overwrites the batch's folders instead of duplicating rows.
@@ -59,6 +59,10 @@ class KeyedState:
     def landed(self, spark: SparkSession, schema: str, part: str = "landed") -> DataFrame:
         return spark.read.schema(schema).parquet(self.path(part))
 
+    def landed_in(self, spark: SparkSession, schema: str, batch_id: int, part: str = "landed") -> DataFrame:
+        """The rows of one batch alone."""
+        return spark.read.schema(schema).parquet(f"{self.path(part)}/batch={batch_id}")
+
     def publish(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
         """Write the rows of the touched keys and take ownership.
 

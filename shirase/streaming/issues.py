@@ -32,8 +32,10 @@ def ingest_stream(spark: SparkSession, stream: DataFrame, gazetteer: DataFrame,
     posts = KeyedState(f"{state_dir}/posts", ["issue_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        issues = iq.current_issues(batch.dropDuplicates(["path", "landed_at"]), profile)
-        keys = batch.groupBy(F.col("path").alias("issue_id")).agg(F.max("landed_at").alias("version"))
+        notices.land(batch.dropDuplicates(["path", "landed_at"]), batch_id)
+        files = notices.landed_in(spark, SCHEMAS["issue_files"], batch_id)
+        issues = iq.current_issues(files, profile)
+        keys = files.groupBy(F.col("path").alias("issue_id")).agg(F.max("landed_at").alias("version"))
         # Parse once: status and posts are derived from the written notices.
         notices.publish(iq.notices_from_issues(issues, gazetteer, profile), keys, batch_id)
         _, batch_posts, _, batch_status = ex.issue_outputs(issues, notices.batch_rows(spark, batch_id), profile)
