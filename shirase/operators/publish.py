@@ -20,8 +20,8 @@ from shirase.profile import DEFAULT_PROFILE, NOTICE_CSV_COLUMNS, Profile
 
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]++)*+'
 RECORD = FIELD + r"(?:," + FIELD + r")*+"
-# Tasks a single key's rows are spread over in salted joins.
-SALTS = 32
+# Tasks that the fetches of one check are spread over.
+SLOTS = 32
 
 
 def second_segment(path: F.Column) -> F.Column:
@@ -146,54 +146,55 @@ def upsert(changed_posts: DataFrame, site_commits: DataFrame) -> DataFrame:
     )
 
 
-def audit(checks: DataFrame, fetch_log: DataFrame, wait_seconds: int = 600) -> DataFrame:
-    """Publication outcome of each check from the attempts within the wait limit."""
-    # Salted join: a check polled very often has its fetches spread over
-    # SALTS tasks (each check row is replicated once per salt), and the
-    # per-check aggregation below combines partial results on the map side.
-    salts = SALTS
-    c = checks.select("check_id", "started_at", "marker", "optional_markers").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+def fetch_outcomes(checks: DataFrame, fetch_log: DataFrame, wait_seconds: int = 600) -> DataFrame:
+    """What each fetch within its check's wait limit showed, without its body.
+
+    A check fetched very often is joined in several slots; a check is copied
+    only to slots that hold fetches of it.
+    """
+    fetches = fetch_log.select("check_id", "fetch_id", "attempt", "fetched_at", "status", "body").withColumn(
+        "slot", F.pmod(F.xxhash64("fetch_id"), F.lit(SLOTS)).cast("int")
     )
-    f = fetch_log.select(
-        F.col("check_id").alias("f_check"), "fetch_id", "attempt", F.col("fetched_at").alias("f_at"), "status", "body"
-    ).withColumn("f_salt", F.pmod(F.xxhash64("fetch_id"), F.lit(salts)).cast("int"))
-    window_cond = (
-        (c["check_id"] == f["f_check"])
-        & (c["_salt"] == f["f_salt"])
-        & (f["f_at"] >= c["started_at"])
-        & (f["f_at"] <= c["started_at"] + F.expr(f"INTERVAL {int(wait_seconds)} SECONDS"))
+    awaited = checks.select("check_id", "started_at", "marker", "optional_markers").join(
+        fetches.select("check_id", "slot").distinct(), "check_id"
     )
-    j = c.join(f, window_cond, "left").drop("f_check", "f_salt", "_salt")
-    order = F.struct("f_at", "attempt", "fetch_id")
-    confirming = (
-        (F.col("status") == F.lit(200))
-        & (F.coalesce(F.col("body"), F.lit("")) != F.lit(""))
-        & (F.instr(F.col("body"), F.col("marker")) > 0)
+    limit = F.col("started_at") + F.expr(f"INTERVAL {int(wait_seconds)} SECONDS")
+    confirms = (F.col("status") == 200) & (F.col("body") != "") & (F.instr("body", F.col("marker")) > 0)
+    absent = F.filter("optional_markers", lambda m: m.isNotNull() & (strip_ws(m) != F.lit("")) & (F.instr(F.col("body"), m) == 0))
+    return (
+        fetches.join(awaited, ["check_id", "slot"])
+        .where(F.col("fetched_at").between(F.col("started_at"), limit))
+        .withColumn("confirms", F.coalesce(confirms, F.lit(False)))
+        .select(
+            "check_id", "fetch_id", "fetched_at", "attempt", "status", "confirms",
+            F.when(F.col("confirms"), F.coalesce(absent, F.array().cast("array<string>"))).alias("missing_optional"),
+        )
     )
-    agg = j.groupBy("check_id").agg(
-        F.first("optional_markers").alias("optional_markers"),
+
+
+def audit_of(checks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Publication outcome of each check from those of its fetches."""
+    order = F.when(F.col("fetch_id").isNotNull(), F.struct("fetched_at", "attempt", "fetch_id"))
+    found = outcomes.groupBy("check_id").agg(
         F.count("fetch_id").alias("attempts"),
-        F.min_by(F.struct("fetch_id", "body"), F.when(F.coalesce(confirming, F.lit(False)), order)).alias("hit"),
-        F.max_by("status", F.when(F.col("fetch_id").isNotNull(), order)).alias("last_status"),
+        F.min_by(F.struct("fetch_id", "missing_optional"), F.when(F.col("confirms"), order)).alias("hit"),
+        F.max_by("status", order).alias("last_status"),
     )
-    missing = F.when(
-        F.col("hit").isNotNull(),
-        F.filter(
-            F.coalesce(F.col("optional_markers"), F.array().cast("array<string>")),
-            lambda m: m.isNotNull() & (strip_ws(m) != F.lit("")) & (F.instr(F.col("hit.body"), m) == 0),
-        ),
-    ).otherwise(F.array().cast("array<string>"))
-    return agg.select(
+    return checks.select("check_id").distinct().join(found, "check_id", "left").select(
         "check_id",
         F.col("hit").isNotNull().alias("confirmed"),
         F.col("hit.fetch_id").alias("confirmed_fetch_id"),
-        missing.alias("missing_optional"),
-        F.col("attempts").cast("bigint").alias("attempts"),
+        F.coalesce("hit.missing_optional", F.array().cast("array<string>")).alias("missing_optional"),
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
         F.col("last_status").cast("int").alias("last_status"),
     )
 
 
+def audit(checks: DataFrame, fetch_log: DataFrame, wait_seconds: int = 600) -> DataFrame:
+    """Publication outcome of each check from the attempts within the wait limit."""
+    return audit_of(checks, fetch_outcomes(checks, fetch_log, wait_seconds))
+
+
 def digests(checks: DataFrame, records: DataFrame, newest_csv: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Plain-text statistics message of each check's day from its newest CSV.
 

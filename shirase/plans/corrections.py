@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from shirase.operators import segment as sg
 from shirase.plans import issues as iq
-from shirase.plans.joins import salted_join
 from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources import issue_files as src
 from shirase.sources.tables import read_table
@@ -28,17 +27,19 @@ COMPARED = ("region", "municipality", "address", "death_date", "age", "occupatio
             "wake", "funeral", "venue")
 
 
-def previous_issues(issue_files: DataFrame, current: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+def previous_issues(issue_files: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The version of each path landed just before its current one.
 
-    Older versions are reduced with a partial ``max_by`` per path, so a path
-    landed many times costs one row per map task before the shuffle.
+    Each task passes on two versions of a path at most, so a path landed very
+    many times costs no more than others.
     """
-    cur = current.select(F.col("issue_id").alias("path"), F.col("landed_at").alias("_cur_at"))
-    older = salted_join(issue_files, cur, ["path"], salt_by=["landed_at"]).where(F.col("landed_at") < F.col("_cur_at"))
-    prev = older.groupBy(F.col("path").alias("issue_id")).agg(
-        F.max_by(F.struct("landed_at", "text"), "landed_at").alias("v")
-    ).select("issue_id", F.col("v.landed_at").alias("landed_at"), F.col("v.text").alias("text"))
+    versions = issue_files.where(F.col("path").isNotNull() & F.col("landed_at").isNotNull()).groupBy("path", "landed_at").agg(
+        F.max("text").alias("text")
+    )
+    newest_first = Window.partitionBy("path").orderBy(F.desc("landed_at"))
+    prev = versions.withColumn("_n", F.row_number().over(newest_first)).where("_n = 2").select(
+        F.col("path").alias("issue_id"), "landed_at", "text"
+    )
     h = src.header_fields(F.col("text"))
     issues = prev.select(
         "issue_id", "landed_at", h["issue_date"].alias("issue_date"), h["title"].alias("title"),
@@ -58,7 +59,7 @@ def _keyed(notices: DataFrame, landed: DataFrame, side: str) -> DataFrame:
 
 def corrections(issue_files: DataFrame, gazetteer: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     current = iq.current_issues(issue_files, profile)
-    previous = previous_issues(issue_files, current, profile)
+    previous = previous_issues(issue_files, profile)
     recaptured = current.join(previous.select("issue_id"), "issue_id", "left_semi")
     cur_n = _keyed(iq.notices_from_issues(recaptured, gazetteer, profile), recaptured.select("issue_id", "landed_at"), "now")
     prev_n = _keyed(iq.notices_from_issues(previous, gazetteer, profile), previous.select("issue_id", "landed_at"), "before")

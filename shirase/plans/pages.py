@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shirase.operators import pages as pg
-from shirase.plans.joins import salted_join
 from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources import sinks
 from shirase.sources.tables import read_table
@@ -167,36 +166,40 @@ def latest_capture_per_article(spark: SparkSession, base_dir: str) -> DataFrame:
     return capture_stats(read_table(spark, base_dir, "article_pages"))
 
 
+def newest_links(links: DataFrame, key: str) -> DataFrame:
+    """Each key's link from the listing fetched last, then with the smaller page id and position."""
+    order = F.struct("page_fetched_at", (-F.col("page_id")).alias("p"), (-F.col("pos")).alias("q"))
+    link = F.max_by(F.struct("issue_date", "title", "page_fetched_at", "page_id", "pos"), order)
+    return links.groupBy(key).agg(link.alias("link")).select(key, "link.*")
+
+
+def article_links(links: DataFrame, urls: DataFrame) -> DataFrame:
+    """The newest link to each article; ``urls``: url, article_id.
+
+    Links are reduced to one per url before the join, so an article that very
+    many listings name costs no more than others.
+    """
+    return newest_links(newest_links(links, "url").join(urls.distinct(), "url"), "article_id")
+
+
+def newest_captures(article_pages: DataFrame) -> DataFrame:
+    """article_id with the capture_id, capture_url, fetched_at and html of its latest capture."""
+    capture = F.struct("capture_id", F.col("url").alias("capture_url"), "fetched_at", "html")
+    latest = F.max_by(capture, F.struct("fetched_at", "capture_id"))
+    return article_pages.groupBy("article_id").agg(latest.alias("c")).select("article_id", "c.*")
+
+
 def issue_archive(listing_pages: DataFrame, article_pages: DataFrame, profile: Profile = DEFAULT_PROFILE,
                   day: dt.date | None = None) -> DataFrame:
     """One dated issue text per article reached by a listing link; with ``day``, of that date alone.
 
-    The link join uses the distinct (url, article_id) pairs, not the pages,
-    so html never travels through it; the latest capture per article is a
-    partial ``max_by`` aggregation, and only the chosen captures go through
-    the HTML helper.
+    Html never travels through the link join, and only the chosen captures go
+    through the HTML helper.
     """
-    links = dated_links(listing_pages, profile)
-    urls = article_pages.select("url", "article_id").distinct()
-    # Many links may name the same (hot) article: salt the links side.
-    reached = salted_join(links, urls, ["url"], salt_by=["page_id", "pos"])
-    # Latest-fetched listing first, then the smaller page id and position.
-    best_link = reached.groupBy("article_id").agg(
-        F.max_by(
-            F.struct("issue_date", "title"),
-            F.struct("page_fetched_at", (-F.col("page_id")).alias("p"), (-F.col("pos")).alias("q")),
-        ).alias("link")
-    )
-    latest = article_pages.groupBy("article_id").agg(
-        F.max_by(F.struct("capture_id", "url", "fetched_at", "html"), F.struct("fetched_at", "capture_id")).alias("c")
-    )
+    best_link = article_links(dated_links(listing_pages, profile), article_pages.select("url", "article_id"))
     # Both sides are aggregates keyed by article_id, so the join needs no
     # further exchange; the article's fields pass through the HTML step.
-    chosen = latest.join(best_link, "article_id").select(
-        "article_id", F.col("c.capture_id").alias("capture_id"), F.col("c.url").alias("capture_url"),
-        F.col("c.fetched_at").alias("fetched_at"), F.col("c.html").alias("html"),
-        F.col("link.issue_date").alias("issue_date"), F.col("link.title").alias("title"),
-    )
+    chosen = newest_captures(article_pages).join(best_link.select("article_id", "issue_date", "title"), "article_id")
     if day is not None:
         chosen = chosen.where(F.col("issue_date") == F.lit(day).cast("date"))
     keep = ("article_id", "capture_id", "capture_url", "fetched_at", "issue_date", "title")

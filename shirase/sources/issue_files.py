@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shirase.plans.joins import salted_join
 
 RULE = "=" * 10
 
@@ -56,26 +55,21 @@ def header_fields(text: F.Column) -> dict[str, F.Column]:
 def scan_issue_files(issue_files: DataFrame) -> DataFrame:
     """All versions of every landed file, one row per (path, landed_at).
 
-    Repeated deliveries collapse in a partial aggregation; the current flag
-    comes from a per-path maximum joined back with a salted join, so a path
-    that lands very often is spread over several tasks.
+    Repeated deliveries collapse in a partial aggregation.  A version is current
+    if it is its path's newest: the join on path and time has one row per
+    version, however often a path lands.
     """
-    versions = issue_files.groupBy("path", "landed_at").agg(F.first("text").alias("text"))
-    latest = issue_files.groupBy("path").agg(F.max("landed_at").alias("latest_at"))
+    versions = issue_files.where(F.col("path").isNotNull()).groupBy("path", "landed_at").agg(F.first("text").alias("text"))
+    newest = issue_files.groupBy("path").agg(F.max("landed_at").alias("landed_at")).withColumn("newest", F.lit(True))
     h = header_fields(F.col("text"))
-    # A path may be recaptured very many times: the versions are salted so
-    # that one path's versions are joined by several tasks.
-    return (
-        salted_join(versions, latest, ["path"], salt_by=["landed_at"])
-        .select(
-            F.col("path").alias("issue_id"),
-            "landed_at",
-            h["issue_date"].alias("issue_date"),
-            h["title"].alias("title"),
-            h["fetched_at"].alias("fetched_at"),
-            h["body"].alias("body"),
-            (F.col("landed_at") == F.col("latest_at")).alias("current"),
-        )
+    return versions.join(newest, ["path", "landed_at"], "left").select(
+        F.col("path").alias("issue_id"),
+        "landed_at",
+        h["issue_date"].alias("issue_date"),
+        h["title"].alias("title"),
+        h["fetched_at"].alias("fetched_at"),
+        h["body"].alias("body"),
+        F.when(F.col("landed_at").isNotNull(), F.col("newest").isNotNull()).alias("current"),
     )
 
 

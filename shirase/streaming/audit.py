@@ -1,9 +1,9 @@
 """Publication audit kept current from the fetch log read as a stream.
 
-``publish_checks`` is a static table.  Each micro-batch lands its fetch
-rows and re-audits the checks it touched from every fetch landed so far,
-so the final audit equals the batch audit whatever the arrival order; a
-confirmation found early is never withdrawn by later rows.
+``publish_checks`` is a static table.  Each micro-batch lands what its own
+fetches showed, without their bodies; readers put the fetches of a check
+together.  So the audit equals the batch audit whatever the arrival order,
+and the cost of a batch doesn't grow with the history.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources.tables import SCHEMAS, read_table, table_path
 from shirase.streaming.incremental import KeyedState, new_state_dir, run_available, stream_path
 
-AUDIT_SCHEMA = (
-    "check_id bigint, confirmed boolean, confirmed_fetch_id bigint, missing_optional array<string>, "
-    "attempts bigint, last_status int"
+OUTCOME_SCHEMA = (
+    "check_id bigint, fetch_id bigint, fetched_at timestamp_ntz, attempt int, status int, confirms boolean, "
+    "missing_optional array<string>"
 )
 
 
@@ -26,26 +26,16 @@ def audit_fetch_stream(spark: SparkSession, source: str, checks: DataFrame, stat
     state = KeyedState(f"{state_dir}/audit", ["check_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.land(batch.dropDuplicates(["fetch_id"]), batch_id)
-        touched = batch.select("check_id").distinct()
-        fetches = state.landed(spark, SCHEMAS["fetch_log"] + ", batch int").drop("batch").dropDuplicates(["fetch_id"])
-        affected_checks = checks.join(touched, "check_id", "left_semi")
-        rows = pb.audit(affected_checks, fetches.join(touched, "check_id", "left_semi"), profile.publication_wait_seconds)
-        state.publish(rows, touched, batch_id)
+        state.land(pb.fetch_outcomes(checks, batch, profile.publication_wait_seconds), batch_id)
 
     stream = spark.readStream.schema(SCHEMAS["fetch_log"]).option("recursiveFileLookup", "true").parquet(source)
     run_available(stream, handle, f"{state_dir}/checkpoint")
     return state
 
 
-def current_audit(spark: SparkSession, checks: DataFrame, state: KeyedState, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """The audit of every check: streamed results, and checks no fetch has reached yet."""
-    empty_fetches = spark.createDataFrame([], SCHEMAS["fetch_log"])
-    unseen = pb.audit(checks, empty_fetches, profile.publication_wait_seconds)
-    if not state.has_output(spark):
-        return unseen
-    seen = state.current(spark, AUDIT_SCHEMA)
-    return seen.unionByName(unseen.join(seen.select("check_id"), "check_id", "left_anti"))
+def current_audit(spark: SparkSession, checks: DataFrame, state: KeyedState) -> DataFrame:
+    """The audit of every check; a fetch delivered several times counts once."""
+    return pb.audit_of(checks, state.landed(spark, OUTCOME_SCHEMA).dropDuplicates(["check_id", "fetch_id"]))
 
 
 def stream_publication_audit(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
@@ -53,4 +43,4 @@ def stream_publication_audit(spark: SparkSession, base_dir: str, profile: Profil
     checks = read_table(spark, base_dir, "publish_checks")
     state_dir = new_state_dir(spark, "stream_publication_audit")
     state = audit_fetch_stream(spark, stream_path(table_path(base_dir, "fetch_log")), checks, state_dir, profile)
-    return current_audit(spark, checks, state, profile)
+    return current_audit(spark, checks, state)

@@ -1,10 +1,10 @@
 """Issue archive kept current as listing and article captures stream in.
 
-Both captures arrive as streams, in any order.  Each micro-batch lands its
-rows and recomputes the archive rows of the articles it touched: articles
-captured in the batch, and articles whose URL a newly landed link names.
-A newer capture replaces an older one whatever the arrival order, and a
-link arriving after its article still reaches it.
+Both captures arrive as streams, in any order.  Each micro-batch lands what its
+own rows hold: the text of each article's newest capture, the articles' urls, and
+the newest link to each url.  Readers take the newest of all batches, so a
+late capture or link has its place, and the cost of a batch doesn't grow with
+the history.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shirase.operators import pages as pg
 from shirase.plans import pages as pq
 from shirase.profile import DEFAULT_PROFILE, Profile
 from shirase.sources.tables import SCHEMAS, table_path
 from shirase.streaming.incremental import KeyedState, new_state_dir, run_available, stream_path
 
-ARCHIVE_SCHEMA = "article_id string, issue_date date, title string, fetched_at timestamp_ntz, text string"
+CAPTURE_SCHEMA = "article_id string, capture_id bigint, fetched_at timestamp_ntz, text string"
+URL_SCHEMA = "url string, article_id string"
+LINK_SCHEMA = "url string, issue_date date, title string, page_fetched_at timestamp_ntz, page_id bigint, pos int"
 
 
 def capture_streams(spark: SparkSession, listing_source: str, article_source: str, state_dir: str,
@@ -32,17 +35,10 @@ def capture_streams(spark: SparkSession, listing_source: str, article_source: st
             F.col("id").alias("capture_id"), "article_id", "url", "fetched_at", "html")
         listings = batch.where(F.col("kind") == F.lit("listing")).select(
             F.col("id").alias("page_id"), "url", "fetched_at", "html")
-        state.land(pages, batch_id, "articles")
-        state.land(listings, batch_id, "listings")
-        all_pages = state.landed(spark, article_schema + ", batch int", "articles").drop("batch")
-        all_listings = state.landed(spark, listing_schema + ", batch int", "listings").drop("batch")
-        new_links = pq.dated_links(listings, profile).select("url").distinct()
-        linked = all_pages.join(new_links, "url", "left_semi").select("article_id")
-        touched = pages.select("article_id").unionByName(linked).distinct()
-        affected = all_pages.join(touched, "article_id", "left_semi")
-        rows = pq.issue_archive(all_listings, affected, profile).select(
-            "article_id", "issue_date", "title", "fetched_at", "text")
-        state.publish(rows, touched, batch_id)
+        content = pg.main_content(pq.newest_captures(pages), profile, ("article_id", "capture_id", "fetched_at"))
+        state.land(pg.issue_text(content, profile).select("article_id", "capture_id", "fetched_at", "text"), batch_id, "captures")
+        state.land(pages.select("url", "article_id").distinct(), batch_id, "urls")
+        state.land(pq.newest_links(pq.dated_links(listings, profile), "url"), batch_id, "links")
         batch.unpersist()
 
     listing = spark.readStream.schema(listing_schema).option("recursiveFileLookup", "true").parquet(listing_source).select(
@@ -55,9 +51,11 @@ def capture_streams(spark: SparkSession, listing_source: str, article_source: st
 
 
 def current_archive(spark: SparkSession, state: KeyedState) -> DataFrame:
-    if not state.has_output(spark):
-        return spark.createDataFrame([], ARCHIVE_SCHEMA)
-    return state.current(spark, ARCHIVE_SCHEMA)
+    """One dated issue text per article that a listing link reaches."""
+    newest = F.max_by(F.struct("fetched_at", "text"), F.struct("fetched_at", "capture_id"))
+    captures = state.landed(spark, CAPTURE_SCHEMA, "captures").groupBy("article_id").agg(newest.alias("c"))
+    links = pq.article_links(state.landed(spark, LINK_SCHEMA, "links"), state.landed(spark, URL_SCHEMA, "urls"))
+    return captures.join(links, "article_id").select("article_id", "issue_date", "title", "c.fetched_at", "c.text")
 
 
 def capture_archive_stream(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

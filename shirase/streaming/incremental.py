@@ -2,16 +2,16 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. lands its rows under ``landed/batch=<id>`` and computes the outputs of the keys
-   it touched: from these rows alone, or, where outputs need more, from all
-   landed rows; arrival order and late rows do not matter;
-2. writes the outputs under ``rows/batch=<id>`` and records the keys it owns
-   now, with their version, under ``owners/batch=<id>``.  A replay after a
-   failure overwrites the batch's folders instead of duplicating rows.
-
-Readers keep, per key, the rows of the batch with its latest version, so a key whose
+1. lands its rows, or what it found in them, under ``landed/batch=<id>`` and computes
+   outputs from these rows alone; arrival order and late rows do not matter;
+2. where a key's outputs come from one batch, writes them under ``rows/batch=<id>``
+   and records the keys it owns now, with their version, under ``owners/batch=<id>``.
+   A replay after a failure overwrites the batch's folders instead of duplicating rows.
+
+Readers keep, per owned key, the rows of the batch with its latest version, so a key whose
 outputs shrank (a recapture that became a holiday) is replaced, never
-appended to.  The stream's checkpoint lives beside the state.  State paths are
+appended to.  Where a key's outputs need several batches, readers put together
+what these found.  The stream's checkpoint lives beside the state.  State paths are
 derived from ``spark.checkpoint.dir``, the shared folder the cluster names.
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,13 @@ class KeyedState:
         batch.write.mode("overwrite").parquet(f"{self.path(part)}/batch={batch_id}")
 
     def landed(self, spark: SparkSession, schema: str, part: str = "landed") -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path(part))
+        """The rows of all batches; none before the first."""
+        try:
+            return spark.read.schema(schema + ", batch int").parquet(self.path(part)).drop("batch")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
 
     def landed_in(self, spark: SparkSession, schema: str, batch_id: int, part: str = "landed") -> DataFrame:
         """The rows of one batch alone."""
@@ -93,10 +100,12 @@ class KeyedState:
 
     def has_output(self, spark: SparkSession) -> bool:
         try:
-            spark.read.parquet(self.path("owners")).limit(1).count()
-            return True
-        except Exception:
+            spark.read.parquet(self.path("owners"))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
+        return True
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

@@ -13,7 +13,7 @@ from shirase.sources.tables import read_table
 from shirase.streaming import audit as sa
 from shirase.streaming import capture as sc
 from shirase.streaming import issues as si
-from shirase.streaming.incremental import new_state_dir
+from shirase.streaming.incremental import KeyedState, new_state_dir
 
 
 def land(df, folder, name):
@@ -55,10 +55,19 @@ def test_audit_stream_equals_batch(spark, data_root):
     land(log.where("fetch_id % 2 = 1"), inbox, "odd-ids")
     sa.audit_fetch_stream(spark, inbox, checks, state_dir)
     land(log.where("fetch_id % 2 = 0"), inbox, "even-ids")
+    land(log.where("fetch_id % 5 = 0"), inbox, "delivered-again")
     state = sa.audit_fetch_stream(spark, inbox, checks, state_dir)
     assert same(sa.current_audit(spark, checks, state), pp.audit_publication(spark, base))
 
 
+def test_audit_of_checks_without_fetches(spark, data_root):
+    checks = read_table(spark, os.path.join(data_root, "sf0.001"), "publish_checks")
+    nothing = KeyedState(new_state_dir(spark, "test_no_fetches"), ["check_id"])
+    found = sa.current_audit(spark, checks, nothing).collect()
+    assert len(found) == checks.count()
+    assert {(x.confirmed, x.attempts, x.last_status, len(x.missing_optional)) for x in found} == {(False, 0, None, 0)}
+
+
 def test_capture_stream_equals_batch_when_links_arrive_late(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     listing = read_table(spark, base, "listing_pages")
@@ -66,9 +75,11 @@ def test_capture_stream_equals_batch_when_links_arrive_late(spark, data_root):
     lst_in = tempfile.mkdtemp(prefix="shirase-listing-")
     art_in = tempfile.mkdtemp(prefix="shirase-article-")
     state_dir = new_state_dir(spark, "test_capture")
-    land(pages, art_in, "all")
+    # Later captures land first, and links last.
+    land(pages.where("fetched_at >= '2021-01-01'"), art_in, "later")
     land(listing.limit(0), lst_in, "none")
     sc.capture_streams(spark, lst_in, art_in, state_dir)
+    land(pages.where("fetched_at < '2021-01-01'"), art_in, "earlier")
     land(listing, lst_in, "all")
     state = sc.capture_streams(spark, lst_in, art_in, state_dir)
     assert same(sc.current_archive(spark, state), pq.capture_issue_archive(spark, base))
