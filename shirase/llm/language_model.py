@@ -2,120 +2,137 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirase.llm.common import table, texts
 
-#: Both models predict each symbol from the three before it.
-ORDER = 4
-SYMBOL_BITS = 6
-#: What each context counts for besides its own symbols, spread over the symbols by their general share.
+#: Texts are dealt to blocks, and pairs to ranges of their hashes, of about so many bytes of text.
+BLOCK_BYTES = 8_000_000
+#: What each pair counts for in both models besides where it stands. Rare pairs so say little.
 SMOOTHING = 4.0
 
-_PUNCTUATION = b".,;:!?'\"-()|*#%$&/<"
-
-
-def _symbols() -> np.ndarray:
-    """The shared vocabulary: the symbol of each byte.
-
-    Letters a-z (in either case), white space, line ends, digits, single marks, other marks,
-    and 14 symbols for the bytes of all further letters.
-    """
-    symbols = np.full(256, 29, np.uint32)
-    for i in range(26):
-        symbols[[65 + i, 97 + i]] = i
-    symbols[[9, 11, 12, 13, 32]] = 26
-    symbols[10] = 27
-    symbols[48:58] = 28
-    for i, mark in enumerate(_PUNCTUATION):
-        symbols[mark] = 30 + i
-    symbols[128:] = 50 + np.arange(128) % 14
-    return symbols
-
-
-SYMBOLS = _symbols()
-N_SYMBOLS = 2**SYMBOL_BITS
-N_GRAMS = N_SYMBOLS**ORDER
-
-
-def n_grams(text: bytes) -> np.ndarray:
-    """The number of the n-gram that ends at each byte; line ends stand before the text."""
-    symbols = SYMBOLS[np.frombuffer(b"\n" * (ORDER - 1) + text, np.uint8)]
-    out = np.zeros(len(text), np.uint32)
-    for i in range(ORDER):
-        out = (out << np.uint32(SYMBOL_BITS)) | symbols[i : i + len(text)]
-    return out
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["n_gram", "target", "background"]
-    for batch in batches:
-        is_target = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-        found = [n_grams(x) for x in texts(batch.column("text"))]
-        parts = []
-        for target in (True, False):
-            own = np.sort(np.concatenate([np.empty(0, np.uint32), *(x for x, t in zip(found, is_target, strict=True) if t == target)]))
-            starts = np.flatnonzero(np.diff(own, prepend=own[:1] + np.uint32(1))) if len(own) else np.empty(0, np.int64)
-            counts = np.diff(starts, append=len(own))
-            parts.append((own[starts].astype(np.int32), counts * target, counts))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], names)
-
-
-def _log_chances(counts: np.ndarray) -> np.ndarray:
-    """The log of each symbol's chance after its context, by n-gram."""
-    by_context = counts.reshape(-1, N_SYMBOLS)
-    general = by_context.sum(axis=0, dtype=np.float64) + 1
-    general = (general / general.sum() * SMOOTHING).astype(np.float32)
-    totals = by_context.sum(axis=1, keepdims=True) + np.float32(SMOOTHING)
-    by_context += general
-    by_context /= totals
-    return np.log(by_context, out=by_context).reshape(-1)
-
-
-def loss_differences(documents: DataFrame, target_ids: DataFrame) -> np.ndarray:
-    """For each n-gram the loss of its last symbol under the target model less that under the background model.
-
-    documents: doc_id and text; target_ids: doc_id of the target texts. The background is all
-    documents. Every n-gram of every document is counted. There are 2**24 n-grams at most.
-    """
-    targets = target_ids.select(F.col("doc_id").alias("_target")).distinct().hint("shuffle_hash")
-    marked = documents.select("doc_id", "text").join(targets, F.col("doc_id") == F.col("_target"), "left")
-    counts = (
-        marked.select("text", F.col("_target").isNotNull().alias("is_target"))
-        .mapInArrow(_counted, "n_gram int, target long, background long")
-        .groupBy("n_gram")
-        .agg(F.sum("target").cast("float").alias("target"), F.sum("background").cast("float").alias("background"))
-        .toArrow()
-    )
-    found = counts.column("n_gram").to_numpy()
-    out = np.zeros(N_GRAMS, np.float32)
-    for name, sign in (("target", -1), ("background", 1)):
-        filled = np.zeros(N_GRAMS, np.float32)
-        filled[found] = counts.column(name).to_numpy()
-        out += sign * _log_chances(filled)
-    return out
+#: Letters of scripts that put no spaces between words, each a token: Thai to Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[฀-႟ក-៿぀-ヿ㐀-鿿豈-﫿ｦ-ﾟ\U00020000-\U0003ffff]")
+_TOKEN = re.compile(r"\w+|[^\w\s]")
+_FACTORS = np.random.default_rng(9).integers(1, 2**63, 2, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Stands after all hashes of pairs, for the count of all tokens.
+_ALL = np.uint64(2**64 - 1)
+
+
+def tokens(text: bytes) -> list[str]:
+    """Words and single marks, in lower case."""
+    found = text.decode("utf-8", "replace").lower()
+    return _TOKEN.findall(found if found.isascii() else _UNSPACED.sub(r" \g<0> ", found))
+
+
+class _Block:
+    """Some documents as pairs: each token with the one before it, hashed, one document after another."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        named = rows.column("names_target").to_numpy()
+        documents = rows.filter(pa.array(~named))
+        self.doc_id = documents.column("doc_id")
+        self.is_target = pa.compute.is_in(self.doc_id, rows.filter(pa.array(named)).column("doc_id"), skip_nulls=True).to_numpy()
+        own = [np.empty(0, np.uint64)]
+        for chunk in documents.column("text").chunks:
+            for found in map(tokens, texts(chunk)):
+                own.append(np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)))
+        self.lengths = np.array([len(x) for x in own[1:]], np.int64)
+        self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        words = np.concatenate(own)
+        before = np.roll(words, 1)
+        before[(np.cumsum(self.lengths) - self.lengths)[self.lengths > 0]] = 0
+        distinct, self.places = np.unique(before * _FACTORS[0] + words * _FACTORS[1], return_inverse=True)
+        self.pairs = np.append(distinct, _ALL)
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each of the distinct pairs stands in the chosen documents, and last the count of their tokens."""
+        here = self.places[chosen[self.document]]
+        out = np.bincount(here, minlength=len(self.pairs))
+        out[-1] = len(here)
+        return out
+
+    def in_own_document(self) -> np.ndarray:
+        """For each token's pair, how often its document holds it."""
+        _, at, counts = np.unique((self.document << 32) | self.places, return_inverse=True, return_counts=True)
+        return counts[at]
+
+
+COUNTS = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("pairs", pa.binary()), ("background", pa.binary()), ("target", pa.binary())])
+TOTALS = pa.schema([("range", pa.int64()), ("block", pa.int64()), ("background", pa.binary()), ("target", pa.binary())])
+
+
+def _counted(rows: pa.Table, ranges: int) -> pa.Table:
+    """The counts of a block's distinct pairs, one row for each range of hashes."""
+    block = _Block(rows)
+    of_range = ((block.pairs >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(of_range, prepend=-1))
+    columns = [block.pairs, block.counts(np.ones(len(block.lengths), bool)), block.counts(block.is_target)]
+    parts = [[x.tobytes() for x in np.split(column, starts[1:])] for column in columns]
+    number = rows.column("block")[0].as_py()
+    return pa.table([of_range[starts], [number] * len(starts), *parts], schema=COUNTS)
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    """For each block its pairs' counts in all blocks, in the order in which the block gave them."""
+    given = [np.frombuffer(x, np.uint64) for x in rows.column("pairs").to_pylist()]
+    _, at = np.unique(np.concatenate(given), return_inverse=True)
+    ends = np.cumsum([len(x) for x in given])[:-1]
+    sums = []
+    for name in ("background", "target"):
+        counts = np.frombuffer(b"".join(rows.column(name).to_pylist()), np.int64)
+        sums.append([x.tobytes() for x in np.split(np.bincount(at, counts)[at].astype(np.int64), ends)])
+    return pa.table([rows.column("range"), rows.column("block"), *sums], schema=TOTALS)
+
+
+def _scored(rows: pa.Table, totals: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray]:
+    block = _Block(rows)
+    totals = totals.sort_by("range")
+    background, target = (np.frombuffer(b"".join(totals.column(x).to_pylist()), np.int64) for x in ("background", "target"))
+    is_target, length, own = block.is_target[block.document], block.lengths[block.document], block.in_own_document()
+    scale = (target[-1] - length * is_target) / np.maximum(1, background[-1] - length)
+    expected = scale * (background[block.places] - own)
+    differences = np.log((expected + SMOOTHING) / (target[block.places] - own * is_target + SMOOTHING))
+    sums = np.bincount(block.document, differences, minlength=len(block.lengths))
+    return block.doc_id, block.lengths, sums / np.maximum(1, block.lengths)
 
 
 def cross_entropy_differences(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Per document: doc_id, n_tokens and score, the mean loss difference of its tokens in nats.
 
-    A token is one byte's symbol. The lower the score, the more a text is like the target texts
-    and unlike the rest. A null or empty text has no tokens and the score 0. Each row is
-    scored, also where rows repeat.
-    """
-    differences = loss_differences(documents, target_ids)
+    documents: doc_id and text; target_ids: doc_id of the target texts. A token is a word, a
+    mark, or a letter of a script without spaces. The lower the score, the more a text is like
+    the target texts and unlike the rest. A null or empty text has no tokens and the score 0.
+    Each row is scored, also where rows repeat.
 
-    def scores(column: pa.Array) -> pa.Array:
-        return pa.array([float(differences[n_grams(x)].mean(dtype=np.float64)) if x else 0.0 for x in texts(column)], pa.float64())
+    Both models give the chance of each pair of neighbouring tokens, by counts with the same
+    addition. The background is all documents; its counts are scaled to the size of the target
+    texts, as the addition would else weigh less there. A document's own pairs are left out of
+    both models, or target texts would be known by heart.
 
-    return documents.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_tokens"), F.arrow_udf(scores, "double")("text").alias("score")
-    )
+    The models are tables of all distinct pairs, and grow with the documents. Blocks of documents
+    send the counts of their distinct pairs to ranges of hashes, where they are summed, and get
+    the sums back. So a frequent pair is sent once a block, not once a text.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES) or 1
+    kind = documents.schema["doc_id"].dataType
+    named = target_ids.select(F.col("doc_id").cast(kind).alias("doc_id"), F.lit(None).cast("string").alias("text"), F.lit(True).alias("names_target"))
+    rows = documents.select("doc_id", "text", F.lit(False).alias("names_target")).union(named)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    counts = rows.groupBy("block").applyInArrow(lambda x: _counted(x, blocks), "range long, block long, pairs binary, background binary, target binary")
+    totals = counts.groupBy("range").applyInArrow(_summed, "range long, block long, background binary, target binary")
+
+    def scores(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("doc_id", "n_tokens", "score"), _scored(rows, totals), strict=True)))
+
+    return rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(scores, f"doc_id {kind.simpleString()}, n_tokens long, score double")
 
 
 def documents_by_target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:

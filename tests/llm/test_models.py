@@ -151,21 +151,29 @@ def test_few_documents_say_little_about_a_site(spark):
     assert found[0].quality > 0.9 and found[50].quality < 0.2
 
 
-def test_losses_by_counting(spark):
-    """The score of a text from counts of its n-grams, in plain Python."""
-    texts = ["abab abab.", "xyz xyz xyz", "", "abab 12"]
-    targets = spark.createDataFrame([(0, "x"), (0, "y")], "doc_id long, text string")
-    found = {x.doc_id: x.score for x in language_model.cross_entropy_differences(documents(spark, texts), targets).collect()}
-    symbols = [[int(language_model.SYMBOLS[b]) for b in b"\n\n\n" + x.encode()] for x in texts]
-
-    def chance(corpus, context, symbol):
-        grams = [tuple(s[i : i + 4]) for s in corpus for i in range(len(s) - 3)]
-        general = (sum(g[3] == symbol for g in grams) + 1) / (len(grams) + 64)
-        return (grams.count((*context, symbol)) + 4 * general) / (sum(g[:3] == context for g in grams) + 4)
-
-    for i, own in enumerate(symbols):
-        losses = [math.log(chance(symbols, tuple(own[j : j + 3]), own[j + 3]) / chance(symbols[:1], tuple(own[j : j + 3]), own[j + 3])) for j in range(len(own) - 3)]
-        assert found[i] == pytest.approx(np.mean(losses) if losses else 0, abs=1e-4)
+def test_losses_by_counting(spark, monkeypatch):
+    """The score of a text from counts of pairs in all other texts, in plain Python."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20)
+    texts = ["Ab ab, cd ab.", "xy z xy z xy", "", "ab cd 12", "cd ab ef", None, "日本の本"]
+    targets = spark.createDataFrame([(0, "x"), (0, "y"), (4, "z")], "doc_id long, text string")
+    found = {x.doc_id: x for x in language_model.cross_entropy_differences(documents(spark, texts), targets).collect()}
+    split = [["ab", "ab", ",", "cd", "ab", "."], ["xy", "z", "xy", "z", "xy"], [], ["ab", "cd", "12"], ["cd", "ab", "ef"], [], ["日", "本", "の", "本"]]
+    pairs = [list(zip(["", *x], x, strict=False)) for x in split]
+    for i, own in enumerate(pairs):
+        rest, target = (sum((pairs[j] for j in chosen if j != i), []) for chosen in (range(len(pairs)), (0, 4)))
+        losses = [math.log((rest.count(x) * len(target) / len(rest) + 4) / (target.count(x) + 4)) for x in own]
+        assert found[i].n_tokens == len(own)
+        assert found[i].score == pytest.approx(np.mean(losses) if losses else 0, abs=1e-9)
+
+
+def test_word_order_and_unspaced_scripts_tell_texts_apart(spark):
+    """Made-up texts of the same words or letters, in the order of the targets or in another."""
+    kinds = [("red fox sees big dog", "dog big sees fox red"), ("猫は魚を食べる", "る食べを魚は猫")]
+    for like, unlike in kinds:
+        texts = [like, unlike] * 20
+        targets = spark.createDataFrame([(i,) for i in range(0, 20, 2)], "doc_id long")
+        found = {x.doc_id: x.score for x in language_model.cross_entropy_differences(documents(spark, texts), targets).collect()}
+        assert max(found[i] for i in range(0, 40, 2)) < min(found[i] for i in range(1, 40, 2)) - 0.3
 
 
 def accuracy_by_rank(labels, scores):
