@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shirase.llm.common import checkpointed, table, texts
@@ -20,18 +20,15 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 #: How the vocabulary's byte pairs expect a text to be split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A sequence with no more unused tokens than this is not packed again.
-NEARLY_FULL_GAP = 8
-#: Pieces that are packed together, sequences that a task passes on, and tasks that meet in the next round.
-CHUNK_PIECES = 200_000
+PIECES = 200_000
 PASSED_ON = 1024
 FAN_IN = 8
 
 PIECES = pa.schema(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
 )
-PLACES = pa.schema([("sequence_id", pa.int64()), ("offset", pa.int64())])
-SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+NUMBERED = pa.schema([*PIECES, ("task", pa.int32()), ("nth", pa.int64())])
+SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def vocabulary(path: str) -> dict[bytes, int]:
@@ -53,69 +50,70 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Itera
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), PIECES.types, strict=True)], schema=PIECES) if rows else pa.RecordBatch.from_pylist([], PIECES)
 
 
-def best_fit(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each item's bin and offset there, and each bin's unused room.
-
-    Items go, from long to short, where they leave the least room.
-    """
-    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    room: list[int] = []
-    by_room: list[list[int]] = [[] for _ in range(SEQUENCE_TOKENS + 1)]
-    some = 0  # bit r: there is a bin with room r
-    for item in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[item])
-        if fits := some >> length:
-            at = length + (fits & -fits).bit_length() - 1
-            into = by_room[at].pop()
-            if not by_room[at]:
-                some ^= 1 << at
-        else:
-            at, into = SEQUENCE_TOKENS, len(room)
-            room.append(at)
-        bins[item], offsets[item] = into, SEQUENCE_TOKENS - at
-        room[into] = at - length
-        by_room[at - length].append(into)
-        some |= 1 << (at - length)
-    return bins, offsets, np.array(room, np.int64)
-
-
-def _packed(batches: Iterator[pa.RecordBatch], level: int, last: bool) -> Iterator[pa.RecordBatch]:
-    """The pieces with their places. Without a place: those of the emptiest bins, for the next round."""
-    count = 0
-
-    def packed(table: pa.Table, end: bool) -> tuple[pa.Table, pa.Table | None]:
-        nonlocal count
-        bins, offsets, room = best_fit(table.column("length").to_numpy())
-        open_bins = np.flatnonzero(room > NEARLY_FULL_GAP)
-        open_bins = open_bins[np.argsort(-room[open_bins], kind="stable")][:PASSED_ON]
-        is_open = np.zeros(len(room), bool)
-        is_open[open_bins] = not (last and end)
-        first = (level << 56) + (TaskContext.get().partitionId() << 32) + count
-        count += len(room)
-        places = [pa.array(x, pa.int64(), mask=is_open[bins]) for x in (first + bins, offsets)]
-        out = table.select(PIECES.names)
-        for name, column in zip(PLACES.names, places, strict=True):
-            out = out.append_column(name, column)
-        stays = pa.array(is_open[bins])
-        return (out, None) if end else (out.filter(pa.compute.invert(stays)), table.filter(stays))
-
-    held: list[pa.Table] = []
-    for batch in batches:
-        held.append(pa.Table.from_batches([batch]).select(PIECES.names))
-        if sum(map(len, held)) >= CHUNK_PIECES:
-            done, rest = packed(pa.concat_tables(held), False)
-            yield from done.combine_chunks().to_batches()
-            held = [rest]
-    if sum(map(len, held)):
-        yield from packed(pa.concat_tables(held), True)[0].combine_chunks().to_batches()
+def _numbered(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """The pieces, each with its task and its number among the task's pieces of that length."""
+    task = TaskContext.get().partitionId()
+    seen = np.zeros(SEQUENCE_TOKENS + 1, np.int64)
+    for batch in _pieces(batches, ranks):
+        lengths = batch.column("length").to_numpy()
+        counts = np.bincount(lengths, minlength=len(seen))
+        nth = np.empty(len(lengths), np.int64)
+        order = np.argsort(lengths, kind="stable")
+        nth[order] = np.arange(len(lengths)) + (seen - np.cumsum(counts) + counts)[lengths[order]]
+        seen += counts
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(nth), task, np.int32)), pa.array(nth)], schema=NUMBERED)
 
 
-def _first_round(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    return lambda batches: _packed(_pieces(batches, ranks), 0, False)
+def best_fit(counts: np.ndarray) -> np.ndarray:
+    """A plan for counts[n] pieces of each length n: they go, from long to short, where they leave the least room.
 
-
-def _next_round(level: int, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    return lambda batches: _packed(batches, level, last)
+    Its rows are sorted: length, number of the first piece of that length that the row is for,
+    first sequence, offset there, and how many such pieces each sequence takes. Sequences that
+    are filled alike are planned as one, so the work depends on the lengths, not on the pieces.
+    """
+    plan = []
+    sequences = 0
+    by_room: list[list[tuple[int, int]]] = [[] for _ in range(SEQUENCE_TOKENS + 1)]  # first sequence and how many
+    some = 0  # bit r: there is a sequence with room r
+    for length in range(SEQUENCE_TOKENS, 0, -1):
+        nth, count = 0, int(counts[length])
+        while nth < count:
+            if fits := some >> length:
+                room = length + (fits & -fits).bit_length() - 1
+                first, alike = by_room[room].pop()
+                if not by_room[room]:
+                    some ^= 1 << room
+            else:
+                room, first, alike = SEQUENCE_TOKENS, sequences, -(-(count - nth) // (SEQUENCE_TOKENS // length))
+                sequences += alike
+            each = room // length
+            plan.append((length, nth, first, SEQUENCE_TOKENS - room, each))
+            placed = min(count - nth, alike * each)
+            full, over = divmod(placed, each)
+            nth += placed
+            rests = [(room - each * length, first, full), (room - over * length, first + full, int(over > 0))]
+            rests.append((room, first + full + (over > 0), alike - full - (over > 0)))
+            for left, start, number in rests:
+                if number:
+                    by_room[left].append((start, number))
+                    some |= 1 << left
+    return np.array(sorted(plan), np.int64).reshape(-1, 5)
+
+
+def places(plan: np.ndarray, lengths: np.ndarray, nth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of the nth pieces of the lengths."""
+    row = plan[np.searchsorted((plan[:, 0] << 48) + plan[:, 1], (lengths << 48) + nth, side="right") - 1]
+    into, place = np.divmod(nth - row[:, 1], row[:, 4])
+    return row[:, 2] + into, row[:, 3] + place * lengths
+
+
+def _placed(plan: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = places(plan, batch.column("length").to_numpy(), batch.column("nth").to_numpy())
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in PIECES.names), *map(pa.array, found)], [*PIECES.names, "sequence_id", "offset"])
+
+    return placed
 
 
 def pack_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -126,22 +124,20 @@ def pack_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     shorter. Each row is packed, also where rows repeat. sequence_id and offset say where a
     piece lies; sequences have no gaps before their end.
 
-    Each task packs its own pieces by best fit and closes the sequences that are nearly full.
-    The documents of its emptiest ones, a bounded number, go on to the next round, where those
-    of eight tasks meet, until one task is left. (Whole sequences could not be merged: after
-    best fit, any two of them hold more than one sequence together.)
+    All pieces are packed together by best fit. The plan needs only the number of pieces of each
+    length; a piece finds its place there by its number among all pieces of its length.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rounds = [checkpointed(docs.mapInArrow(_first_round(vocabulary(vocabulary_path)), SCHEMA))]
-    tasks, last = max(1, rounds[0].rdd.getNumPartitions()), False
-    while not last:
-        tasks, last = -(-tasks // FAN_IN), tasks <= FAN_IN
-        waiting = rounds[-1].where("sequence_id is null").repartition(tasks)
-        rounds.append(checkpointed(waiting.mapInArrow(_next_round(len(rounds), last), SCHEMA)))
-    out = rounds[0].where("sequence_id is not null")
-    for packed in rounds[1:]:
-        out = out.union(packed.where("sequence_id is not null"))
-    return out
+    ranks = vocabulary(vocabulary_path)
+    pieces = checkpointed(docs.mapInArrow(lambda batches: _numbered(batches, ranks), f"{SCHEMA}, task int, nth long"))
+    of_task = pieces.groupBy("length", "task").agg(F.count("*").alias("count"))
+    counts = np.zeros(SEQUENCE_TOKENS + 1, np.int64)
+    for length, count in of_task.groupBy("length").agg(F.sum("count")).collect():
+        counts[length] = count
+    up_to_task = F.sum("count").over(Window.partitionBy("length").orderBy("task"))
+    earlier = of_task.select("length", "task", (up_to_task - F.col("count")).alias("earlier"))
+    numbered = pieces.join(earlier, ["length", "task"]).withColumn("nth", F.col("nth") + F.col("earlier"))
+    return numbered.mapInArrow(_placed(best_fit(counts)), f"{SCHEMA}, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
