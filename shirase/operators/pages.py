@@ -20,14 +20,26 @@ from shirase.functions.html import locate_content
 from shirase.functions.text import KANJI, fold_digits, rstrip_ws, strip_ws
 from shirase.profile import DEFAULT_PROFILE, Profile
 
-COMMENT = r"(?s)<!--.*?-->"
-# Attributes up to the end of a tag; a quoted value may hold a >.
-ATTRIBUTES = r"""(?:\s(?:[^>"']|"[^"]*"|'[^']*')*)?"""
+# What a browser doesn't show: comments, scripts and styles.
+UNSEEN = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
+# Attributes up to the end of a tag; a quoted value may hold a >. Nothing here gives back what it
+# has matched, so tags of any length pass.
+ATTRIBUTES = r"""(?:\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+)?"""
 ANCHOR = rf"(?is)<a{ATTRIBUTES}>.*?</a\s*>"
-HREF = r"""(?is)^<a\s(?:(?:[^>"']|"[^"]*"|'[^']*')*?\s)?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+HREF = r"""(?is)^<a(?:[^>"'\s]++|"[^"]*+"|'[^']*+'|\s++(?!href\s*=))*+\s+href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 ANCHOR_TAGS = rf"(?is)^<a{ATTRIBUTES}>|</a\s*>$"
 
 
+def anchor_href(anchor: F.Column) -> F.Column:
+    """An anchor's href as written; NULL if it has none or an empty one."""
+    return F.coalesce(*(F.nullif(F.regexp_extract(anchor, HREF, i), F.lit("")) for i in (1, 2, 3)))
+
+
+def anchor_text(anchor: F.Column) -> F.Column:
+    """An anchor's text without tags, trimmed."""
+    return strip_ws(F.regexp_replace(F.regexp_replace(anchor, ANCHOR_TAGS, ""), r"<[^>]*>", ""))
+
+
 def issue_links(listing_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Issue links of each listing page in document order, repeats kept.
 
@@ -38,20 +50,13 @@ def issue_links(listing_pages: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
         "page_id",
         F.col("url").alias("page_url"),
         F.col("fetched_at").alias("page_fetched_at"),
-        F.regexp_extract_all(F.regexp_replace("html", COMMENT, ""), F.lit(ANCHOR), 0).alias("anchors"),
+        F.regexp_extract_all(F.regexp_replace("html", UNSEEN, ""), F.lit(ANCHOR), 0).alias("anchors"),
     )
     parsed = anchors.select(
         "page_id", "page_url", "page_fetched_at",
         F.transform(
             "anchors",
-            lambda a: F.struct(
-                F.coalesce(
-                    F.nullif(F.regexp_extract(a, HREF, 1), F.lit("")),
-                    F.nullif(F.regexp_extract(a, HREF, 2), F.lit("")),
-                    F.nullif(F.regexp_extract(a, HREF, 3), F.lit("")),
-                ).alias("url"),
-                strip_ws(F.regexp_replace(F.regexp_replace(a, ANCHOR_TAGS, ""), r"<[^>]*>", "")).alias("title"),
-            ),
+            lambda a: F.struct(anchor_href(a).alias("url"), anchor_text(a).alias("title")),
         ).alias("anchors"),
     )
     kept = parsed.select(

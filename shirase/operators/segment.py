@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from shirase.functions.text import KANJI, WS, built_once, collapse_ws, contains_any, lstrip_ws, remove_ws, strip_ws
 from shirase.profile import DEFAULT_PROFILE, Profile
 
-HEAD_OPEN = "\ue000"
-HEAD_CLOSE = "\ue001"
-
-
 def flag_holiday(issues: DataFrame, profile: Profile = DEFAULT_PROFILE, text_col: str = "text") -> DataFrame:
     """Add ``holiday``: the text announces that no column was published."""
     return issues.withColumn("holiday", contains_any(text_col, profile.holiday_keywords))
@@ -31,88 +27,44 @@ def flag_holiday(issues: DataFrame, profile: Profile = DEFAULT_PROFILE, text_col
 def segment_body(body: F.Column, marker: str = "さん（") -> F.Column:
     """Split a body, packed or not, into trimmed non-blank lines (array<string>).
 
-    Breaks go before every ``■`` outside a paired heading, after a paired
-    heading glued to what follows, before every ``◇``, and after a ``。``
-    that is followed by a kanji, at most 40 characters and the notice marker.
-    A heading glued after notice text keeps no break and stays on that line.
+    The body is taken as a run of paired headings, single marks and the text between. A single
+    ``■`` starts a line, and so does what touches the end of a heading; a heading glued after
+    notice text stays on that line. Lines also start at every ``◇``, and after a ``。`` that is
+    followed by a kanji, at most 40 characters and the notice marker.
     """
-    b = F.regexp_replace(body, rf"(?U)■({WS}*[^\n■]{{1,20}}?{WS}*)■", f"{HEAD_OPEN}$1{HEAD_CLOSE}")
-    b = F.regexp_replace(b, r"(?<!\n)■", "\n■")
-    b = F.translate(b, HEAD_OPEN + HEAD_CLOSE, "■■")
-    b = F.regexp_replace(b, rf"(?U)(■[^\n■]{{0,30}}?■)(?=[^\s\x{{1c}}-\x{{1f}}])", "$1\n")
-    b = F.regexp_replace(b, r"(?<!\n)◇", "\n◇")
-    b = F.regexp_replace(b, rf"。(?!\n)(?={KANJI}[^。\n]{{0,40}}?{marker})", "。\n")
-    lines = F.transform(F.split(b, "\n", -1), lambda x: strip_ws(x))
-    return F.filter(lines, lambda x: x != F.lit(""))
-
-
-def _is_heading_line(x: F.Column) -> F.Column:
-    return x.rlike(r"^■[^■]*■")
-
-
-def _heading_text(x: F.Column) -> F.Column:
-    return collapse_ws(F.regexp_extract(x, r"^■([^■]*)■", 1))
+    # White space after a heading belongs to its piece: one that ends in a mark touches what follows.
+    pieces = F.regexp_extract_all(body, F.lit(rf"(?U)■{WS}*[^\n■]{{1,20}}?{WS}*■{WS}*|[^■]++|■"), 0)
+    placed = F.transform(
+        pieces,
+        lambda x: F.when(x == "■", "\n■").when(x.rlike(r"^■[^\n■]{0,30}■$"), F.concat(x, F.lit("\n"))).otherwise(x),
+    )
+    lines = F.split(F.array_join(placed, ""), rf"\n|(?=◇)|(?<=。)(?={KANJI}[^。\n◇]{{0,40}}?{marker})", -1)
+    return F.filter(F.transform(lines, lambda x: strip_ws(x)), lambda x: x != F.lit(""))
 
 
 def repair_headings(lines: F.Column, marker: str = "さん（") -> F.Column:
     """Recognise region headings in an issue's lines, mending split ones.
 
-    Returns array<struct<line, heading>>.  ``■ 甲 府`` followed by a lone
-    ``■`` becomes one heading and the lone mark goes; a ``■`` line without a
-    notice followed by a ``■``-prefixed notice is a heading, and the notice
-    loses its mark.  ``heading`` is NULL for lines that are not headings.
+    Returns array<struct<line, heading>>; ``heading`` is NULL for lines that are none. A line
+    with one ``■``, at its start, takes in a next line that is only ``■``. Before a notice that
+    starts with ``■``, such a line is a heading as it stands, and the notice loses its mark.
     """
-    return repair_flagged(split_flags(lines, marker), marker)
+    closed = F.regexp_replace(F.array_join(lines, "\n"), r"(?md)^(■[^■\n]*)\n■$", "$1 ■")
+    # Each match is one line, or an open heading and the marked notice after it.
+    before_notice = rf"^■(?:(?!{marker})[^■\n])*+\n■[^\n]*?{marker}[^\n]*"
+    matches = F.regexp_extract_all(closed, F.lit(rf"(?md){before_notice}|^[^\n]+"), 0)
 
+    def whole(line: F.Column) -> F.Column:
+        heading = F.when(line.rlike("^■[^■]*■"), collapse_ws(F.regexp_extract(line, "^■([^■]*)■", 1)))
+        return F.struct(line.alias("line"), heading.alias("heading"))
 
-def split_flags(lines: F.Column, marker: str = "さん（") -> F.Column:
-    """Per line: the line and whether it opens a heading closed by a lone ``■``
-    on the next line (``joins``)."""
-    def joins(x, nxt):
-        return F.coalesce(
-            x.startswith("■") & ~_is_heading_line(x) & ~x.endswith("■") & (nxt == F.lit("■")), F.lit(False)
-        )
-
-    return F.transform(lines, lambda x, i: F.struct(x.alias("line"), joins(x, F.get(lines, i + 1)).alias("joins")))
-
-
-def repair_flagged(flagged: F.Column, marker: str = "さん（") -> F.Column:
-    """Apply the two heading repairs to lines flagged by :func:`split_flags`."""
-    def at(i):
-        return F.get(flagged, i)
-
-    def marks_notice(i):
-        """Line i is a bare heading and line i+1 a ``■``-prefixed notice."""
-        x, nxt = at(i)["line"], at(i + 1)["line"]
-        return F.coalesce(
-            ~F.coalesce(at(i - 1)["joins"], F.lit(False))
-            & ~at(i)["joins"]
-            & x.startswith("■")
-            & ~_is_heading_line(x)
-            & (F.instr(x, marker) == 0)
-            & nxt.startswith("■")
-            & (F.instr(nxt, marker) > 0),
-            F.lit(False),
-        )
-
-    def build(s, i):
-        x = s["line"]
-        line = (
-            F.when(s["joins"], F.concat(x, F.lit(" ■")))
-            .when(marks_notice(i - 1), strip_ws(F.regexp_replace(x, "^■", "")))
-            .otherwise(x)
-        )
-        split_text = collapse_ws(F.regexp_replace(x, "^■+", ""))
-        heading = (
-            F.when(marks_notice(i) & (split_text != F.lit("")), split_text)
-            .when(_is_heading_line(line), _heading_text(line))
-            .otherwise(F.lit(None).cast("string"))
-        )
-        consumed = F.coalesce(at(i - 1)["joins"], F.lit(False))
-        return F.struct(line.alias("line"), heading.alias("heading"), consumed.alias("consumed"))
+    def rows(match: F.Column) -> F.Column:
+        heading = F.substring_index(match, "\n", 1)
+        opened = F.struct(heading.alias("line"), collapse_ws(F.substring(heading, 2, 1 << 30)).alias("heading"))
+        notice = strip_ws(F.regexp_extract(match, r"\n■([^\n]*)", 1))
+        return F.when(F.contains(match, F.lit("\n")), F.array(opened, whole(notice))).otherwise(F.array(whole(match)))
 
-    kept = F.filter(F.transform(flagged, build), lambda s: ~s["consumed"])
-    return F.transform(kept, lambda s: F.struct(s["line"].alias("line"), s["heading"].alias("heading")))
+    return F.flatten(F.transform(matches, rows))
 
 
 def explode_lines(df: DataFrame, array_col: str, keep: list[str]) -> DataFrame:
@@ -140,10 +92,7 @@ def repaired_lines(issues: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
     seg = issues.where(~F.col("holiday")).select(
         "issue_id", "issue_date", built_once(("segment", m), lambda: segment_body(F.col("body"), m)).alias("lines")
     )
-    # The line array is a column of its own: the repair looks at neighbours
-    # by index and must not re-run the segmentation for every access.
-    seg = seg.select("issue_id", "issue_date", built_once(("flags", m), lambda: split_flags(F.col("lines"), m)).alias("flagged"))
-    seg = seg.select("issue_id", "issue_date", built_once(("repair", m), lambda: repair_flagged(F.col("flagged"), m)).alias("items"))
+    seg = seg.select("issue_id", "issue_date", built_once(("repair", m), lambda: repair_headings(F.col("lines"), m)).alias("items"))
     return explode_lines(seg, "items", ["issue_id", "issue_date"]).select(
         "issue_id", "issue_date", "pos", F.col("item.line").alias("line"), F.col("item.heading").alias("heading")
     )

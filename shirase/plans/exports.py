@@ -192,15 +192,17 @@ def write_notice_csv_job(spark: SparkSession, base_dir: str, out_dir: str, profi
 
 
 def write_by_municipality_job(spark: SparkSession, base_dir: str, out_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """One file per issue and sheet, each holding the sheet's notices in position order."""
+    """One file per issue and sheet, each holding the sheet's notices in position order.
+
+    A rerun replaces them all, so that no sheet stays of an issue that a later capture changed.
+    """
     _, notices = iq._notices(spark, base_dir, profile)
     rows = rp.municipality_slices(notices, keep=tuple(notices.columns)).withColumn(
         "issue_file", F.regexp_replace("issue_id", "/", "_")
     )
-    (rows.repartition("issue_file", "slice").sortWithinPartitions("issue_file", "slice", "position")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("issue_file", "slice").parquet(out_dir))
-    return spark.read.parquet(out_dir).select("issue_id", "slice", "seq", "position")
+    sheets = rows.repartition("issue_file", "slice").sortWithinPartitions("issue_file", "slice", "position")
+    sinks.write_table(sheets, out_dir, partition_by=["issue_file", "slice"], whole=True)
+    return sinks.read_back(rows, out_dir).select("issue_id", "slice", "seq", "position")
 
 
 def backfill_issue_range_job(spark: SparkSession, base_dir: str, out_dir: str, start=DEFAULT_START, end=DEFAULT_END,

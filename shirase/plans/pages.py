@@ -292,8 +292,8 @@ GROUP BY article_id
 EXTRACT_ISSUE_LINKS_SQL = r"""
 WITH a AS (
   SELECT page_id, fetched_at,
-         unnest(regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>.*?</a\s*>')) AS anchor,
-         generate_subscripts(regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>.*?</a\s*>'), 1) AS k
+         unnest(regexp_extract_all(regexp_replace(html, '(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>', '', 'g'), '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>.*?</a\s*>')) AS anchor,
+         generate_subscripts(regexp_extract_all(regexp_replace(html, '(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>', '', 'g'), '(?is)<a(?:\s(?:[^>"'']|"[^"]*"|''[^'']*'')*)?>.*?</a\s*>'), 1) AS k
   FROM listing_pages),
 p AS (
   SELECT page_id, fetched_at, k,

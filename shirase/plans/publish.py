@@ -94,16 +94,18 @@ def publish_site_posts_job(spark: SparkSession, base_dir: str, posts_dir: str, p
 
 
 def upsert_posts_job(spark: SparkSession, base_dir: str, posts_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Write changed posts into the posts table, one partition per path.
+    """Bring the posts table up to date, one partition per path; return the site's posts.
 
-    Dynamic partition overwrite replaces exactly the changed paths; all other
-    paths keep their files.
+    The table holds every post of the site. Only paths whose post it lacks or has otherwise are
+    written; all others keep their files.
     """
-    commits = read_table(spark, base_dir, "site_commits")
-    posts = restamped(read_table(spark, base_dir, "export_files"), profile)
-    changed = pb.changed(posts, commits)
-    sinks.write_table(changed.select("path", "content", "change"), posts_dir, partition_by=["path"])
-    return pb.upsert(changed, commits)
+    site = upsert_posts(spark, base_dir, profile)
+    sinks.append_nothing(site, posts_dir, partition_by=["path"])
+    digest = F.sha2(F.concat_ws("\n", "source", "content"), 256)
+    written = sinks.read_back(site, posts_dir).select("path", digest.alias("digest"))
+    news = sinks.kept(site.withColumn("digest", digest).join(written, ["path", "digest"], "left_anti").select(*site.columns))
+    sinks.write_table(news, posts_dir, partition_by=["path"])
+    return site
 
 
 def audit_publication(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shirase.functions.dates import days_around
+from shirase.functions.text import fold_digits, remove_ws
 from shirase.plans import issues as iq
 from shirase.profile import DEFAULT_PROFILE, Profile
 
 SERVICES = ("wake", "funeral")
-# A notice may still name a service of so many days before its issue.
-DAYS_BACK = 7
 DAY = r"(?:([0-9]{1,2})月)?([0-9]{1,2})日"
-TIME = r"日[^0-9]*?(午前|午後)?([0-9]{1,2})時(半|[0-9]{1,2}分)?"
-FULL_WIDTH = "０１２３４５６７８９"
+# The first day, and the time right after it.
+TIME = rf"^(?:(?!{DAY}).)*+{DAY}(?:(正午)|(午前|午後)([0-9]+)時(?:(半)|([0-9]+)分)?)"
 
 
 def _number(text: Column, pattern: str, group: int) -> Column:
@@ -21,42 +21,36 @@ def _number(text: Column, pattern: str, group: int) -> Column:
 
 
 def service_day(text: Column, issue_date: Column) -> Column:
-    """The first day that the text can mean, from a week before the issue on.
+    """The date nearest to the issue that the first day in the text can mean; of two, the later.
 
-    The text has the day of the month and sometimes the month (``１２月３日``).
-    NULL if it has neither, or if there is no such day within a year.
+    The text has the day of the month and sometimes the month (``12月3日``). NULL if it has
+    neither, or if there is no such date.
     """
-    start = F.date_sub(issue_date, DAYS_BACK)
-    month, day = _number(text, DAY, 1), _number(text, DAY, 2)
-    days = F.transform(F.sequence(F.lit(0), F.lit(12)), lambda i: F.date_add(F.add_months(F.trunc(start, "month"), i), day - 1))
-    return F.get(
-        F.filter(days, lambda x: (x >= start) & (F.dayofmonth(x) == day) & (month.isNull() | (F.month(x) == month))), F.lit(0)
-    )
+    days = days_around(_number(text, DAY, 1), _number(text, DAY, 2), issue_date)
+    return F.array_min(F.transform(days, lambda d: F.struct(F.abs(F.datediff(d, issue_date)), F.datediff(issue_date, d), d.alias("day"))))["day"]
 
 
 def service_minute(text: Column) -> Column:
-    """Minutes from midnight to the service; NULL if the text has no time."""
-    half, hour, past = F.regexp_extract(text, TIME, 1), _number(text, TIME, 2), F.regexp_extract(text, TIME, 3)
-    hours = F.when(half == "", hour).otherwise(hour % 12 + F.when(half == "午後", 12).otherwise(0))
-    minutes = F.when(past == "", 0).when(past == "半", 30).otherwise(F.rtrim(past, F.lit("分")).try_cast("int"))
-    return F.when(text.contains("正午"), 12 * 60).when((hours < 24) & (minutes < 60), hours * 60 + minutes)
+    """Minutes from midnight to the service; NULL unless a time follows the first day."""
+    part = lambda group: F.regexp_extract(text, TIME, group)
+    # Groups 1 to 4 are those of DAY, which the pattern holds twice.
+    hour, past = part(7).try_cast("int"), part(9).try_cast("int")
+    minutes = F.when(part(8) == "半", 30).when(part(9) == "", 0).when(past < 60, past)
+    return F.when(part(5) == "正午", 12 * 60).when(hour < 12, (hour + F.when(part(6) == "午後", 12).otherwise(0)) * 60 + minutes)
 
 
 def services(notices: DataFrame) -> DataFrame:
     """A row for each wake and funeral that a notice gives a text for.
 
-    ``starts_on`` is its day and ``starts_at`` its time; both are NULL where the
-    text doesn't tell them, so that nothing said is lost.
+    ``starts_at`` is NULL where the text doesn't tell the day and time, so that nothing said is lost.
     """
-    each = F.explode(F.array(*(F.struct(F.lit(x).alias("service"), F.col(x).alias("announced")) for x in SERVICES)))
-    told = notices.select("issue_id", "issue_date", "seq", "name", "municipality", "venue", each.alias("s")).select(
-        "*", "s.service", "s.announced", F.translate("s.announced", FULL_WIDTH, "0123456789").alias("text")
-    )
-    dated = told.where("announced <> ''").withColumn("starts_on", service_day(F.col("text"), F.col("issue_date")))
-    minutes = F.make_dt_interval(mins=service_minute(F.col("text")))
-    return dated.select(
-        "issue_id", "seq", "name", "service", "starts_on",
-        (F.col("starts_on").cast("timestamp_ntz") + minutes).alias("starts_at"), "venue", "municipality", "announced",
+    each = F.explode(F.array(*(F.struct(F.lit(x).alias("service"), F.col(x).alias("text")) for x in SERVICES)))
+    told = notices.select("issue_id", "issue_date", "seq", "venue", each.alias("s")).where("s.text <> ''")
+    told = told.withColumn("plain", fold_digits(remove_ws(F.col("s.text"))))
+    starts_on = service_day(F.col("plain"), F.col("issue_date")).cast("timestamp_ntz")
+    return told.select(
+        "issue_id", "seq", "s.service", F.col("s.text").alias("service_text"),
+        (starts_on + F.make_dt_interval(mins=service_minute(F.col("plain")))).alias("starts_at"), "venue",
     )
 
 

@@ -49,15 +49,20 @@ def test_archive_job_round_trip(spark, data_root, scratch_dir):
 def test_posts_job_replaces_only_changed_paths(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.01")
     posts_dir = os.path.join(scratch_dir, "posts")
+    files = lambda: {p: os.path.getmtime(p) for p in glob.glob(os.path.join(posts_dir, "path=*", "*.parquet"))}
+    expected = sorted(map(tuple, publish.upsert_posts_job(spark, base, posts_dir).collect()))
+    stored = lambda: sorted(map(tuple, spark.read.parquet(posts_dir).select("path", "content", "source").collect()))
+    assert stored() == expected == sorted(map(tuple, publish.upsert_posts(spark, base).collect()))
+    # The next run mends the one post that differs; the others keep their files.
+    before, path = files(), expected[0][0]
+    other = spark.createDataFrame([(path, "other", "site")], "path string, content string, source string")
+    other.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("path").parquet(posts_dir)
     publish.upsert_posts_job(spark, base, posts_dir)
-    before = {os.path.basename(os.path.dirname(p)) for p in glob.glob(os.path.join(posts_dir, "path=*", "*.parquet"))}
-    changed = publish.changed_posts(spark, base).count()
-    assert len(before) == changed
-    # Writing an unrelated post leaves the others' files in place.
-    extra = spark.createDataFrame([("_posts/zz/2030-01-01-x.md", "c", "new")], "path string, content string, change string")
-    extra.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("path").parquet(posts_dir)
-    after = {os.path.basename(os.path.dirname(p)) for p in glob.glob(os.path.join(posts_dir, "path=*", "*.parquet"))}
-    assert before < after
+    assert stored() == expected
+    assert len(before.keys() - files().keys()) == 1
+    after = files()
+    publish.upsert_posts_job(spark, base, posts_dir)
+    assert files() == after
 
 
 def test_outbox_job(spark, data_root, scratch_dir):

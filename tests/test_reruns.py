@@ -37,6 +37,12 @@ def test_export_job(spark, scratch_dir, twice):
     assert len(posts) == 2 and sum("休刊日" in x for x in posts.values()) == 1
 
 
+def test_sheet_job(spark, scratch_dir, twice):
+    out = os.path.join(scratch_dir, "out")
+    issues_with_sheets = [exports.write_by_municipality_job(spark, base, out).select("issue_id").distinct().count() for base in twice]
+    assert issues_with_sheets == [2, 1]
+
+
 def test_backfill_job(spark, scratch_dir, twice):
     out = os.path.join(scratch_dir, "out")
     exports.backfill_issue_range_job(spark, twice[0], out, "2025-08-01", "2025-08-31")

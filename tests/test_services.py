@@ -4,52 +4,46 @@ import datetime as dt
 import os
 import re
 
+import pytest
+
 from shirase.plans import issues, services
 
+SCHEMA = "issue_id string, issue_date date, seq int, venue string, wake string, funeral string"
 ISSUE = dt.date(2020, 12, 30)
-#: What a notice says, and the day and time it means in an issue of 30 December.
-MEANT = [
-    ("３０日午後６時", (2020, 12, 30), (18, 0)),
-    ("２９日午前１１時半", (2020, 12, 29), (11, 30)),  # the day before the issue
-    ("２日正午", (2021, 1, 2), (12, 0)),
-    ("１月５日午後１時１５分", (2021, 1, 5), (13, 15)),
-    ("祭４日午後１２時", (2021, 1, 4), (12, 0)),
-    ("３日１８時", (2021, 1, 3), (18, 0)),
-    ("２２日", (2021, 1, 22), None),  # over a week before the issue: the next month's
-    ("２月３０日午前９時", None, None),
-    ("３日午後６時７５分", (2021, 1, 3), None),
-    ("後日", None, None),
-]
-
-
-def test_days_and_times(spark):
-    rows = [("a", ISSUE, i, "name", "m", "v", text, "") for i, (text, _, _) in enumerate(MEANT)]
-    rows += [("a", None, 90, "name", "m", "v", "３日正午", None)]
-    notices = spark.createDataFrame(rows, "issue_id string, issue_date date, seq int, name string, municipality string, venue string, wake string, funeral string")
-    found = {x.seq: x for x in services.services(notices).collect()}
-    assert len(found) == len(rows)  # no row for a blank or missing funeral
-    for i, (text, day, time) in enumerate(MEANT):
-        assert found[i].starts_on == (dt.date(*day) if day else None), text
-        assert found[i].starts_at == (dt.datetime(*day, *time) if day and time else None), text
-        assert (found[i].service, found[i].announced) == ("wake", text)
-    assert found[90].starts_on is None
-
-
-def test_the_day_exists_in_its_month(spark):
-    notices = spark.createDataFrame(
-        [("a", dt.date(2021, 2, 10), 1, "name", "m", "v", "", "３１日正午")],
-        "issue_id string, issue_date date, seq int, name string, municipality string, venue string, wake string, funeral string",
-    )
-    assert services.services(notices).first().starts_on == dt.date(2021, 3, 31)
-
-
-def test_each_announced_day_is_the_next_one(spark, data_root):
+
+
+@pytest.mark.parametrize("text, issued, expected", [
+    ("３０日午後６時", ISSUE, (2020, 12, 30, 18, 0)),
+    ("祭 ２９日 午前１１時半より", ISSUE, (2020, 12, 29, 11, 30)),
+    ("２日正午", ISSUE, (2021, 1, 2, 12, 0)),
+    ("１月５日午後１時１５分", ISSUE, (2021, 1, 5, 13, 15)),
+    ("１５日午前０時", ISSUE, (2020, 12, 15, 0, 0)),
+    ("１５日正午", dt.date(2020, 12, 31), (2021, 1, 15, 12, 0)),
+    ("１５日正午", dt.date(2021, 4, 30), (2021, 5, 15, 12, 0)),  # as near as 15 April
+    ("３１日正午", dt.date(2021, 2, 10), (2021, 1, 31, 12, 0)),
+    ("２月２９日正午", dt.date(2021, 3, 1), (2020, 2, 29, 12, 0)),
+    ("３日午後６時、４日正午", ISSUE, (2021, 1, 3, 18, 0)),
+    ("３日と４日正午", ISSUE, None),
+    ("祭４日午後１２時", ISSUE, None),
+    ("３日１８時", ISSUE, None),
+    ("２２日", ISSUE, None),
+    ("２月３０日午前９時", ISSUE, None),
+    ("３日午後６時７５分", ISSUE, None),
+    ("後日", ISSUE, None),
+    ("３日正午", None, None),
+])
+def test_start_of_a_service(spark, text, issued, expected):
+    rows = services.services(spark.createDataFrame([("a", issued, 1, "v", text, "")], SCHEMA)).collect()
+    assert [tuple(x) for x in rows] == [("a", 1, "wake", text, expected and dt.datetime(*expected), "v")]
+
+
+def test_printed_times_are_those_of_the_calendar(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
-    notices = issues.parse_issue_files(spark, base).select("issue_id", "seq", "issue_date")
-    found = services.service_calendar(spark, base).join(notices, ["issue_id", "seq"]).where("issue_date is not null").collect()
+    dated = issues.parse_issue_files(spark, base).select("issue_id", "seq", "issue_date")
+    found = services.service_calendar(spark, base).join(dated, ["issue_id", "seq"]).where("starts_at is not null").collect()
     assert found
     for x in found:
-        day = int(re.search(r"(\d+)日", x.announced)[1])
-        start = x.issue_date - dt.timedelta(services.DAYS_BACK)
-        assert x.starts_on == next(d for i in range(99) if (d := start + dt.timedelta(i)).day == day)
-        assert x.starts_at.date() == x.starts_on
+        text = re.sub(r"\s", "", x.service_text)
+        assert x.starts_at.day == int(re.search(r"(\d+)日", text)[1])
+        assert abs(x.starts_at.date() - x.issue_date).days <= 16 or "月" in text
+        assert ("午前" in text) == (x.starts_at.hour < 12)
