@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shirase.functions.text import strip_ws
@@ -200,6 +200,18 @@ def digests(checks: DataFrame, records: DataFrame, newest_csv: DataFrame, profil
 
     ``newest_csv``: edition, post_date, file_id; ``records``: rows of CSV files.
     """
+    chosen = with_csv(checks, newest_csv)
+    return digest_messages(chosen, records, profile).select("check_id", "edition", "issue_date", "message")
+
+
+def with_csv(checks: DataFrame, newest_csv: DataFrame) -> DataFrame:
+    """Each check with its edition and the CSV file of its day; NULL where there is none."""
+    ch = checks.select("check_id", "url", "issue_date", url_edition(F.col("url")).alias("edition"))
+    return ch.join(newest_csv.select("edition", F.col("post_date").alias("issue_date"), "file_id"), ["edition", "issue_date"], "left")
+
+
+def digest_messages(chosen: DataFrame, records: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Adds ``message``, the statistics of ``file_id``, to rows with url, issue_date and file_id."""
     per_file = records.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("age").alias("mean_age"),
@@ -221,9 +233,7 @@ def digests(checks: DataFrame, records: DataFrame, newest_csv: DataFrame, profil
             ).alias("muni_lines")
         )
     )
-    ch = checks.select("check_id", "url", "issue_date", url_edition(F.col("url")).alias("edition"))
-    files = newest_csv.select("edition", F.col("post_date").alias("issue_date"), "file_id")
-    j = ch.join(files, ["edition", "issue_date"], "left").join(per_file, "file_id", "left").join(muni, "file_id", "left")
+    j = chosen.join(per_file, "file_id", "left").join(muni, "file_id", "left")
     d = F.date_format("issue_date", "yyyy-MM-dd")
     head = F.concat(F.col("url"), F.lit("\n\n【お悔やみ情報 "), d, F.lit("】\n"))
     mean = F.when(F.col("mean_age").isNull(), F.lit("- 平均年齢: -")).otherwise(
@@ -242,9 +252,64 @@ def digests(checks: DataFrame, records: DataFrame, newest_csv: DataFrame, profil
         .when(F.coalesce(F.col("n"), F.lit(0)) == 0, F.lit(None).cast("string"))
         .otherwise(stats)
     )
-    return j.select(
-        "check_id", "edition", "issue_date", F.substring(message, 1, profile.digest_max_chars).alias("message")
+    return j.select(*chosen.columns, F.substring(message, 1, profile.digest_max_chars).alias("message"))
+
+
+def csv_as_of(checks: DataFrame, dated: DataFrame) -> DataFrame:
+    """Each check with the CSV file that was its day's newest when the check began.
+
+    Exports and checks of a day go by time in one pass, which carries the newest file along; so
+    no check meets all versions of its file.
+    """
+    version = F.struct("created_at", "path", "file_id")
+    files = dated.where(F.col("kind") == "csv").select(
+        "edition", F.col("post_date").alias("issue_date"), F.col("created_at").alias("at"), F.lit(0).alias("turn"), version.alias("version")
+    )
+    asked = checks.select(
+        url_edition(F.col("url")).alias("edition"), "issue_date", F.col("started_at").alias("at"), F.lit(1).alias("turn"), "check_id", "url"
+    )
+    so_far = Window.partitionBy("edition", "issue_date").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = files.unionByName(asked, allowMissingColumns=True).withColumn("newest", F.max("version").over(so_far))
+    return seen.where("turn = 1").select("check_id", "url", "edition", "issue_date", F.col("newest.file_id").alias("file_id"))
+
+
+def lead_names(chosen: DataFrame, records: DataFrame, audit_rows: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Whether each confirmed post shows the first name of its day's CSV file.
+
+    ``chosen``: check_id and file_id.
+    """
+    first = records.where("row = 0").select("file_id", F.nullif(strip_ws("name"), F.lit("")).alias("lead_name"))
+    bodies = fetch_log.select(F.col("fetch_id").alias("confirmed_fetch_id"), "body")
+    found = chosen.join(first, "file_id", "left").join(audit_rows.select("check_id", "confirmed", "confirmed_fetch_id"), "check_id")
+    shown = found.join(bodies, "confirmed_fetch_id", "left")
+    return shown.select("check_id", "confirmed", "lead_name", F.contains("body", "lead_name").alias("lead_shown"))
+
+
+def site_outages(fetch_log: DataFrame, most_seconds: int = 600) -> DataFrame:
+    """When each edition's site was down: runs of moments at which every fetch failed.
+
+    Fetches are first summed up by moment, so that a run counts moments, however many fetches they had. Moments
+    more than ``most_seconds`` apart belong to different runs, as nobody looked in between.
+    """
+    edition = F.coalesce(url_edition(F.col("url")), F.lit(""))
+    failed = F.col("status").isNull() | (F.col("status") >= 500)
+    moments = fetch_log.groupBy(edition.alias("edition"), "fetched_at").agg(
+        F.bool_and(failed).alias("down"), F.count(F.lit(1)).alias("fetches"), F.collect_set("check_id").alias("checks")
     )
+    by_time = Window.partitionBy("edition").orderBy("fetched_at")
+    near = lambda later, earlier: later <= earlier + F.expr(f"INTERVAL {int(most_seconds)} SECONDS")
+    earlier, following = F.lag("fetched_at").over(by_time), F.lead("fetched_at").over(by_time)
+    goes_on = F.coalesce(F.lag("down").over(by_time) & near(F.col("fetched_at"), earlier), F.lit(False))
+    seen = moments.withColumns({"starts": (~goes_on).cast("int"), "next": F.when(near(following, F.col("fetched_at")), following)})
+    runs = seen.withColumn("run", F.sum("starts").over(by_time)).where("down")
+    each = runs.select("edition", "run", "fetched_at", "next", "fetches", F.posexplode_outer("checks").alias("nth", "check_id"))
+    return each.groupBy("edition", "run").agg(
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.sum(F.when(F.coalesce("nth", F.lit(0)) == 0, F.col("fetches"))).alias("failures"),
+        F.count_distinct("check_id").alias("checks"),
+        F.max_by("next", "fetched_at").alias("recovered_at"),
+    ).drop("run")
 
 
 def recipient_ids(recipients: DataFrame) -> DataFrame:

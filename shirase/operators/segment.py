@@ -111,19 +111,15 @@ def split_inline_municipality(
     known = gazetteer.where(F.col("prefix_known")).select(F.col("municipality").alias("prefix"))
     rest = strip_ws(F.substring(F.col("line"), 2, 1 << 30))
     with_rest = lines.withColumn("rest", F.when(F.col("line").startswith("◇"), rest))
-    # Longest known municipality at the start of ``rest``: an equi-join on the
-    # first character, refined by ``startswith``, finds every known name that
-    # prefixes the line (lines of other kinds have a NULL key and match
-    # nothing).  Spark broadcasts the gazetteer when its statistics show it is
-    # small and shuffles otherwise; the longest hit is an integer maximum, so
-    # the aggregate stays hash-based on the existing ``issue_id`` partitioning
-    # and the name is the prefix of that length.
-    names = known.select(F.substring("prefix", 1, 1).alias("_k"), F.length("prefix").alias("_len"), "prefix")
+    # Longest known municipality at the start of ``rest``: the known names are
+    # gathered by first character, so that a line meets all that it can start
+    # with in one row and no grouping follows (lines of other kinds have a NULL
+    # key and match nothing).  Spark broadcasts the names when its statistics
+    # show that they are few and shuffles otherwise.
+    names = known.groupBy(F.substring("prefix", 1, 1).alias("_k")).agg(F.collect_list(F.struct(F.length("prefix"), "prefix")).alias("_names"))
     keyed = with_rest.withColumn("_k", F.when(F.instr(F.col("rest"), marker) > 0, F.substring("rest", 1, 1)))
-    matched = keyed.join(names, (keyed["_k"] == names["_k"]) & keyed["rest"].startswith(names["prefix"]), "left")
-    best = matched.groupBy("issue_id", "issue_date", "pos", "line", "heading", "rest").agg(
-        F.max("_len").alias("known_len")
-    ).withColumn("known", F.when(F.col("known_len").isNotNull(), F.substring("rest", 1, F.col("known_len"))))
+    longest = F.array_max(F.filter("_names", lambda x: F.startswith(F.col("rest"), x["prefix"])))
+    best = keyed.join(names, "_k", "left").withColumn("known", longest["prefix"])
     r = F.col("rest")
     k = F.col("known")
     after_known = F.substring(r, F.length(k) + 1, 1 << 30)

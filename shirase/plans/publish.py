@@ -116,11 +116,16 @@ def audit_publication(spark: SparkSession, base_dir: str, profile: Profile = DEF
     )
 
 
-def digests_of(checks: DataFrame, exports: DataFrame, dated: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """The checks' messages; only the CSV files of checked editions and dates are parsed."""
+def newest_csv_of(checks: DataFrame, dated: DataFrame) -> DataFrame:
+    """The newest CSV file of each checked edition and date."""
     days = checks.select(pb.url_edition(F.col("url")).alias("edition"), F.col("issue_date").alias("post_date")).distinct()
     asked = dated.where(F.col("kind") == F.lit("csv")).join(days, ["edition", "post_date"], "left_semi")
-    newest_csv = pb.newest(asked, ("edition", "kind", "post_date"))
+    return pb.newest(asked, ("edition", "kind", "post_date"))
+
+
+def digests_of(checks: DataFrame, exports: DataFrame, dated: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The checks' messages; only the CSV files of checked editions and dates are parsed."""
+    newest_csv = newest_csv_of(checks, dated)
     records = pb.csv_records(exports.join(newest_csv.select("file_id"), "file_id", "left_semi"))
     return pb.digests(checks, records, newest_csv, profile)
 
@@ -136,6 +141,42 @@ def daily_digest(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_
     return digest_rows(spark, base_dir, profile)
 
 
+def digest_as_sent(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """What each day's recipients were told at the time, and whether a later export has changed it."""
+    exports, checks = read_table(spark, base_dir, "export_files"), read_table(spark, base_dir, "publish_checks")
+    dated = dated_exports(exports)
+    then = pb.csv_as_of(checks, dated).withColumn("as_sent", F.lit(True))
+    now = pb.with_csv(checks, newest_csv_of(checks, dated)).withColumn("as_sent", F.lit(False))
+    chosen = sinks.kept(then.unionByName(now))
+    records = pb.csv_records(exports.join(chosen.select("file_id").distinct(), "file_id", "left_semi"))
+    told = pb.digest_messages(chosen, records, profile)
+    value = lambda column, as_sent: F.max(F.when(F.col("as_sent") == as_sent, F.col(column)))
+    both = told.groupBy("check_id", "edition", "issue_date").agg(
+        value("file_id", True).alias("file_id"), value("message", True).alias("message"), value("message", False).alias("latest")
+    )
+    audited = audit_publication(spark, base_dir, profile).select("check_id", "confirmed")
+    return both.join(audited, "check_id").select(
+        "check_id", "edition", "issue_date", "file_id", "message",
+        (F.col("confirmed") & F.col("message").isNotNull()).alias("sent"),
+        (~F.col("message").eqNullSafe(F.col("latest"))).alias("outdated"),
+    )
+
+
+def confirm_lead_names(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """Whether each confirmed post shows the name of the day's first notice."""
+    exports, checks = read_table(spark, base_dir, "export_files"), read_table(spark, base_dir, "publish_checks")
+    newest_csv = newest_csv_of(checks, dated_exports(exports))
+    records = pb.csv_records(exports.join(newest_csv.select("file_id"), "file_id", "left_semi"))
+    return pb.lead_names(
+        pb.with_csv(checks, newest_csv), records, audit_publication(spark, base_dir, profile), read_table(spark, base_dir, "fetch_log")
+    )
+
+
+def site_outages(spark: SparkSession, base_dir: str, most_seconds: int = 600) -> DataFrame:
+    """When each edition's site was down, as the publication checks saw it, and when it came back."""
+    return pb.site_outages(read_table(spark, base_dir, "fetch_log"), most_seconds)
+
+
 def confirmed_digests(spark: SparkSession, base_dir: str, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The message of each check that saw its post, once for all recipients."""
     return pb.confirmed_digests(digest_rows(spark, base_dir, profile), audit_publication(spark, base_dir, profile))
