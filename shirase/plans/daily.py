@@ -5,8 +5,7 @@ and returns what each stage produced per edition, so an operator can see at
 a glance whether a day went through: issues captured from the site, issue
 files parsed, notices found, CSV files and posts made, posts published,
 publication checks confirmed and messages queued.  Each stage is the same
-DataFrame job the stage's own query runs; the summary is one union of
-per-stage counts pivoted by edition.
+DataFrame job the stage's own query runs; the summary reads each stage once.
 """
 
 from __future__ import annotations
@@ -35,8 +34,9 @@ METRICS = (
 )
 
 
-def _count(df: DataFrame, edition: F.Column, metric: str) -> DataFrame:
-    return df.groupBy(edition.alias("edition")).agg(F.count(F.lit(1)).alias("value")).withColumn("metric", F.lit(metric))
+def _by_edition(rows: DataFrame, edition: F.Column, **counts: F.Column) -> DataFrame:
+    """Sums of columns per edition, all from one pass over the rows."""
+    return rows.groupBy(edition.alias("edition")).agg(*(F.sum(x.cast("long")).alias(name) for name, x in counts.items()))
 
 
 def daily_cycle(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAY,
@@ -72,30 +72,24 @@ def daily_run(spark: SparkSession, base_dir: str, day: dt.date = DEFAULT_DAY,
     """Per edition: what each stage of the day's cycle produced."""
     day = ex.as_date(day)
     s = daily_cycle(spark, base_dir, day, profile)
-    issue_edition = edition_of(F.col("issue_id"))
-    post_edition = F.split(F.col("path"), "/").getItem(1)
-    check_edition = pb.url_edition(F.col("url"))
+    one, outcome = F.lit(1), F.col("outcome")
+    checks = s["checks"].select("check_id", pb.url_edition(F.col("url")).alias("edition"))
     parts = [
-        _count(s["archive"], pb.url_edition(F.col("capture_url")), "captured_issues"),
-        _count(s["issues"], issue_edition, "issue_files"),
-        _count(s["notices"], issue_edition, "notices"),
-        _count(s["status"].where(F.col("outcome") == F.lit("holiday")), issue_edition, "holidays"),
-        _count(s["status"].where(F.col("outcome") == F.lit("empty")), issue_edition, "empty_issues"),
-        _count(s["csv"], issue_edition, "csv_files"),
-        _count(s["posts"], post_edition, "posts"),
-        _count(s["published"], F.col("edition"), "published_posts"),
-        _count(s["checks"], check_edition, "checks"),
-        _count(s["audit"].where(F.col("confirmed")).join(s["checks"].select("check_id", "url"), "check_id"),
-               check_edition, "confirmed"),
-        _count(s["outbox"].join(s["checks"].select("check_id", "url"), "check_id"), check_edition, "messages"),
+        _by_edition(s["archive"], pb.url_edition(F.col("capture_url")), captured_issues=one),
+        # Every issue of the day has one post; empty ones have no CSV file.
+        _by_edition(
+            s["status"], edition_of(F.col("issue_id")), issue_files=one, notices=F.col("entries"), holidays=outcome == "holiday",
+            empty_issues=outcome == "empty", csv_files=outcome != "empty", posts=one,
+        ),
+        _by_edition(s["published"], F.col("edition"), published_posts=one),
+        _by_edition(checks.join(s["audit"], "check_id"), F.col("edition"), checks=one, confirmed=F.col("confirmed")),
+        _by_edition(s["outbox"].join(checks, "check_id"), F.col("edition"), messages=one),
     ]
     counts = parts[0]
     for p in parts[1:]:
-        counts = counts.unionByName(p)
-    wide = counts.groupBy("edition").pivot("metric", list(METRICS)).agg(F.sum("value"))
-    return wide.select(
-        "edition", F.lit(day).cast("date").alias("run_date"),
-        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in METRICS],
+        counts = counts.unionByName(p, allowMissingColumns=True)
+    return counts.groupBy("edition").agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in METRICS)).select(
+        "edition", F.lit(day).cast("date").alias("run_date"), *METRICS
     )
 
 
