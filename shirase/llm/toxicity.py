@@ -17,10 +17,16 @@ TERM_BITS = 20
 BEGINNING_BYTES = 4
 #: The most labelled documents of each label that the model is fitted on.
 SAMPLE_PER_LABEL = 8000
-#: A term counts only if the labels of its documents are so many standard errors apart, in so many documents.
-LEAST_Z, LEAST_DOCUMENTS = 4.0, 4
+#: Terms in fewer labelled documents aren't learned.
+LEAST_DOCUMENTS = 4
+#: So many terms make up the model: those that weigh most, alone or in pairs, once all have been fitted.
+TERMS = 1000
 FACTORS = 4
-STEPS = 400
+#: Passes over the documents that fit all terms, documents at a time, and steps that refine the model's own.
+PASSES, BATCH, STEPS = 3, 256, 150
+RATE, DECAY = 0.1, 1e-4
+#: How strongly the refined weights and factors are held to 0, against one document's evidence.
+PRIOR = 1.0
 HELD_OUT_ONE_IN = 5
 
 _PUNCTUATION = b".,;:!?\"'()[]{}|*#%$&"
@@ -52,47 +58,98 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
+def _odds(rows: np.ndarray, values: np.ndarray, bias: float, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of so many documents, and the sums of their terms' values.
+
+    rows: the document of each term, in order; values: the term's weight and factors.
+    """
+    sums, squares = np.zeros((total, values.shape[1]), np.float32), np.zeros(total, np.float32)
+    if len(rows):
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        sums[rows[first]] = np.add.reduceat(values, first)
+        squares[rows[first]] = np.add.reduceat((values[:, 1:] ** 2).sum(axis=1), first)
+    return bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares), sums
+
+
+def _errors(odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels).astype(np.float32)
+
+
+def _gradient(error: np.ndarray, sums: np.ndarray, rows: np.ndarray, columns: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """What each term's weight and factors add to the loss; columns: the terms, sorted, and rows: their documents."""
+    found = np.zeros_like(state)
+    if len(rows):
+        each = error[:, None] * np.concatenate([np.ones((len(error), 1), np.float32), sums[:, 1:]], axis=1)
+        first = np.flatnonzero(np.diff(columns, prepend=-1))
+        found[columns[first]] = np.add.reduceat(each[rows], first)
+        found[:, 1:] -= state[:, 1:] * found[:, :1]
+    return found
+
+
+def _all_terms(own: list[np.ndarray], labels: np.ndarray, count: int, bias: float) -> np.ndarray:
+    """Weights and factors of all terms after a few passes over the documents in small batches."""
+    random = np.random.default_rng(8)
+    state = np.concatenate([np.zeros((count, 1)), random.normal(0, 0.05, (count, FACTORS))], axis=1).astype(np.float32)
+    seen, seen_bias = np.full_like(state, 1e-8), 1e-8
+    for _ in range(PASSES):
+        for batch in np.array_split(random.permutation(len(own)), -(-len(own) // BATCH)):
+            rows = np.repeat(np.arange(len(batch)), [len(own[i]) for i in batch])
+            known, columns = np.unique(np.concatenate([own[i] for i in batch]), return_inverse=True)
+            here = state[known]
+            odds, sums = _odds(rows, here[columns], bias, len(batch))
+            error = _errors(odds, labels[batch]) / len(batch)
+            order = np.argsort(columns, kind="stable")
+            gradient = _gradient(error, sums, rows[order], columns[order], here) + DECAY * here
+            seen[known] += gradient**2
+            state[known] -= RATE * gradient / np.sqrt(seen[known])
+            seen_bias += float(error.sum()) ** 2
+            bias -= RATE * float(error.sum()) / np.sqrt(seen_bias)
+    return state
+
+
 def fit(terms: list[np.ndarray], labels: np.ndarray, prior: float) -> FactorizationMachine:
-    """terms: of each labelled text; prior: the share of label 1 among all texts, which the sample need not have."""
-    size, total, positive = 2**TERM_BITS, len(labels), float(labels.sum())
-    rows = np.repeat(np.arange(total), np.array([len(x) for x in terms], int))
-    columns = np.concatenate([*terms, np.empty(0, np.uint32)]).astype(np.int64)
+    """terms: of each labelled text; prior: the share of label 1 among all texts, which the sample need not have.
+
+    No term is left out for being as common under one label as under the other: it may tell them
+    apart beside another term. First all terms are fitted roughly, and then those that turned out to weigh
+    most, by themselves or by their factors, are fitted well.
+    """
+    share = float(labels.mean()) if len(labels) else 0.0
     prior_odds = np.log((prior + 1e-6) / (1 - prior + 1e-6))
-    feature = np.full(size, -1, np.int32)
-    if not 0 < positive < total:
+    held = np.bincount(np.concatenate([*terms, np.empty(0, np.uint32)]).astype(np.int64), minlength=2**TERM_BITS)
+    common = np.flatnonzero(held >= LEAST_DOCUMENTS)
+    feature = np.full(2**TERM_BITS, -1, np.int32)
+    if not 0 < share < 1 or not len(common):
         return FactorizationMachine(feature, float(prior_odds), np.zeros(0), np.zeros((0, FACTORS)))
 
-    held = np.bincount(columns, minlength=size)
-    held_by_positive = np.bincount(columns, labels[rows], minlength=size)
-    share = positive / total
-    z = (held_by_positive - held * share) / np.sqrt(np.maximum(held, 1) * share * (1 - share))
-    chosen = np.flatnonzero((held >= LEAST_DOCUMENTS) & (np.abs(z) >= LEAST_Z))
-    feature[chosen] = np.arange(len(chosen))
-    known = feature[columns] >= 0
-    rows, columns = rows[known], feature[columns[known]]
-
-    random = np.random.default_rng(8)
-    # The last row of `state` is the bias, in column 0; column 0 of the others is the weight.
-    state = np.concatenate([np.zeros((len(chosen) + 1, 1)), random.normal(0, 0.05, (len(chosen) + 1, FACTORS))], axis=1)
+    feature[common] = np.arange(len(common))
+    own = [x[x >= 0] for x in (feature[x] for x in terms)]
+    sample_odds = np.log(share / (1 - share))
+    state = _all_terms(own, labels, len(common), sample_odds)
+    worth = np.maximum(np.abs(state[:, 0]), (state[:, 1:] ** 2).sum(axis=1)) * np.sqrt(held[common])
+    best = np.argsort(-worth, kind="stable")[:TERMS]
+    feature[:] = -1
+    feature[common[best]] = np.arange(len(best))
+    own = [x[x >= 0] for x in (feature[x] for x in terms)]
+    rows, columns = np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate(own)
+    order = np.argsort(columns, kind="stable")
+    rows_by_term, terms_in_order = rows[order], columns[order]
+
+    # The last row is the bias, in column 0.
+    state = np.concatenate([state[best], np.zeros((1, 1 + FACTORS), np.float32)])
+    state[-1, 0] = sample_odds
     momentum, scale = np.zeros_like(state), np.zeros_like(state)
-    by_row = lambda x: np.bincount(rows, x, minlength=total)
-    by_column = lambda x: np.bincount(columns, x, minlength=len(chosen))
     for step in range(1, STEPS + 1):
-        sums = [by_row(state[columns, f]) for f in range(1, FACTORS + 1)]
-        squares = by_row((state[columns, 1:] ** 2).sum(axis=1))
-        odds = state[-1, 0] + by_row(state[columns, 0]) + 0.5 * (sum(s**2 for s in sums) - squares)
-        error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels
-        gradient = np.zeros_like(state)
+        odds, sums = _odds(rows, state[columns], state[-1, 0], len(own))
+        error = _errors(odds, labels)
+        gradient = _gradient(error, sums, rows_by_term, terms_in_order, state)
         gradient[-1, 0] = error.sum()
-        gradient[:-1, 0] = by_column(error[rows])
-        for f, s in enumerate(sums, 1):
-            gradient[:-1, f] = by_column((error * s)[rows]) - state[:-1, f] * gradient[:-1, 0]
-        gradient = gradient / total + 1e-6 * state
+        gradient = (gradient + PRIOR * state) / len(own)
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
-        state -= 0.1 * (momentum / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-    bias = state[-1, 0] + prior_odds - np.log(share / (1 - share))
-    return FactorizationMachine(feature, float(bias), state[:-1, 0].copy(), state[:-1, 1:].copy())
+        state -= RATE * (momentum / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
+    bias = state[-1, 0] + prior_odds - sample_odds
+    return FactorizationMachine(feature, float(bias), state[:-1, 0].astype(float), state[:-1, 1:].astype(float))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -121,7 +178,11 @@ def toxicity_score(model: FactorizationMachine) -> object:
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents, all columns, without those that are more likely toxic than not."""
+    """The documents, all columns, without those that are more likely toxic than not.
+
+    A null text counts as empty, repeated rows are judged alike, and no documents give none. Where
+    labels are missing or all the same, their share decides for every text.
+    """
     return documents.where(toxicity_score(train(documents, labels))("text") < 0.5)
 
 

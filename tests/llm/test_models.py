@@ -126,6 +126,21 @@ def test_pairs_of_terms_decide():
     assert np.abs(model.factors).max() > 0.1
 
 
+def test_terms_as_common_under_both_labels():
+    """An insult and a group's name are toxic only side by side; each is in a quarter to half of all texts of either label."""
+    rng = random.Random(2)
+    known = words(rng, 300)
+    rows = []
+    for i in range(4000):
+        kinds = (["insult"], ["group"]) if i % 2 else (["insult", "group"], ["slur"])
+        text = [*rng.choices(known, k=30), *rng.choice(kinds)]
+        rng.shuffle(text)
+        rows.append((" ".join(text).encode(), float(1 - i % 2)))
+    model = toxicity.fit([toxicity.hashed_terms(x) for x, _ in rows[:3000]], np.array([y for _, y in rows[:3000]]), 0.5)
+    found = model.scores([x for x, _ in rows[3000:]]) >= 0.5
+    assert np.mean(found == [y for _, y in rows[3000:]]) > 0.99
+
+
 def test_models_on_odd_and_empty_tables(spark):
     docs = documents(spark, odd_texts())
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")
