@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack.
 
-Each stage takes the documents that the one before it kept.
+Each stage takes the documents that the one before it kept. A null text counts as empty, each of
+several rows that share a doc_id is a document of its own, and no documents give an empty result.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shirase.llm import decontaminate, line_dedup, near_dedup, packing, toxicity
-from shirase.llm.common import shared_folder, table
+from shirase.llm.common import delete_folder, shared_folder, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +37,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All that is left, cut and packed into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """All that is left, cut and packed into sequences of 2048 tokens, with the tokens' ids."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), with_ids=True)
 
 
 STAGES = [
@@ -50,10 +51,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table of documents; what each keeps is written to the shared folder and read again."""
+    """All stages over the table of documents: every piece of the training sequences, with its token ids.
+
+    What a stage keeps is written to the shared folder and read again by the next one, which
+    then deletes it. Only the result stays.
+    """
     docs = table(spark, sf_dir, "documents")
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            delete_folder(spark, f"{folder}/{number - 1}")
     return docs

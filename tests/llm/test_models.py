@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from llm.rows import DOCUMENTS, documents, odd_texts, words
@@ -218,4 +219,28 @@ def test_pipeline_packs_what_its_stages_keep(spark, data_root):
         assert docs.schema == schema
         assert 0.8 * before.count() < docs.count() <= before.count()
     packed = corpus_pipeline.run(spark, folder)
-    assert {x.doc_id for x in packed.collect()} == {x.doc_id for x in docs.collect()}
+    pieces = sorted(packed.collect(), key=lambda x: (x.sequence_id, x.offset))
+    assert {x.doc_id for x in pieces} == {x.doc_id for x in docs.collect()}
+    assert len({os.path.dirname(x) for x in packed.inputFiles()}) == 1
+    written = os.path.dirname(os.path.dirname(packed.inputFiles()[0].removeprefix("file://")))
+    assert os.listdir(written) == [str(len(corpus_pipeline.STAGES) - 1)]  # earlier stages are gone
+    # Each sequence is its pieces' ids in a row, and its texts can be read from it.
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {x.doc_id: x.text for x in docs.collect()}
+    sequences = {}
+    for x in pieces:
+        sequence = sequences.setdefault(x.sequence_id, [])
+        assert x.offset == len(sequence)
+        sequence += x.ids
+        if x.start == 0 and x.ids[-1] == 0 and x.piece == 0 and 0 not in x.ids[:-1]:
+            assert tokenizer.decode(x.ids[:-1], skip_special_tokens=False) == texts[x.doc_id]
+    assert max(map(len, sequences.values())) <= 2048
+
+
+def test_pipeline_on_odd_and_empty_documents(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "odd")
+    for docs in (table(spark, folder, "documents"), table(spark, folder, "documents").limit(0)):
+        some = docs.count() > 0
+        for _, stage in corpus_pipeline.STAGES:
+            docs = stage(spark, docs, folder)
+        assert (docs.count() > 0) == some
