@@ -19,8 +19,9 @@ BEGINNING_BYTES = 4
 SAMPLE_PER_LABEL = 8000
 #: Terms in fewer labelled documents aren't learned.
 LEAST_DOCUMENTS = 4
-#: So many terms make up the model: those that weigh most, alone or in pairs, once all have been fitted.
-TERMS = 1000
+#: The model has up to so many terms whose labels are at least LEAST_Z standard errors apart, and besides them
+#: those that weigh most, alone or in pairs, once all have been fitted.
+TERMS_ALONE, LEAST_Z, TERMS_BESIDE = 900, 4.0, 100
 FACTORS = 4
 #: Passes over the documents that fit all terms, documents at a time, and steps that refine the model's own.
 PASSES, BATCH, STEPS = 3, 256, 150
@@ -111,8 +112,8 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, prior: float) -> Factorizat
     """terms: of each labelled text; prior: the share of label 1 among all texts, which the sample need not have.
 
     No term is left out for being as common under one label as under the other: it may tell them
-    apart beside another term. First all terms are fitted roughly, and then those that turned out to weigh
-    most, by themselves or by their factors, are fitted well.
+    apart beside another term. First all terms are fitted roughly. Then those that tell the labels apart
+    and those that turned out to weigh most, by themselves or by their factors, are fitted well.
     """
     share = float(labels.mean()) if len(labels) else 0.0
     prior_odds = np.log((prior + 1e-6) / (1 - prior + 1e-6))
@@ -127,7 +128,11 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, prior: float) -> Factorizat
     sample_odds = np.log(share / (1 - share))
     state = _all_terms(own, labels, len(common), sample_odds)
     worth = np.maximum(np.abs(state[:, 0]), (state[:, 1:] ** 2).sum(axis=1)) * np.sqrt(held[common])
-    best = np.argsort(-worth, kind="stable")[:TERMS]
+    positive = np.bincount(np.concatenate([x for x, y in zip(terms, labels, strict=True) if y]).astype(np.int64), minlength=2**TERM_BITS)[common]
+    apart = np.abs(positive - held[common] * share) / np.sqrt(held[common] * share * (1 - share))
+    alone = np.argsort(-apart, kind="stable")[: min(TERMS_ALONE, int((apart >= LEAST_Z).sum()))]
+    worth[alone] = -1
+    best = np.append(alone, np.argsort(-worth, kind="stable")[: min(TERMS_BESIDE, len(common) - len(alone))])
     feature[:] = -1
     feature[common[best]] = np.arange(len(best))
     own = [x[x >= 0] for x in (feature[x] for x in terms)]
