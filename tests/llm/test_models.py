@@ -6,6 +6,8 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -93,6 +95,20 @@ def test_page_text():
     assert html_text.main_text(page, model) == "Big news\nOne & two three four. Bold\nSecond paragraph of this article."
 
 
+def test_page_text_of_plain_layouts():
+    """Made-up pages: an article without paragraphs, readers' comments under unusual names, and a very long page."""
+    model = html_text.default_model()
+    page = """<html><body><div class="menu"><a href=/>Home</a> <a href=/n>News</a></div><div class="wrap"><h1>River rises again</h1>
+    <div>The river rose by two metres on Monday night.<br><br>Farmers moved their cattle to higher ground, and a school closed.<br>No one was hurt.</div></div>
+    <section class='user-feedback'><h3>Readers say</h3><p>I saw it from my window, it was very high.</p><p>Same here, we had to leave.</p></section>
+    <div class="footer">&copy; The Paper</div></body></html>"""
+    text = "The river rose by two metres on Monday night. Farmers moved their cattle to higher ground, and a school closed. No one was hurt."
+    assert html_text.main_text(page, model) == f"River rises again\n{text}"
+    many = "".join(f"<p>This is sentence number {i} of a long report.</p>" for i in range(50_000))
+    found = html_text.main_text(f"<nav><a href=/>Home</a></nav><article><h1>Report</h1>{many}</article><footer>&copy; x</footer>", model)
+    assert found.count("\n") == 50_000
+
+
 def test_best_labels_are_the_best_of_all():
     rng = random.Random(6)
     model = html_text.default_model()
@@ -168,20 +184,63 @@ def test_few_documents_say_little_about_a_site(spark):
 
 
 def test_losses_by_counting(spark, monkeypatch):
-    """The score of a text from counts of pairs in all other texts, in plain Python."""
-    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20)
-    texts = ["Ab ab, cd ab.", "xy z xy z xy", "", "ab cd 12", "cd ab ef", None, "日本の本"]
-    targets = spark.createDataFrame([(0, "x"), (0, "y"), (4, "z")], "doc_id long, text string")
+    """The score of a text from counts of words and pairs in all other texts, in plain Python."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1000)
+    texts = ["Ab ab, cd ab.", "xy z xy z xy", "", "ab cd 12", "cd ab ef", None, "日本の本", "cd ab cd"]
+    targets = spark.createDataFrame([(0, "x"), (0, "y"), (4, "z"), (7, "z")], "doc_id long, text string")
     found = {x.doc_id: x for x in language_model.cross_entropy_differences(documents(spark, texts), targets).collect()}
-    split = [["ab", "ab", ",", "cd", "ab", "."], ["xy", "z", "xy", "z", "xy"], [], ["ab", "cd", "12"], ["cd", "ab", "ef"], [], ["日", "本", "の", "本"]]
-    pairs = [list(zip(["", *x], x, strict=False)) for x in split]
+    split = [["ab", "ab", ",", "cd", "ab", "."], ["xy", "z", "xy", "z", "xy"], [], ["ab", "cd", "12"], ["cd", "ab", "ef"], [], ["日", "本", "の", "本"], ["cd", "ab", "cd"]]
+    pairs = [list(zip(["", *x], [*x, ""], strict=True)) if x else [] for x in split]
+    vocabulary = len({word for x in pairs for _, word in x})
+
+    def chance(pair, seen, scale, size):
+        words = [word for _, word in seen]
+        alone = (scale * words.count(pair[1]) + 1) / (size + vocabulary)
+        return (max(scale * seen.count(pair) - 0.5, 0) + 20 * alone) / (scale * words.count(pair[0]) + 20)
+
     for i, own in enumerate(pairs):
-        rest, target = (sum((pairs[j] for j in chosen if j != i), []) for chosen in (range(len(pairs)), (0, 4)))
-        losses = [math.log((rest.count(x) * len(target) / len(rest) + 4) / (target.count(x) + 4)) for x in own]
-        assert found[i].n_tokens == len(own)
+        rest, target = (sum((pairs[j] for j in chosen if j != i), []) for chosen in (range(len(pairs)), (0, 4, 7)))
+        losses = [math.log(chance(x, rest, len(target) / len(rest), len(target)) / chance(x, target, 1, len(target))) for x in own]
+        assert found[i].n_tokens == len(split[i])
         assert found[i].score == pytest.approx(np.mean(losses) if losses else 0, abs=1e-9)
 
 
+def test_scores_do_not_depend_on_blocks(spark):
+    """Each block counts for itself; only the size of the vocabulary is an estimate."""
+    rng = random.Random(8)
+    known = words(rng, 400)
+    rows = [(i, " ".join(rng.choices(known, k=40)), False, 0) for i in range(60)] + [(i, None, True, 0) for i in range(0, 60, 3)]
+    whole = pa.Table.from_pylist([dict(zip(("doc_id", "text", "names_target", "block"), x, strict=True)) for x in rows])
+
+    def scores(blocks):
+        number = pa.compute.subtract(whole["doc_id"], pa.compute.multiply(pa.compute.divide(whole["doc_id"], blocks), blocks))
+        parts = [whole.filter(pa.compute.equal(number, i)).set_column(3, "block", pa.array([i] * pa.compute.sum(pa.compute.equal(number, i)).as_py())) for i in range(blocks)]
+        counts = pa.concat_tables([language_model._counted(x, blocks) for x in parts])
+        totals = pa.concat_tables([language_model._summed(counts.filter(pa.compute.equal(counts["range"], i))) for i in range(blocks)])
+        out = {}
+        for i, x in enumerate(parts):
+            doc_id, _, found = language_model._scored(x, totals.filter(pa.compute.equal(totals["block"], i)), blocks)
+            out |= dict(zip(doc_id.to_pylist(), found, strict=True))
+        return out
+
+    one, five = scores(1), scores(5)
+    assert one.keys() == five.keys() == set(range(60))
+    assert max(abs(one[i] - five[i]) for i in one) < 0.02
+
+
+def test_words_of_the_targets_count_in_new_order(spark):
+    """Made-up texts whose pairs are all new: one of the targets' words, one of the other texts' words."""
+    rng = random.Random(4)
+    known = list(dict.fromkeys(words(rng, 120)))[:80]
+    kinds = known[:40], known[40:]
+    # Even steps through a list never put neighbours of the last two texts side by side.
+    texts = [" ".join(kind[(start + 2 * i) % 40] for i in range(20)) for start in range(20) for kind in kinds]
+    texts += [" ".join(kind[::-3]) for kind in kinds]
+    targets = spark.createDataFrame([(i,) for i in range(0, 40, 2)], "doc_id long")
+    found = {x.doc_id: x.score for x in language_model.cross_entropy_differences(documents(spark, texts), targets).collect()}
+    assert found[40] < -0.3 < 0.3 < found[41]
+
+
 def test_word_order_and_unspaced_scripts_tell_texts_apart(spark):
     """Made-up texts of the same words or letters, in the order of the targets or in another."""
     kinds = [("red fox sees big dog", "dog big sees fox red"), ("猫は魚を食べる", "る食べを魚は猫")]
