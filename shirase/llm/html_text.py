@@ -240,7 +240,7 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[str]:
         if kind == 0:
             return part("ad ads advert advertisement banner sponsored promo", pick((sentences(1, 3), f"<p>{sentences(1, 2)}</p>", f"<a href='/'>{words(2, 8)}</a>")))
         if kind == 1:
-            return part("comments comment replies discussion respond", f"<h3>{words(1, 2)}</h3>" + "".join(f"<{t}>{sentences(1, 4)}</{t}>" for t in [pick(("p", "div", "li"))] * rng.randint(1, 5)))
+            return part("comments comment replies discussion respond feedback user-feedback reader-comments responses", f"<h3>{words(1, 2)}</h3>" + "".join(f"<{t}>{sentences(1, 4)}</{t}>" for t in [pick(("p", "div", "li"))] * rng.randint(1, 5)))
         if kind == 2:
             return part("form newsletter subscribe signup login search", f"<p>{sentences(1, 1)}</p><label>{words(1, 2)}</label><input name=q><button>{words(1, 2)}</button>")
         if kind == 3:
@@ -253,6 +253,9 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[str]:
 
     def article() -> str:
         out = [f"<h1>{words(2, 12)}{pick(('', '.'))}</h1>"] if rng.random() < 0.9 else []
+        if rng.random() < 0.15:  # text in a plain element, with line breaks for paragraphs
+            body = pick(("<br>", "<br><br>", "<br/>\n")).join(sentences(1, 4) for _ in range(rng.randint(1, 8)))
+            return "".join(out) + pick((body, f"<div>{body}</div>", f"<div>{body}</div><div>{sentences(1, 5)}</div>"))
         for _ in range(rng.randint(1, 14)):
             kind = rng.random()
             text = sentences(1, pick((1, 3, 8)))
@@ -275,7 +278,7 @@ def labelled_pages(count: int = 400, seed: int = 7) -> list[str]:
     def page() -> str:
         top = [part("nav header menu navbar topbar masthead", pick((f"<ul>{links('li')}</ul>", links("span"), f"<h2>{words(1, 3)}</h2><p>{words(2, 6)}</p>")))]
         top += [aside() for _ in range(rng.randint(0, 2))]
-        name = pick("article article article main main section content post entry story text body".split())
+        name = pick("article article article main main section content post entry story text body wrap page container".split())
         whole = f"<{name} {LABEL}>{article()}</{name}>" if name in ("article", "main", "section") else f"<div class='{name}' {LABEL}='yes'>{article()}</div>"
         if rng.random() < 0.1:
             whole = f"<div {LABEL}='yes'>{article()}</div>"
