@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shirase.llm.common import table, texts
 
 #: Texts are dealt to blocks, and words and pairs to ranges of their hashes, of about so many bytes of text.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 6_000_000
 #: How many times each word of the vocabulary counts as seen besides where it stands.
 UNSEEN = 1.0
 #: For how many places after a word the chances of words alone count. The more, the less rare pairs say.
