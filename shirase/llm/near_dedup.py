@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,9 @@ PERMUTATIONS = 128
 BAND_VALUES = 8
 #: A group of candidates with more shingles is compared in blocks of half this size, in pairs.
 TASK_SHINGLES = 2_000_000
+#: Sets belong to one class while the logarithms of their sizes round down to the same multiple of
+#: this. Similar sets are then in the same class or in neighbouring ones, with a percent to spare.
+CLASS_WIDTH = math.log(100 / (SIMILARITY_PERCENT - 1))
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 2**63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,6 +116,40 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
 
+def block_pairs(candidates: DataFrame) -> DataFrame:
+    """Which sets to compare in one task: component, i, j and doc_id, a task for each component, i and j.
+
+    candidates: component, node and n_shingles. A component that fits into a task gets one. Of a
+    larger one, each class of set sizes is cut into blocks, and a block meets the others of its
+    class and of the two classes beside it. Sets of other classes differ too much in size to be similar.
+    """
+    sized = candidates.withColumn("size_class", F.floor(F.log("n_shingles") / CLASS_WIDTH))
+    classes = sized.groupBy("component", "size_class").agg(F.sum("n_shingles").alias("shingles"))
+    count = F.ceil(2 * F.col("shingles") / TASK_SHINGLES)
+    blocks = classes.groupBy("component").agg(
+        (F.sum("shingles") > TASK_SHINGLES).alias("large"),
+        F.map_from_entries(F.collect_list(F.struct("size_class", count))).alias("blocks"),
+    )
+    block = lambda size_class, number: size_class * 2**32 + number
+
+    def of_class(size_class):
+        last = F.coalesce(F.try_element_at("blocks", size_class), F.lit(0)) - 1
+        numbers = F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last)).otherwise(F.array().cast("array<long>"))
+        return F.transform(numbers, lambda number: block(size_class, number))
+
+    own = block(F.col("size_class"), F.pmod(F.xxhash64("node"), F.try_element_at("blocks", F.col("size_class"))))
+    near = F.concat(*(of_class(F.col("size_class") + step) for step in (-1, 0, 1)))
+    others = F.filter(near, lambda x: x != F.col("own"))
+    alone = ~F.col("large") | (F.size("others") == 0)
+    return (
+        sized.join(blocks, "component")
+        .withColumn("own", F.when(F.col("large"), own).otherwise(F.lit(0)))
+        .withColumn("others", F.when(F.col("large"), others).otherwise(F.array().cast("array<long>")))
+        .select("component", F.col("node").alias("doc_id"), "own", F.explode(F.when(alone, F.array("own")).otherwise(F.col("others"))).alias("other"))
+        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
+    )
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id and kept.
 
@@ -123,7 +161,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Equal sets are first reduced to one. Sets that share a band form candidate groups, in which
     every link is looked for on full sets; a group that is too large for a task is dealt to
-    several as pairs of blocks. Only links that join something leave a task.
+    several as pairs of blocks of sets of like size. Only links that join something leave a task.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = checkpointed(docs.mapInArrow(_signed, "doc_id long, n_shingles long, digest binary, bands array<long>"))
@@ -138,18 +176,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         connected_components(near).join(chosen.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     )
 
-    blocks = candidates.groupBy("component").agg(
-        F.when(F.sum("n_shingles") <= TASK_SHINGLES, 1)
-        .otherwise(F.ceil(2 * F.sum("n_shingles") / TASK_SHINGLES) + 1)
-        .alias("blocks")
-    )
-    placed = candidates.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)).alias("other")
-    dealt = (
-        placed.select("component", F.col("node").alias("doc_id"), "blocks", "own", other)
-        .where("blocks = 1 or own <> other")
-        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
-    )
+    dealt = block_pairs(candidates)
     compared = (
         docs.join(dealt, "doc_id")
         .select("component", "i", "j", "doc_id", "text")
