@@ -84,6 +84,39 @@ def test_search_finds_what_brute_force_finds(spark, monkeypatch):
     assert topk.top_k(empty, empty.withColumnRenamed("vec_id", "query_id")).count() == 0
 
 
+def test_search_skips_blocks_that_cannot_reach_the_best():
+    rng = np.random.default_rng(8)
+    centres = rng.integers(-1000, 1000, (40, 6))
+    vectors = [centre + rng.integers(-30, 30, (20, 6)) for centre in centres]
+    blocks = [(np.arange(20) + 20 * n, x) for n, x in enumerate(vectors)]
+    least, most = (np.array([f(x, axis=0) for x in vectors]) for f in (np.min, np.max))
+    queries, ids = np.concatenate(vectors)[::100], np.arange(0, 800, 100)
+    scores = np.concatenate(vectors) @ queries.T
+    expected = []
+    for n, own in enumerate(ids):
+        order = [i for i in np.lexsort([np.arange(800), -scores[:, n]]) if i != own][:10]
+        expected += [(own, i, scores[i, n]) for i in order]
+    floors = np.full(len(ids), topk.LOWEST)
+    found, searched = topk.search_blocks(queries, ids, floors, blocks, least, most, 10)
+    assert found == expected
+    assert searched < len(ids) * len(blocks) / 4
+    tenth = np.array([x[2] for x in expected[9::10]])
+    found, with_floors = topk.search_blocks(queries, ids, tenth, blocks, least, most, 10)
+    assert found == expected
+    assert with_floors <= searched
+    assert topk.search_blocks(queries, ids, tenth + 10**9, blocks, least, most, 10) == ([], 0)
+
+
+def test_search_is_exact_for_large_components(spark):
+    rows = [(i, [1e6 if i else 2e6, float(i % 7) / 1024]) for i in range(30)]
+    whole = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    own = {x.vec_id: x.vector for x in whole.collect()}
+    found = topk.top_k(whole, whole.where("vec_id = 5").withColumnRenamed("vec_id", "query_id")).collect()
+    scores = sorted((-sum(a * b for a, b in zip(own[5], v, strict=True)), i) for i, v in own.items() if i != 5)
+    assert [(x.vec_id, x.score) for x in sorted(found, key=lambda x: x.rank)] == [(i, -s) for s, i in scores[:10]]
+    assert -scores[0][0] > 2**53
+
+
 def test_page_text():
     model = html_text.default_model()
     unseen = map(html_text.blocks, html_text.labelled_pages(100, seed=77))
