@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +31,7 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
     `text` is the turn in the template, from `start` in the conversation's text. Every assistant
     turn is an example of its own: the model reads the conversation's text up to loss_end,
     and only the code points from loss_start, that reply, are trained on. Other turns have
-    null there. What examples share is so stored once: written out, n turns would take the
-    space of n * n. example_texts() writes them out.
+    null there. example_texts() writes the examples out.
     """
     role, text = (F.coalesce(F.col(x).cast("string"), F.lit("")) for x in ("role", "text"))
     head = F.concat(F.lit(OPEN), escaped(role), F.lit(BETWEEN))
@@ -64,69 +59,54 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
     )
 
 
-def example_texts(examples: DataFrame) -> DataFrame:
-    """The examples written out: conv_id, position, text (context and reply), loss_start and loss_end."""
-    context = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = F.array_join(F.collect_list("text").over(context), "")
-    return (
-        examples.withColumn("text", whole)
-        .where("loss_end is not null")
-        .select("conv_id", "position", F.expr("substring(text, 1, cast(loss_end as int))").alias("text"), "loss_start", "loss_end")
-    )
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per conversation, whose turns arrive in order; no more than a batch is held."""
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    now: list | None = None
+def written_out(examples: DataFrame) -> DataFrame:
+    """What the rows of prefix_examples() stand for: conv_id, position, example, loss_start, loss_end and conversation.
 
-    def row() -> list:
-        return [now[0], now[1], now[2].hexdigest(), now[3], now[4].hexdigest(), now[5]]
-
-    for batch in batches:
-        done = []
-        for conv_id, role, text, loss, chars in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if now is None or now[0] != conv_id:
-                if now:
-                    done.append(row())
-                now = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-            now[1] += 1
-            now[2].update(f"{role}\n{text}\n".encode())
-            now[3] += len(loss)
-            now[4].update(loss.encode())
-            now[5] += chars
-        yield pa.RecordBatch.from_pylist([dict(zip(names, x, strict=True)) for x in done], DIGESTS)
-    if now:
-        yield pa.RecordBatch.from_pylist([dict(zip(names, row(), strict=True))], DIGESTS)
+    ``example`` is the text of all turns before a reply, and the reply. A conversation's last turn has its
+    whole text in ``conversation``. Both are null elsewhere, and turns that have neither are left out.
+    """
+    turns = Window.partitionBy("conv_id").orderBy("position")
+    so_far = F.array_join(F.collect_list("text").over(turns.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "")
+    read = examples.withColumns({"text": so_far, "last": F.lead("position").over(turns).isNull()})
+    return read.where("last or loss_end is not null").select(
+        "conv_id",
+        "position",
+        F.expr("substring(text, 1, cast(loss_end as int))").alias("example"),
+        "loss_start",
+        "loss_end",
+        F.when(F.col("last"), F.col("text")).alias("conversation"),
+    )
 
 
-DIGESTS = pa.schema(
-    [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
-)
+def example_texts(examples: DataFrame) -> DataFrame:
+    """The examples written out: conv_id, position, text (context and reply), loss_start and loss_end."""
+    replies = written_out(examples).where("loss_end is not null")
+    return replies.select("conv_id", "position", F.col("example").alias("text"), "loss_start", "loss_end")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """What the examples of each conversation hold, read back from their texts and loss spans.
+    """What the examples of each conversation hold, read back from the texts as written out.
 
     Per conversation: conv_id, n_turns, turns_sha256 (of role, newline, text, newline by turn),
-    loss_chars and loss_sha256 (of all replies under the loss spans) and formatted_chars (of the
-    conversation's text in the template).
+    loss_chars and loss_sha256 (of all replies, each from its own example's loss span) and
+    formatted_chars (of the conversation's text in the template).
     """
-    body = F.expr(f"substring(text, {len(OPEN) + 1}, char_length(text) - {len(OPEN) + len(CLOSE)})")
-    parts = F.split(body, BETWEEN.replace("|", r"\|"), 2)
-    loss = F.expr("substring(text, cast(loss_start - start as int) + 1, cast(loss_end - loss_start as int))")
-    return (
-        prefix_examples(turns)
-        .select(
-            F.col("conv_id").cast("long").alias("conv_id"),
-            "position",
-            unescaped(parts[0]).alias("role"),
-            unescaped(parts[1]).alias("turn_text"),
-            F.coalesce(unescaped(loss), F.lit("")).alias("loss"),
-            F.char_length("text").alias("chars"),
-        )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "position")
-        .drop("position")
-        .mapInArrow(_digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    loss = F.expr("substring(example, cast(loss_start as int) + 1, cast(loss_end - loss_start as int))")
+    read = written_out(prefix_examples(turns)).select(
+        F.col("conv_id").cast("long").alias("conv_id"), F.struct("position", unescaped(loss).alias("text")).alias("loss"), "conversation"
+    )
+    replies = F.array_join(F.transform(F.array_sort(F.collect_list("loss")), lambda x: x["text"]), "")
+    whole = read.groupBy("conv_id").agg(F.max("conversation").alias("conversation"), replies.alias("replies"))
+    quoted = {x: x.replace("|", r"\|") for x in (BETWEEN, CLOSE)}
+    told = F.transform(
+        F.filter(F.split("conversation", quoted[CLOSE]), lambda x: x != ""),
+        lambda x: F.transform(F.split(F.substring(x, len(OPEN) + 1, 1 << 30), quoted[BETWEEN], 2), unescaped),
+    )
+    return whole.withColumn("turns", told).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", lambda x: F.concat(x[0], F.lit("\n"), x[1], F.lit("\n"))), ""), 256).alias("turns_sha256"),
+        F.char_length("replies").cast("long").alias("loss_chars"),
+        F.sha2("replies", 256).alias("loss_sha256"),
+        F.char_length("conversation").cast("long").alias("formatted_chars"),
     )

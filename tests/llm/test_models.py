@@ -63,6 +63,13 @@ def test_every_reply_is_an_example(spark, conversations):
     assert [x.text[x.loss_start :] for x in examples][0] == "<~s>a<~~s>b<~~~/s>"
 
 
+def test_digests_are_read_from_written_examples(spark, conversations, monkeypatch):
+    write = chat.written_out
+    monkeypatch.setattr(chat, "written_out", lambda x: write(x).withColumn("example", F.replace("example", F.lit("no id"), F.lit("other"))))
+    found = chat.conversation_digests(turns(spark, conversations)).where("conv_id is null").first()
+    assert found.loss_sha256 == hashlib.sha256(b"other").hexdigest()
+
+
 def test_search_finds_what_brute_force_finds(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK_ROWS", 16)
     monkeypatch.setattr(topk, "TASK_BLOCKS", 4)
