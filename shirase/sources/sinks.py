@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Names or places of so many rows take some 20 MB.
+BROADCAST_ROWS = 200_000
+
 
 def write_text_per_key(df: DataFrame, text_col: str, keys: list[str], out_dir: str, whole: bool = False) -> None:
     """Write ``text_col`` of each row as the whole content of one file per key.
@@ -56,3 +59,11 @@ def kept(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir"))
     return df.checkpoint()
+
+
+def sent_whole_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for a broadcast join if it has few rows.
+
+    Spark doesn't know the size of stored rows before it runs, and would shuffle both sides of the join.
+    """
+    return F.broadcast(stored) if stored.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else stored
