@@ -110,20 +110,26 @@ def _without_one(text: str) -> Column:
     return F.array_distinct(F.concat(F.array(text), F.transform(places, cut)))
 
 
+def misprint_keys(name: str, reading: str) -> Column:
+    """Keys of which two people within two edits share one.
+
+    They have the same name, or readings that are equal once each has lost at most one character.
+    Readings are longer than names, so that fewer people share such a key by chance than would
+    share a name but for one character.
+    """
+    key = lambda of, x: F.struct(F.lit(of).alias("of"), x.alias("text"))
+    return F.concat(F.array(key("name", F.col(name))), F.transform(_without_one(reading), lambda x: key("reading", x)))
+
+
 def misprinted_people(register: DataFrame, most_edits: int = 2) -> DataFrame:
     """Pairs of people who died on one day and whose names and readings differ by few characters.
 
-    Two people within two edits have the same reading, or names that are equal once each has lost
-    at most one character; only such pairs are compared. ``most_edits`` is at most 2.
+    Only people who share one of misprint_keys() are compared. ``most_edits`` is at most 2.
     """
     if not 0 <= most_edits <= 2:
         raise ValueError("most_edits must be 0, 1 or 2")
     fields = ["name", "reading", "age"]
-    keys = F.concat(
-        F.transform(_without_one("name"), lambda x: F.struct(F.lit("name").alias("of"), x.alias("text"))),
-        F.array(F.struct(F.lit("reading").alias("of"), F.col("reading").alias("text"))),
-    )
-    people = register.select("died_on", *fields, F.explode(keys).alias("key"))
+    people = register.select("died_on", *fields, F.explode(misprint_keys("name", "reading")).alias("key"))
     others = people.select("died_on", "key", *(F.col(x).alias(f"other_{x}") for x in fields))
     edits = F.levenshtein("name", "other_name") + F.levenshtein("reading", "other_reading")
     met = people.join(others, ["died_on", "key"]).where("struct(name, reading) < struct(other_name, other_reading)")

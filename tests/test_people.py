@@ -133,6 +133,14 @@ def test_misprints_equal_comparing_all_pairs(spark):
     assert sorted(map(tuple, pp.misprinted_people(register).collect())) == expected
 
 
+def test_like_names_with_other_readings_are_not_compared(spark):
+    people = [("見本一子", "みほん・いちこ"), ("見本一夫", "みほん・かずお"), ("見本一了", "みほん・いちご")]
+    rows = spark.createDataFrame(people, "name string, reading string").select(pp.misprint_keys("name", "reading").alias("keys"))
+    first, other, misprint = (set(x.keys) for x in rows.collect())
+    assert first & misprint
+    assert not first & other
+
+
 def test_watch_list_equals_a_plain_search(spark):
     rng = random.Random(5)
     word = lambda n: "".join(rng.choice("見本一氏") for _ in range(rng.randrange(1, n)))
