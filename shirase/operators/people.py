@@ -10,7 +10,7 @@ from shirase.functions.text import fold_digits, remove_ws, strip_ws
 from shirase.functions.unicode import nfc
 from shirase.operators.components import connected_components
 from shirase.sources.issue_files import edition_of
-from shirase.sources.sinks import kept
+from shirase.sources.sinks import kept, sent_whole_if_small
 
 # What a relative is to the deceased, as it stands before a name.
 KIN_WORDS = ("長男", "長女", "次男", "次女", "三男", "三女", "夫", "妻", "父", "母", "兄", "弟", "姉", "妹", "孫", "おい", "めい")
@@ -147,7 +147,7 @@ def watched_people(notices: DataFrame, names: DataFrame) -> DataFrame:
     follows it. There it ends a piece of the text, and all endings that are as long as some listed
     name are looked up in the list by equality: one pass over a text, however long the list.
     """
-    listed = names.select(strip_ws(F.col(names.columns[0])).alias("person")).where("person <> ''").distinct()
+    listed = kept(names.select(strip_ws(F.col(names.columns[0])).alias("person")).where("person <> ''").distinct())
     lengths = [x.n for x in listed.select(F.length("person").alias("n")).distinct().collect()]
     longest = max(lengths, default=1)
     texts = F.array_distinct(F.concat(F.array("occupation", "chief_mourner"), F.coalesce("relatives", F.array().cast("array<string>"))))
@@ -160,5 +160,5 @@ def watched_people(notices: DataFrame, names: DataFrame) -> DataFrame:
     notice = ["issue_id", "seq", "issue_date"]
     named = notices.select(*notices.columns, F.explode(F.array_distinct(endings)).alias("person")).select(*notice, "person", F.lit(False).alias("died"))
     died = notices.select(*notice, F.col("name").alias("person"), F.lit(True).alias("died"))
-    found = died.union(named).join(listed, "person", "left_semi").groupBy("issue_id", "seq", "person")
+    found = died.union(named).join(sent_whole_if_small(listed), "person", "left_semi").groupBy("issue_id", "seq", "person")
     return found.agg(F.max("issue_date").alias("issue_date"), F.max("died").alias("died"))

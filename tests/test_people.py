@@ -141,6 +141,12 @@ def test_like_names_with_other_readings_are_not_compared(spark):
     assert not first & other
 
 
+def test_watch_list_is_sent_to_the_notices(spark, capsys):
+    listed = spark.createDataFrame([("見本一子",)], "name string")
+    pp.watched_people(notices(spark, [{"name": "見本一子"}]), listed).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_watch_list_equals_a_plain_search(spark):
     rng = random.Random(5)
     word = lambda n: "".join(rng.choice("見本一氏") for _ in range(rng.randrange(1, n)))
