@@ -14,6 +14,13 @@ def days_around(month: Column, day: Column, around: Column) -> Column:
 
     An array in order of time, with the nearest ones on both sides if there is such a date at all.
     """
+    # As fields of one value the arguments are worked out once, not anew for each date tried.
+    given = F.array(F.struct(month.alias("month"), day.alias("day"), around.alias("around")))
+    return F.transform(given, _days_around)[0]
+
+
+def _days_around(given: Column) -> Column:
+    month, day, around = given["month"], given["day"], given["around"]
     first = F.when(month.isNull(), F.trunc(around, "month")).otherwise(F.add_months(F.trunc(around, "year"), month - 1))
     step = F.when(month.isNull(), 1).otherwise(12)
     days = F.transform(

@@ -5,7 +5,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shirase.functions.dates import days_around
 from shirase.plans import issues, services
 
 SCHEMA = "issue_id string, issue_date date, seq int, venue string, wake string, funeral string"
@@ -47,3 +49,10 @@ def test_printed_times_are_those_of_the_calendar(spark, data_root):
         assert x.starts_at.day == int(re.search(r"(\d+)日", text)[1])
         assert abs(x.starts_at.date() - x.issue_date).days <= 16 or "月" in text
         assert ("午前" in text) == (x.starts_at.hour < 12)
+
+
+def test_parts_of_a_date_are_read_once(spark, capsys):
+    read = lambda text: F.regexp_extract(text, "[0-9]+", 0).try_cast("int")
+    dates = spark.createDataFrame([("3", "4", ISSUE)], "month string, day string, around date")
+    dates.select(days_around(read("month"), read("day"), F.col("around")).alias("days")).explain()
+    assert capsys.readouterr().out.count("regexp_extract") == 2
