@@ -106,3 +106,5 @@ def test_pages_become_objects_a_few_at_a_time(spark):
     pages = spark.range(150).coalesce(1).selectExpr("id capture_id", "concat('<body><p>\t', id, '</p></body>') html")
     found = pg.main_content(pages).orderBy("capture_id").collect()
     assert [(x.capture_id, x.selector, x.content) for x in found] == [(i, "body", str(i)) for i in range(150)]
+    cleaned = pages.select("capture_id", pg.clean_unicode(F.col("html")).alias("text")).orderBy("capture_id").collect()
+    assert [tuple(x) for x in cleaned] == [(i, f"<body><p>{i}</p></body>") for i in range(150)]
