@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # So many years lie between two 29 Februaries at most.
 LEAP_GAP = 8
+# Any other day comes again by the second month, or if it has a month, by the next year.
+REACH = 2
 
 
 def days_around(month: Column, day: Column, around: Column) -> Column:
@@ -23,8 +25,7 @@ def _days_around(given: Column) -> Column:
     month, day, around = given["month"], given["day"], given["around"]
     first = F.when(month.isNull(), F.trunc(around, "month")).otherwise(F.add_months(F.trunc(around, "year"), month - 1))
     step = F.when(month.isNull(), 1).otherwise(12)
-    days = F.transform(
-        F.sequence(F.lit(-LEAP_GAP), F.lit(LEAP_GAP)), lambda i: F.date_add(F.add_months(first, (i * step).cast("int")), day - 1)
-    )
+    reach = F.when((month == 2) & (day == 29), LEAP_GAP).otherwise(REACH)
+    days = F.transform(F.sequence(-reach, reach), lambda i: F.date_add(F.add_months(first, (i * step).cast("int")), day - 1))
     # A day that its month lacks has run over into the next one.
     return F.when(month.isNull() | month.between(1, 12), F.filter(days, lambda d: F.dayofmonth(d) == day))

@@ -56,3 +56,16 @@ def test_parts_of_a_date_are_read_once(spark, capsys):
     dates = spark.createDataFrame([("3", "4", ISSUE)], "month string, day string, around date")
     dates.select(days_around(read("month"), read("day"), F.col("around")).alias("days")).explain()
     assert capsys.readouterr().out.count("regexp_extract") == 2
+
+
+def test_few_dates_are_tried_and_the_nearest_are_among_them(spark):
+    given = [(None, 1), (None, 29), (None, 30), (None, 31), (1, 1), (2, 28), (2, 29), (12, 31)]
+    around = [dt.date(y, 1, 1) + dt.timedelta(i) for y in (1899, 1904, 2020, 2021) for i in range(0, 366, 5)]
+    rows = spark.createDataFrame([(m, d, a) for m, d in given for a in around], "month int, day int, around date")
+    found = rows.withColumn("days", days_around(F.col("month"), F.col("day"), F.col("around"))).collect()
+    every = [dt.date(1890, 1, 1) + dt.timedelta(i) for i in range(150 * 365)]
+    meant = {(m, d): [x for x in every if x.day == d and m in (None, x.month)] for m, d in given}
+    for x in found:
+        days = meant[x.month, x.day]
+        assert max(y for y in days if y <= x.around) in x.days and min(y for y in days if y >= x.around) in x.days
+        assert x.days == sorted(x.days) and len(x.days) <= 5
