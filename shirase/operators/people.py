@@ -151,14 +151,15 @@ def watched_people(notices: DataFrame, names: DataFrame) -> DataFrame:
     lengths = [x.n for x in listed.select(F.length("person").alias("n")).distinct().collect()]
     longest = max(lengths, default=1)
     texts = F.array_distinct(F.concat(F.array("occupation", "chief_mourner"), F.coalesce("relatives", F.array().cast("array<string>"))))
-    before = rf"(?s)(?<=(\A.{{0,{longest}}}|.{{{longest}}}))(?={AFTER_NAMES})"
+    # What follows is looked at first, as it is quickly ruled out at most places.
+    before = rf"(?s)(?={AFTER_NAMES})(?<=(\A.{{0,{longest}}}|.{{{longest}}}))"
     pieces = F.flatten(F.transform(texts, lambda x: F.regexp_extract_all(x, F.lit(before), 1)))
     sizes = F.array(*map(F.lit, lengths)) if lengths else F.array().cast("array<int>")
     endings = F.flatten(F.transform(
         F.array_distinct(pieces), lambda x: F.transform(F.filter(sizes, lambda n: n <= F.length(x)), lambda n: x.substr(F.length(x) - n + 1, n))
     ))
-    notice = ["issue_id", "seq", "issue_date"]
-    named = notices.select(*notices.columns, F.explode(F.array_distinct(endings)).alias("person")).select(*notice, "person", F.lit(False).alias("died"))
-    died = notices.select(*notice, F.col("name").alias("person"), F.lit(True).alias("died"))
-    found = died.union(named).join(sent_whole_if_small(listed), "person", "left_semi").groupBy("issue_id", "seq", "person")
-    return found.agg(F.max("issue_date").alias("issue_date"), F.max("died").alias("died"))
+    person = lambda x, died: F.struct(x.alias("person"), F.lit(died).alias("died"))
+    named = F.transform(F.array_distinct(endings), lambda x: person(x, False))
+    people = F.concat(F.array(person(F.col("name"), True)), F.coalesce(named, F.array().cast("array<struct<person:string,died:boolean>>")))
+    found = notices.select("issue_id", "seq", "issue_date", F.inline(people)).join(sent_whole_if_small(listed), "person", "left_semi")
+    return found.groupBy("issue_id", "seq", "person").agg(F.max("issue_date").alias("issue_date"), F.max("died").alias("died"))
