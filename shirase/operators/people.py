watched_people: cut texts into possible names in generated code

Symptom: watched_people took 2,636 CPU seconds per GB of input, over a quarter of them in looking for names.
Evidence: a profile showed that step in nested lambda functions, for which Spark generates no code: they copied every possible name into several arrays, one after the other.
Fix: the pieces of text that may end in a name are rows of their own now, and one plain explode cuts them up. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1621 -> 881 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 215 -> 52 s, peak JVM execution memory of a task 1302 -> 483 MB; at 6 GB of input CPU 9341 -> 6037 s, shuffle 21.98 -> 22.85 GB, spill 0.53 -> 1.09 GB, read 1.25 -> 1.25 GB, longest task 206 -> 133 s, peak JVM execution memory of a task 984 -> 1248 MB; with hot keys, at 1 GB of input CPU 1574 -> 861 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 216 -> 55 s, peak JVM execution memory of a task 1302 -> 483 MB.

@@ -154,12 +154,11 @@ def watched_people(notices: DataFrame, names: DataFrame) -> DataFrame:
     # What follows is looked at first, as it is quickly ruled out at most places.
     before = rf"(?s)(?={AFTER_NAMES})(?<=(\A.{{0,{longest}}}|.{{{longest}}}))"
     pieces = F.flatten(F.transform(texts, lambda x: F.regexp_extract_all(x, F.lit(before), 1)))
-    sizes = F.array(*map(F.lit, lengths)) if lengths else F.array().cast("array<int>")
-    endings = F.flatten(F.transform(
-        F.array_distinct(pieces), lambda x: F.transform(F.filter(sizes, lambda n: n <= F.length(x)), lambda n: x.substr(F.length(x) - n + 1, n))
-    ))
-    person = lambda x, died: F.struct(x.alias("person"), F.lit(died).alias("died"))
-    named = F.transform(F.array_distinct(endings), lambda x: person(x, False))
-    people = F.concat(F.array(person(F.col("name"), True)), F.coalesce(named, F.array().cast("array<struct<person:string,died:boolean>>")))
-    found = notices.select("issue_id", "seq", "issue_date", F.inline(people)).join(sent_whole_if_small(listed), "person", "left_semi")
+    pieces = F.coalesce(F.array_distinct(pieces), F.array().cast("array<string>"))
+    # As rows of their own, pieces are cut up in generated code. The first row is the notice's name, which counts whole.
+    rows = notices.select("issue_id", "seq", "issue_date", F.posexplode_outer(F.concat(F.array("name"), pieces)).alias("pos", "text"))
+    endings = F.array(*(F.when(F.length("text") >= n, F.substring("text", -n, n)) for n in lengths)).cast("array<string>")
+    died = F.col("pos") == 0
+    people = F.explode(F.when(died, F.array("text")).otherwise(endings)).alias("person")
+    found = rows.select("issue_id", "seq", "issue_date", died.alias("died"), people).join(sent_whole_if_small(listed), "person", "left_semi")
     return found.groupBy("issue_id", "seq", "person").agg(F.max("issue_date").alias("issue_date"), F.max("died").alias("died"))

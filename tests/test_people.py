@@ -147,6 +147,27 @@ def test_watch_list_is_sent_to_the_notices(spark, capsys):
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
+def test_watch_list_cuts_up_texts_in_generated_code(spark, capsys):
+    listed = spark.createDataFrame([("見本一子",), ("見本一",)], "name string")
+    pp.watched_people(notices(spark, [{"name": "見本一子"}]), listed).explain()
+    # Spark generates no code for steps that hold lambda functions.
+    last = next(x for x in capsys.readouterr().out.splitlines() if "Generate" in x)
+    assert "explode(" in last and "lambda" not in last
+
+
+def test_watch_list_with_missing_fields_and_repeated_notices(spark):
+    rows = [
+        {"name": "見本一", "occupation": "農業", "chief_mourner": "妻見本花さん", "relatives": None},
+        {"name": "見本一", "occupation": "農業", "chief_mourner": "妻見本花さん", "relatives": None},  # the same notice again
+        {"seq": 1, "name": None, "occupation": "見本一さんの父", "relatives": ["見本花さん"]},
+        {"seq": 2, "name": "見本花", "occupation": None, "chief_mourner": "見本一さん"},
+        {"seq": 3, "name": "", "occupation": "", "relatives": []},
+    ]
+    listed = spark.createDataFrame([("見本一",), ("見本花",)], "name string")
+    found = pp.watched_people(notices(spark, rows), listed).select("seq", "person", "died").collect()
+    assert sorted(map(tuple, found)) == [(0, "見本一", True), (0, "見本花", False), (1, "見本一", False), (1, "見本花", False), (2, "見本花", True)]
+
+
 def test_watch_list_equals_a_plain_search(spark):
     rng = random.Random(5)
     word = lambda n: "".join(rng.choice("見本一氏") for _ in range(rng.randrange(1, n)))
