misprinted_people: shuffle the register's keys once, and shorter

Symptom: misprinted_people wrote 28 MB of shuffle data and read 28 MB back for an input of 3 MB.
Evidence: 22 of the 28 MB were the keys under which people are compared. The join shuffled this table twice, once for each side, with the text of the key in each row.
Fix: both sides of the join have the same form now, so that Spark shuffles the table once and reads it for both. Rows carry a number instead of the key's text. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1368 -> 905 s, shuffle 3.16 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 369 -> 319 MB; at 6 GB of input CPU 6030 -> 4398 s, shuffle 17.50 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 103 -> 78 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 1429 -> 1203 s, shuffle 3.16 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 56 -> 55 s, peak JVM execution memory of a task 369 -> 319 MB.

@@ -129,11 +129,14 @@ def misprinted_people(register: DataFrame, most_edits: int = 2) -> DataFrame:
     if not 0 <= most_edits <= 2:
         raise ValueError("most_edits must be 0, 1 or 2")
     fields = ["name", "reading", "age"]
-    people = register.select("died_on", *fields, F.explode(misprint_keys("name", "reading")).alias("key"))
-    others = people.select("died_on", "key", *(F.col(x).alias(f"other_{x}") for x in fields))
-    edits = F.levenshtein("name", "other_name") + F.levenshtein("reading", "other_reading")
-    met = people.join(others, ["died_on", "key"]).where("struct(name, reading) < struct(other_name, other_reading)")
-    found = met.withColumn("edits", edits).where(F.col("edits") <= most_edits)
+    keyed = register.select("died_on", *fields, F.explode(misprint_keys("name", "reading")).alias("key"))
+    # A number is shorter than the key's text. Whom it brings together by chance are told apart by their edits.
+    people = keyed.withColumn("key", F.xxhash64("key"))
+    # Both sides have the same columns in the same order, all under new names: so Spark shuffles them once.
+    one, other = (people.select("died_on", *(F.col(x).alias(f"{side}_{x}") for x in fields), "key") for side in ("one", "other"))
+    met = one.join(other, ["died_on", "key"]).where("struct(one_name, one_reading) < struct(other_name, other_reading)")
+    edits = F.levenshtein("one_name", "other_name") + F.levenshtein("one_reading", "other_reading")
+    found = met.withColumn("edits", edits).where(F.col("edits") <= most_edits).withColumnsRenamed({f"one_{x}": x for x in fields})
     return found.select("died_on", "name", "reading", "other_name", "other_reading", "edits", "age", "other_age").distinct()
 
 

@@ -133,6 +133,19 @@ def test_misprints_equal_comparing_all_pairs(spark):
     assert sorted(map(tuple, pp.misprinted_people(register).collect())) == expected
 
 
+def test_misprints_shuffle_the_register_once(spark):
+    people = [(DAY, "見本一子", "みほん・いちこ", 80), (DAY, "見本一子", "みほん・いちご", None), (DAY, None, "みほん・いちこ", 1),
+              (DAY, "見本一子", None, 2), (None, "見本一子", "みほん・いちこ", 3)]
+    register = spark.createDataFrame(people * 2, "died_on date, name string, reading string, age int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = pp.misprinted_people(register)
+        assert [tuple(x) for x in found.collect()] == [(DAY, "見本一子", "みほん・いちこ", "見本一子", "みほん・いちご", 1, 80, None)]
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_like_names_with_other_readings_are_not_compared(spark):
     people = [("見本一子", "みほん・いちこ"), ("見本一夫", "みほん・かずお"), ("見本一了", "みほん・いちご")]
     rows = spark.createDataFrame(people, "name string, reading string").select(pp.misprint_keys("name", "reading").alias("keys"))
